@@ -56,7 +56,8 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     for field in fields:
         if field.default is not None:
-            values[field.column] = F.coalesce(values[field.column], F.lit(field.default))
+            filled = F.when(F.isnull(field.column), field.default)
+            values[field.column] = filled.otherwise(values[field.column])
 
     found = F.when(reduce(or_, checks), F.array_compact(F.array(*faults))) if typed else F.lit(None)
     layout = "array<struct<field_no:bigint,field_name:string,raw_value:string,reason:string>>"

@@ -36,6 +36,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)

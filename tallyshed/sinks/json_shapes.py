@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ROWS_PER_ARRAY = 10_000
 
@@ -52,3 +53,13 @@ def json_arrays(ranked: DataFrame, shape: Column | None = None) -> DataFrame:
         .sortWithinPartitions("page")
         .select("value")
     )
+
+
+def parse_tuples(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Read lines written with `as_tuple` back into typed columns, followed by the line itself."""
+    split = lines.select("value", F.from_json("value", "array<string>").alias("elements"))
+    columns = (
+        F.get("elements", place).cast(field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    )
+    return split.select(*columns, "value")

@@ -13,10 +13,11 @@ A store has one writer at a time.
 
 import bisect
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from tallyshed import paths
 from tallyshed.workspace import side_by_side
 
+logger = logging.getLogger(__name__)
+
 Frames = Mapping[str, DataFrame]
 
 # Upserts are kept beside a table until there are this many; then the table is written anew.
@@ -47,7 +50,8 @@ class Version:
         if not entry["upserts"]:
             return rows
         upserts = self._read(_upsert_schema(entry), entry["upserts"])
-        latest = upserts.groupBy(*entry["key"]).agg(F.max_by(F.struct("*"), "upsert_no").alias("row"))
+        last_row = F.max_by(F.struct("*"), "upsert_no").alias("row")
+        latest = upserts.groupBy(*entry["key"]).agg(last_row)
         replaced = [rows[column].eqNullSafe(upserts[column]) for column in entry["key"]]
         live = latest.select("row.*").filter(~F.col("deleted")).select(*rows.columns)
         return rows.join(upserts, replaced, "left_anti").unionByName(live)
@@ -87,6 +91,15 @@ class Draft(Version):
         """
         self.tables.setdefault(name, _entry(schema, defaults or {}, key))
 
+    def truncate(self, name: str) -> None:
+        """Empty a table and keep its definition."""
+        self.tables[name].update(folders=[], upserts=[])
+
+    def new_report_folder(self, name: str) -> str:
+        """Where to save a report or model that has a writer of its own."""
+        self.reports[name] = f"{self.folder}/reports/{name}"
+        return self.report_folder(name)
+
     def write(
         self,
         *,
@@ -138,8 +151,7 @@ class Draft(Version):
             self._replace(name, self.table(name))
 
     def _report(self, name: str, lines: DataFrame) -> None:
-        self.reports[name] = f"{self.folder}/reports/{name}"
-        lines.write.text(self.report_folder(name))
+        lines.write.text(self.new_report_folder(name))
 
     def _parquet(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.folder}/tables/{name}"
@@ -163,6 +175,16 @@ class Store:
         """An earlier version, counted from 1."""
         return Version(self, number, self._commit(number))
 
+    def history(self, name: str) -> DataFrame:
+        """A table as it was in every version that has it, with `version_no` in front."""
+        versions = map(self.version, range(1, self._latest_number() + 1))
+        snapshots = (
+            version.table(name).select(F.lit(version.number).cast("long").alias("version_no"), "*")
+            for version in versions
+            if name in version.tables
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), snapshots)
+
     @contextmanager
     def publishing(self, **facts: object) -> Iterator[Draft]:
         """Build the next version on the current one; it is published if the block succeeds."""
@@ -174,6 +196,7 @@ class Store:
         pending = f"{self.root}/commits/.{draft.folder}"
         paths.write_text(self.spark, pending, json.dumps(commit, indent=2, ensure_ascii=False))
         paths.move(self.spark, pending, self._commit_path(draft.number))
+        logger.info("published %s/%s", self.root, draft.folder)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:06d}.json"

@@ -1,9 +1,9 @@
 """A delivery as a DataFrame with one row per file.
 
 Every delivery has `file_id` (its order), `file_key` (what the file is known by from one delivery
-to the next), `file_name`, `file_kind` and `byte_count`. One that lies in a folder also has the
-file's `location`, and one that lies in an archive table its `payload`. No file is opened until
-its records are read, so filtering a delivery is cheap.
+to the next), `file_name`, `file_kind`, `byte_count` and `revision` (a number that changes with the
+content). One that lies in a folder also has the file's `location`, and one that lies in an archive
+table its `payload`. No file is opened until its records are read, so filtering is cheap.
 """
 
 from functools import partial
@@ -29,9 +29,10 @@ UNKNOWN_KIND = "unknown"
 
 MANIFEST = "manifest.parquet"
 _MANIFEST_SCHEMA = (
-    "file_id bigint, file_name string, file_kind string, byte_count bigint, path string"
+    "file_id bigint, file_name string, file_kind string, byte_count bigint, revision bigint,"
+    " path string"
 )
-_ENTRY_SCHEMA = "location string, byte_count bigint, modified bigint"
+_ENTRY_SCHEMA = "location string, byte_count bigint, revision bigint"
 _FILES_PER_SUBFOLDER = 4096
 
 
@@ -41,6 +42,7 @@ def from_archive(archive: DataFrame) -> DataFrame:
         {
             "file_key": F.col("file_id").cast("string"),
             "byte_count": F.octet_length("payload").cast("bigint"),
+            "revision": F.xxhash64("payload"),
         }
     )
 
@@ -82,6 +84,7 @@ def unpack(archive: DataFrame, folder: str) -> None:
         "file_name",
         "file_kind",
         "byte_count",
+        "revision",
         path.alias("path"),
         F.concat(F.lit(f"{root}/"), path).alias("location"),
         "payload",

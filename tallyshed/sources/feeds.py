@@ -106,6 +106,9 @@ CAR_MODELS = Feed(
     ),
 )
 
+# Only the maker of each model, so that a malformed number does not hide it.
+CAR_MAKERS = Feed(kinds=CAR_MODELS.kinds, fields=CAR_MODELS.fields[:1])
+
 CAR_SPECS = Feed(
     kinds=("csv",),
     fields=(

@@ -59,7 +59,7 @@ def _for_each(action, locations: list[str], *arguments: list) -> list:
 
 
 def expand_folders(batches: Batches, recursive: bool) -> Batches:
-    """Replace each folder among (location, byte_count, modified) rows by what it holds.
+    """Replace each folder among (location, byte_count, revision) rows by what it holds.
 
     A folder is a row without a byte count. Names that start with a dot are hidden.
     """
@@ -72,7 +72,7 @@ def expand_folders(batches: Batches, recursive: bool) -> Batches:
                 {
                     "location": folder + below,
                     "byte_count": entry.size if entry.is_file else None,
-                    "modified": entry.mtime_ns,
+                    "revision": entry.mtime_ns,
                 }
                 for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
                 if "/." not in (below := entry.path[len(path) :])

@@ -17,7 +17,7 @@ BYTES_PER_TASK = 64 << 20
 BYTES_PER_OPEN = 4 << 10
 
 POSITION = ("file_id", "record_no")
-REJECT_COLUMNS = ("file_id", "file_name", "record_no", "reason", "faults", "record")
+REJECT_COLUMNS = ("file_id", "file_key", "file_name", "record_no", "reason", "faults", "record")
 
 
 class BadDelivery(ValueError):
@@ -50,6 +50,12 @@ def check(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
     )
 
 
+def rejects(delivery: DataFrame, feed: Feed) -> DataFrame:
+    """Only what a load would set aside, without staging what it would accept. Lazy."""
+    checked = check(files_of(delivery, feed), feed)
+    return checked.filter(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+
+
 def load(
     delivery: DataFrame,
     feed: Feed,

@@ -16,7 +16,7 @@ from tallyshed.sources import file_tasks
 from tallyshed.sources.deliveries import UNKNOWN_KIND
 from tallyshed.sources.feeds import Feed
 
-FILE_COLUMNS = ("file_id", "file_name", "file_kind", "byte_count")
+FILE_COLUMNS = ("file_id", "file_key", "file_name", "file_kind", "byte_count")
 BINARY_KINDS = ("msgpack", "pickle")
 OBJECT_KINDS = (*BINARY_KINDS, "json")
 
