@@ -67,8 +67,8 @@ def csv_fields(record: Column, delimiter: str = ",") -> Column:
         unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    pattern = f"({_csv_field(delimiter)}){re.escape(delimiter)}"
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(pattern), 1)
+    pattern = f"{re.escape(delimiter)}({_csv_field(delimiter)})"
+    quoted = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(pattern), 1)
     plain = F.split(record, re.escape(delimiter))
     return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(plain)
 

@@ -17,6 +17,8 @@ from tallyshed.workspace import task_count
 # A hot key is cut into pieces of a quarter of a task, so that two pieces may meet in one task.
 PIECES_PER_TASK = 4
 MOST_HOT_KEYS = 1000
+# Hashing deals out fewer rows than this too unevenly to be worth it.
+FEWEST_ROWS_PER_PIECE = 50
 
 Splits = Mapping[int, int]
 """The number of pieces for each hot key, by the key's 64-bit hash."""
@@ -76,19 +78,19 @@ def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
     twice. Reports that only aggregate the matches should aggregate each side first instead.
     """
     tasks = task_count(left.sparkSession)
-    keys = list(on)
-    left_splits, right_splits = _tiles(left, right, on, PIECES_PER_TASK * tasks)
-    if left_splits:
-        left = _scatter(left, on, left_splits, "_row")
-        right = _replicate(right, on, left_splits, "_row")
-        keys.append("_row")
-    if right_splits:
-        right = _scatter(right, on, right_splits, "_column")
-        left = _replicate(left, on, right_splits, "_column")
-        keys.append("_column")
-    # A fixed count keeps adaptive execution from merging partitions whose input alone is small.
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
-    return joined.drop("_row", "_column")
+    down, across = _tiles(left, right, on, PIECES_PER_TASK * tasks)
+    left = _replicate(_scatter(left, on, down, "_row"), on, across, "_column")
+    right = _replicate(_scatter(right, on, across, "_column"), on, down, "_row")
+
+    # A key's tiles are dealt to the tasks in turn, which is more even than hashing them. The fixed
+    # count also keeps adaptive execution from merging tasks whose input alone is small.
+    tile = F.col("_row") * _ways(on, across) + F.col("_column")
+    task = F.pmod(F.pmod(F.hash(*on), F.lit(tasks)) + tile, F.lit(tasks))
+    left, right = (
+        side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (left, right)
+    )
+    tiling = ["_task", "_row", "_column"]
+    return left.join(right, [*tiling, *on]).drop(*tiling)
 
 
 def _tiles(
@@ -108,8 +110,9 @@ def _tiles(
     downs, acrosses = {}, {}
     for key, height, width in heaviest:
         tiles = max(1, pieces * height * width // matches)
-        down = min(height, tiles, math.ceil(math.sqrt(tiles * height / width)))
-        across = min(width, math.ceil(tiles / down))
+        short, long = sorted((height, width))
+        few = max(1, min(math.isqrt(tiles * short // long), short // FEWEST_ROWS_PER_PIECE))
+        down, across = (few, tiles // few) if height < width else (tiles // few, few)
         if down > 1:
             downs[key] = down
         if across > 1:
@@ -118,6 +121,8 @@ def _tiles(
 
 
 def _ways(on: Sequence[str], splits: Splits) -> Column:
+    if not splits:
+        return F.lit(1)
     # The set test comes first because looking up a key in a map scans the map.
     key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
     hashes = ", ".join(f"{hashed}L" for hashed in splits)

@@ -4,9 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording a call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and sizes come from `spark-submit` or `settings`."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    builder = SparkSession.builder.appName(name).config(map=defaults | dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {}))
     return builder.getOrCreate()

@@ -1,12 +1,17 @@
 """Comparing results as multisets of rows, with reals equal to nine digits."""
 
+import io
+import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyshed.sinks.store import Version
 from tallyshed.sources.tables import SCHEMAS
 
 SQL_TYPES = {"VARCHAR": "string"}
@@ -21,10 +26,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted with nulls first. Reals come last in the key, so their last digits reorder little."""
 
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, 0 if isinstance(value, float) else value or 0) for value in row]
-        return [(flag, str(type(v)), v) for flag, v in exact], [
-            value for value in row if isinstance(value, float)
-        ]
+        exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
+        return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(rows, key=key)
 
@@ -56,3 +59,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         wanted = list(zip(result.columns, types))
         assert frame.dtypes == wanted, f"{frame.dtypes} != {wanted}"
         assert_rows(frame, result.fetchall())
+
+
+def report_lines(version: Version, name: str) -> list:
+    """The JSON value on each line of a report, with its files taken in name order."""
+    files = sorted(Path(version.report_folder(name).removeprefix("file:")).glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
