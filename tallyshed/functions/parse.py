@@ -4,40 +4,42 @@ Spark's own casts are more generous than a load should be: they take `1d`, `NaN`
 reals and `yes` as true. Each parser therefore checks the form first.
 """
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyshed.functions.text import strip
-
-_INTEGER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
-_REAL = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_INTEGER = r"[+-]?[0-9]++"
+_REAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def integer(text: Column) -> Column:
     """ASCII digits with an optional sign, within 64 bits. White space around is allowed."""
-    return F.when(text.rlike(_INTEGER), strip(text).try_cast("bigint"))
+    return _of_form(text, _INTEGER).try_cast("bigint")
 
 
 def real(text: Column) -> Column:
-    """A finite number that may have a point and an exponent. White space around is allowed."""
-    number = strip(text).try_cast("double")
-    return F.when(text.rlike(_REAL) & (F.abs(number) <= sys.float_info.max), number)
+    """A number that may have a point and an exponent. White space around is allowed."""
+    return _of_form(text, _REAL).try_cast("double")
+
 
+def whole_number(text: Column, as_real: Column | None = None) -> Column:
+    """A real without a fraction, such as `5`, `5.0` or `5e2`, as an exact 64-bit integer.
 
-def whole_number(text: Column) -> Column:
-    """A real without a fraction, such as `5`, `5.0` or `5e2`, as an exact 64-bit integer."""
-    exact = strip(text).try_cast("decimal(38,18)")
-    whole = exact.try_cast("bigint")
-    return F.coalesce(integer(text), F.when((real(text) % 1 == 0) & (exact == whole), whole))
+    A caller that has `real(text)` already can pass it on.
+    """
+    number = real(text) if as_real is None else as_real
+    # Beyond 2**53 a double has lost digits, so those few numbers are read again as decimals.
+    exact = _of_form(text, _REAL).try_cast("decimal(38,18)")
+    small = F.when(number % 1 == 0, number.cast("bigint"))
+    large = F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    return F.when(F.abs(number) < 2**53, small).when(number.isNotNull(), large)
 
 
 def us_date(text: Column) -> Column:
     """Month/day/four-digit year, zero-padded or not, and a true calendar day."""
-    iso = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(_MONTH_DAY_YEAR), iso.try_cast("date"))
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    iso = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
+    return F.when(text.rlike(_MONTH_DAY_YEAR), iso).try_cast("date")
 
 
 def true_in_any_case(text: Column) -> Column:
@@ -50,7 +52,14 @@ def exactly_true(text: Column) -> Column:
     return text.eqNullSafe("True")
 
 
-def switch(text: Column) -> Column:
+def switch(text: Column, as_real: Column | None = None) -> Column:
     """`true` or `false` in any letter case, or a number of which only zero means false."""
-    word = F.lower(text)
-    return F.when(word.isin("true", "false"), word == "true").otherwise(real(text) != 0)
+    number, word = real(text) if as_real is None else as_real, F.lower(text)
+    return F.coalesce(number != 0, F.when(word == "true", True).when(word == "false", False))
+
+
+def _of_form(text: Column, form: str) -> Column:
+    """The text without outer white space if it has the form, else null. Most text has none."""
+    padded = rf"(?U)\A\s*+({form})\s*+\z"
+    bare = F.when(text.rlike(rf"\A{form}\z"), text)
+    return bare.when(text.rlike(padded), F.regexp_extract(text, padded, 1))

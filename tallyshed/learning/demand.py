@@ -13,9 +13,8 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.functions.parse import us_date
 from tallyshed.operators.dimensions import attach
-from tallyshed.plans.sales import editions, takings
+from tallyshed.plans.sales import dated, in_catalogue
 from tallyshed.sinks.store import Draft
 from tallyshed.workspace import side_by_side, stage
 
@@ -56,13 +55,9 @@ def forecast_demand(
 
 def weekly_sales(books: DataFrame, sales: DataFrame) -> DataFrame:
     """Dated sales of catalogue titles per title, shop and week, and the `last_day` among them."""
-    days = takings(sales, "title", "place", us_date(F.col("sale_date")).alias("day"))
-    return (
-        days.join(editions(books), "title", "left_semi")
-        .groupBy("title", "place", F.trunc("day", "week").alias("week_start"))
-        .agg(F.sum("sale_count").alias("sale_count"), F.max("day").alias("last_day"))
-        .filter(F.isnotnull("last_day"))
-    )
+    weeks = dated(sales).groupBy("title", "place", F.trunc("sale_day", "week").alias("week_start"))
+    counts = weeks.agg(F.count("*").alias("sale_count"), F.max("sale_day").alias("last_day"))
+    return in_catalogue(counts, books)
 
 
 def forecast(weekly: DataFrame, volumes: Volumes, start: date, weeks: int) -> DataFrame:

@@ -1,0 +1,14 @@
+"""Computing a costly column once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but a filter on the column uses its value and does not work it out again.
+
+    Spark pushes a filter below a projection by copying in the projected expressions wherever the
+    filter depends on them, which multiplies the cost of parsing. It does not do so for the output
+    of a generator, and this one yields exactly one row.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -22,9 +22,8 @@ def build_dimension(facts: DataFrame, key: str, name: str) -> DataFrame:
 
 def new_members(dimension: DataFrame, facts: DataFrame, key: str, name: str) -> DataFrame:
     """The names that the dimension lacks, numbered on from its greatest id."""
-    known = dimension.select(F.col(name).alias("_known")).distinct()
-    names = facts.select(name).distinct()
-    missing = names.join(known, F.col(name).eqNullSafe(F.col("_known")), "left_anti")
+    both = dimension.select(key, name).unionByName(facts.select(name), allowMissingColumns=True)
+    missing = both.groupBy(name).agg(F.min(key).alias(key)).filter(F.isnull(key)).select(name)
     return with_row_ids(missing, key, [name], first=greatest_id(dimension, key) + 1)
 
 

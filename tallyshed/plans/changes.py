@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.functions import parse
+from tallyshed.operators.barrier import with_computed
 from tallyshed.operators.running import BLOCK_BITS, Span
 from tallyshed.operators.skew import Splits, lookup_join
 
@@ -45,12 +46,12 @@ def interpret(log: DataFrame) -> DataFrame:
     The param is in `price_step`, `quantity_delta` or `is_available`, according to the method.
     """
     method, param, amount = F.col("change_method"), F.col("param"), F.col("amount")
-    sign = F.when(method == "quantity_sub", -1).otherwise(1)
-    units = F.try_multiply(parse.whole_number(param), sign)
+    number, sign = F.col("number"), F.when(method == "quantity_sub", -1).otherwise(1)
+    units = F.try_multiply(parse.whole_number(param, number), sign)
     typed = {
-        "amount": F.when(method.isin(*PRICE_METHODS), parse.real(param)),
+        "amount": F.when(method.isin(*PRICE_METHODS), number),
         "quantity_delta": F.when(method.isin(*QUANTITY_METHODS), units),
-        "is_available": F.when(method == AVAILABLE, parse.switch(param)),
+        "is_available": F.when(method == AVAILABLE, parse.switch(param, number)),
     }
     unparsed = amount.isNull() & F.isnull("quantity_delta") & F.isnull("is_available")
     fault = F.when(method.isNull() | ~method.isin(*METHODS), "unknown_method").when(
@@ -59,7 +60,8 @@ def interpret(log: DataFrame) -> DataFrame:
     step = F.when(method == "price_percent", _step(1 + amount, F.lit(0.0))).when(
         method == "price_abs", _step(F.lit(1.0), amount)
     )
-    return log.withColumns(typed).withColumns({"price_step": step, "fault": fault}).drop("amount")
+    parsed = with_computed(log, "number", parse.real(param)).withColumns(typed)
+    return parsed.withColumns({"price_step": step, "fault": fault}).drop("number", "amount")
 
 
 def valid_changes(log: DataFrame) -> DataFrame:
@@ -75,14 +77,12 @@ def bad_params(log: DataFrame) -> DataFrame:
 
 def after_step(price: Column, step: Column) -> Column:
     """A price after one step."""
-    # A composed factor can overflow, and zero times infinity is not the zero a replay would give.
-    factor = F.when(price == 0, F.signum(step["factor"])).otherwise(step["factor"])
-    return price * factor + step["offset"]
+    return _scaled(price, step["factor"]) + step["offset"]
 
 
 def followed_by(first: Column, second: Column) -> Column:
     """The one step that does what two do in turn."""
-    return _step(first["factor"] * second["factor"], after_step(first["offset"], second))
+    return _step(_scaled(first["factor"], second["factor"]), after_step(first["offset"], second))
 
 
 def composed(steps: Column) -> Column:
@@ -117,22 +117,22 @@ def merge_by_block(effects: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
 
 def merge_by_name(effects: DataFrame, span: Span, bits: int = BLOCK_BITS) -> DataFrame:
     """One effect per name that has any: its net change."""
-    priced = effects.filter(F.isnotnull("price_steps"))
     while not span.fits(bits):
-        priced = merge_by_block(priced, bits)
-        span = span.in_blocks(bits)
-    return tally(effects).join(priced.groupBy(NAME).agg(_merged_price_steps()), NAME, "left")
+        effects, span = merge_by_block(effects, bits), span.in_blocks(bits)
+    merged = effects.groupBy(NAME).agg(*_merged_tallies(), _merged_price_steps())
+    return merged.filter(_has_effect())
 
 
 def tally(effects: DataFrame) -> DataFrame:
     """The net change of each name apart from its price, which takes one aggregation."""
-    merged = effects.groupBy(NAME).agg(*_merged_tallies())
-    return merged.filter(F.col("removed") | (F.col("update_count") > 0))
+    return effects.groupBy(NAME).agg(*_merged_tallies()).filter(_has_effect())
 
 
 def net_changes(log: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
-    """The net change of each name in a log."""
-    return merge_by_name(effects_of(log), Span.of(log, "seq"), bits)
+    """The net change of each name in a log. Only the price changes go through the blocks."""
+    priced = effects_of(log.filter(F.col("change_method").isin(*PRICE_METHODS)))
+    steps = merge_by_name(priced, Span.of(log, "seq"), bits).select(NAME, "price_steps")
+    return tally(effects_of(log)).join(steps, NAME, "left")
 
 
 def compact(log: DataFrame) -> DataFrame:
@@ -254,6 +254,15 @@ def _step(factor: Column, offset: Column) -> Column:
     return F.struct(factor.alias("factor"), offset.alias("offset"))
 
 
+def _scaled(value: Column, factor: Column) -> Column:
+    # A composed factor can overflow. Zero times infinity is then the zero that a replay gives.
+    return F.nanvl(value * factor, F.lit(0.0))
+
+
+def _has_effect() -> Column:
+    return F.col("removed") | (F.col("update_count") > 0)
+
+
 def _net_quantity() -> Column:
     return F.when(~F.col("voids_quantity"), F.zeroifnull("quantity_delta"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshed.functions.parse import us_date
+from tallyshed.operators.barrier import with_computed
 from tallyshed.operators.numbering import with_row_ids
 from tallyshed.operators.quantiles import medians, values_at_ranks
 from tallyshed.operators.reports import top_k_per_group
@@ -32,6 +33,23 @@ def takings(sales: DataFrame, *by: Column | str) -> DataFrame:
     return sales.groupBy(*by).agg(F.count("*").alias("sale_count"), F.sum("price").alias("revenue"))
 
 
+def dated(sales: DataFrame) -> DataFrame:
+    """The sales whose date is well-formed, with that `sale_day`."""
+    days = with_computed(sales, "sale_day", us_date(F.col("sale_date")))
+    return days.filter(F.isnotnull("sale_day"))
+
+
+def in_catalogue(rows: DataFrame, books: DataFrame, listed: bool = True) -> DataFrame:
+    """Of rows aggregated by title, those whose title the catalogue lists, or those it does not.
+
+    Spark may move a semi or anti join below the aggregation, where it would shuffle every sale of
+    a best seller to one task. It leaves an outer join where it is.
+    """
+    joined = rows.join(editions(books), "title", "left")
+    wanted = F.isnotnull("book_rows") if listed else F.isnull("book_rows")
+    return joined.filter(wanted).select(*rows.columns)
+
+
 def prices_and_places(books: DataFrame, sales: DataFrame, *book_columns: str) -> DataFrame:
     """The price and place of every sale, once for each catalogue row of its title."""
     sold = sales.filter(F.isnotnull("title")).select("title", "price", "place")
@@ -83,7 +101,7 @@ def price_extremes(books: DataFrame, sales: DataFrame, *by: str) -> DataFrame:
         F.when(all_priced, F.min("price")).alias("low"), F.max("price").alias("high")
     )
     cheapest, dearest = F.min(F.struct("low", "title")), F.max(F.struct("high", "title"))
-    known = titles.join(editions(books), "title", "left_semi")
+    known = in_catalogue(titles, books)
     return known.groupBy(*by).agg(
         cheapest["title"].alias("cheapest_title"),
         cheapest["low"].alias("cheapest_price"),
@@ -109,13 +127,12 @@ def genre_monthly_revenue(books: DataFrame, sales: DataFrame) -> DataFrame:
 
     A sale counts once under each genre of its title, however many editions there are.
     """
-    month = F.trunc(us_date(F.col("sale_date")), "month").alias("month_start")
-    titles = takings(sales.filter(F.isnotnull("price")), "title", month)
+    month = F.trunc("sale_day", "month").alias("month_start")
+    titles = takings(dated(sales.filter(F.isnotnull("price"))), "title", month)
     months = (
         titles.join(editions(books, "genre"), "title")
         .groupBy("genre", "month_start")
         .agg(F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue"))
-        .filter(F.isnotnull("month_start"))
     )
     # A genre has one row per month here, so the calendar bounds the window.
     history = Window.partitionBy("genre").orderBy("month_start")
@@ -131,7 +148,7 @@ def genre_monthly_revenue(books: DataFrame, sales: DataFrame) -> DataFrame:
 def place_top_titles(books: DataFrame, sales: DataFrame, limit: int = 10) -> DataFrame:
     """The catalogue titles that earn most in each shop."""
     titles = takings(sales.filter(F.isnotnull("price")), "place", "title")
-    known = titles.join(editions(books), "title", "left_semi")
+    known = in_catalogue(titles, books)
     best = top_k_per_group(known, "place", [F.desc("revenue"), "title"], limit)
     return best.select("place", "rank_no", "title", "sale_count", "revenue")
 

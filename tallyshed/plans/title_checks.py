@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallyshed.functions.text import fold
 from tallyshed.operators.near_match import nearest_by_one_edit
 from tallyshed.operators.numbering import with_row_ids
-from tallyshed.plans.sales import editions, takings
+from tallyshed.plans.sales import editions, in_catalogue, takings
 from tallyshed.workspace import side_by_side, stage
 
 
 def without_book(books: DataFrame, sales: DataFrame) -> DataFrame:
     """The sold titles that the catalogue lacks, null included, with what the join reports lose."""
-    return takings(sales, "title").join(editions(books), "title", "left_anti")
+    return in_catalogue(takings(sales, "title"), books, listed=False)
 
 
 def join_fanout(books: DataFrame, sales: DataFrame) -> DataFrame:

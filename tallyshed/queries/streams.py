@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the stored tables.
 
-Each table arrives in instalments and in no particular order, and the job is stopped and resumed
-between them. The query returns what the job has stored in the end.
+Each table arrives in instalments, late rows and all, and the job is stopped and resumed between
+them. The query returns what the job has stored in the end.
 """
 
 from functools import partial

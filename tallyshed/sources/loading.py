@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshed.operators.barrier import with_computed
 from tallyshed.operators.conform import conform
 from tallyshed.operators.numbering import number_as_laid_out
 from tallyshed.sources.feeds import Feed
@@ -40,14 +41,10 @@ class Load:
 def check(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
     """All records of the files, typed, with the `reason` to reject each or null. Lazy."""
     typed = conform(read_fields(files, feed, trusted), feed.fields)
-    reason = F.coalesce("reason", F.get("faults", 0)["reason"])
-    return typed.withColumns(
-        {
-            "reason": reason,
-            "faults": F.when(F.col("reason").isNull(), F.col("faults")),
-            "record": F.when(reason.isNotNull(), record_text(F.col("record"))),
-        }
-    )
+    # The fields of a record of the wrong width are out of place, so their faults mean nothing.
+    typed = typed.withColumn("faults", F.when(F.isnull("reason"), F.col("faults")))
+    judged = with_computed(typed, "reason", F.coalesce("reason", F.get("faults", 0)["reason"]))
+    return judged.withColumn("record", F.when(F.isnotnull("reason"), record_text(F.col("record"))))
 
 
 def rejects(delivery: DataFrame, feed: Feed) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.functions import text as T
+from tallyshed.operators.barrier import with_computed
 from tallyshed.sources import file_tasks
 from tallyshed.sources.deliveries import UNKNOWN_KIND
 from tallyshed.sources.feeds import Feed
@@ -108,12 +109,12 @@ def read_records(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFra
     surplus = F.size("values") - len(feed.fields)
     misfits = {"lines": surplus != 0, **({} if feed.required_columns else {"csv": surplus < 0})}
     reason = F.when(~readable, "unreadable").when(_by_kind(feed, misfits, "boolean"), "field_count")
-    return split.select(
+    return with_computed(split, "reason", reason).select(
         *FILE_COLUMNS,
         F.when(readable, F.col("pos") + 1).otherwise(0).cast("bigint").alias("record_no"),
         "keys",
         "values",
-        reason.alias("reason"),
+        "reason",
         F.struct(F.coalesce("problem", text).alias("text"), members).alias("record"),
     )
 

@@ -31,7 +31,7 @@ def apply_changes(
     and upserts only their products. A busy name's history is never read again in full.
     """
     if not store.current().number:
-        with store.publishing(bits=bits) as draft:
+        with store.publishing(block_bits=bits) as draft:
             shape = changes.merge_by_block(changes.effects_of(log))
             draft.create("journal", log.schema)
             draft.create("block_effect", shape.schema, key=[NAME, "seq"])
@@ -39,14 +39,19 @@ def apply_changes(
     opening, splits = _opening_stock(store)
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        blocks = _redone_blocks(draft.table("journal"), batch, draft.facts["bits"])
+        bits = draft.facts["block_bits"]
+        blocks = Span.of(batch, "seq").in_blocks(bits)
+        seen = [blocks.low, blocks.high, *draft.facts.get("blocks_seen", [])]
+        draft.facts["blocks_seen"] = [min(seen), max(seen)]
+
+        # The range lets Parquet skip all of the journal that the batch does not reach back to.
+        reached = draft.table("journal").filter(F.col("seq") >= blocks.low << bits)
         draft.write(
             append={"journal": batch, "change_quarantine": changes.bad_params(batch)},
-            upsert={"block_effect": blocks},
+            upsert={"block_effect": _redone_blocks(reached, batch, bits)},
         )
-        effects = draft.table("block_effect")
-        touched = effects.join(batch.select(NAME).distinct(), NAME, "left_semi")
-        net = changes.merge_by_name(touched, Span.of(effects, "seq"), draft.facts["bits"])
+        touched = draft.table("block_effect").join(batch.select(NAME).distinct(), NAME, "left_semi")
+        net = changes.merge_by_name(touched, Span(min(seen), max(seen)), bits)
         draft.write(upsert={"product": changes.with_outcome(opening, net, "inner", splits)})
 
     return publish_batches(log, store, absorb, every)
@@ -104,9 +109,7 @@ def _opening_stock(store: Store) -> tuple[DataFrame, Splits]:
 
 def _redone_blocks(journal: DataFrame, batch: DataFrame, bits: int) -> DataFrame:
     """The effect of each (name, block) that has a change in the batch, earlier changes included."""
-    blocks = Span.of(batch, "seq").in_blocks(bits)
     block = F.shiftright("seq", bits).alias("block")
-    # The range lets Parquet skip the parts of the journal that the batch does not reach back to.
-    reached = journal.filter(F.col("seq") >= blocks.low << bits).select("*", block)
-    earlier = reached.join(batch.select(NAME, block).distinct(), [NAME, "block"], "left_semi")
-    return changes.merge_by_block(changes.effects_of(earlier.drop("block").unionByName(batch)), bits)
+    redone = batch.select(NAME, block).distinct()
+    earlier = journal.select("*", block).join(redone, [NAME, "block"], "left_semi").drop("block")
+    return changes.merge_by_block(changes.effects_of(earlier.unionByName(batch)), bits)

@@ -16,12 +16,15 @@ def replay(rows: DataFrame, starts: Sequence[Start], instalments: int = 3) -> No
     """Feed all rows to streaming queries in instalments, through an inbox folder.
 
     Each `start` takes the stream and starts a query that ends when it has caught up. The queries
-    are started again for each instalment and resume from their checkpoints. Rows are dealt out by
-    hash, so they arrive in no particular order.
+    are started again for each instalment and resume from their checkpoints. Rows arrive in the
+    order they are stored in, so those that were stored late also arrive late.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), F.lit(instalments)))
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    cuts = placed.approxQuantile("_place", [n / instalments for n in range(instalments)], 0.01)
+    passed = sum(((F.col("_place") > cut).cast("int") for cut in cuts[1:]), F.lit(0))
+    dealt = placed.withColumn("instalment", passed).drop("_place")
     dealt.write.partitionBy("instalment").parquet(f"{folder}/waiting")
 
     inbox = f"{folder}/inbox"

@@ -41,8 +41,7 @@ def tally_daily_takings(sales: DataFrame, store: Store, every: str | None = None
     There is no watermark: a sale corrects its day however late it comes. The state is one row per
     shop and day, so it does not grow with the number of sales.
     """
-    dated = sales.withColumn("sale_day", us_date(F.col("sale_date"))).dropna(subset="sale_day")
-    days = plans.takings(dated, "place", "sale_day")
+    days = plans.takings(plans.dated(sales), "place", "sale_day")
     if not store.current().number:
         with store.publishing() as draft:
             draft.create("daily_takings", days.schema, key=["place", "sale_day"])

@@ -26,7 +26,8 @@ CASES = {
         " -1.5e-3\r\n": -0.0015,
         ".5": 0.5,
         "5.": 5.0,
-        **dict.fromkeys(["12,5", "1d", "1f", "0x1p3", "NaN", "inf", ".", "1e", "1e999", " ", ""]),
+        "1e999": float("inf"),
+        **dict.fromkeys(["12,5", "1d", "1f", "0x1p3", "NaN", "inf", ".", "1e", " ", ""]),
     },
     parse.whole_number: {
         "5": 5,
