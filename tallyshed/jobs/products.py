@@ -14,7 +14,7 @@ from tallyshed.sinks.store import Draft, Store
 from tallyshed.sources.feeds import CHANGES, PRODUCTS
 from tallyshed.sources.loading import load
 from tallyshed.sources.tables import SCHEMAS
-from tallyshed.workspace import side_by_side
+from tallyshed.workspace import side_by_side, stage
 
 EXPORT_COLUMNS = ("product_id", "product_name", "price", "quantity", "category", "is_available")
 
@@ -95,7 +95,7 @@ def audit_log(draft: Draft, products: DataFrame, log: DataFrame, strict: bool =
     """Dry-run a log: write `change_outcome` with counts, and `idle_change` with what won't apply."""
     if strict:
         require_good_params(log)
-    outcomes = changes.dry_run(products, log)
+    outcomes = stage(changes.dry_run(products, log), "outcomes")
     idle = outcomes.filter(F.col("outcome") != "applied").drop("rows_touched")
     draft.write(replace={"change_outcome": changes.outcome_counts(outcomes), "idle_change": idle})
 

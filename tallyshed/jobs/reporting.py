@@ -6,7 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.sinks.json_shapes import as_labelled, as_object, as_tuple, json_arrays, json_lines
+from tallyshed.sinks.json_shapes import (
+    as_labelled,
+    as_object,
+    as_tuple,
+    json_array,
+    json_lines,
+    json_pages,
+)
 from tallyshed.sinks.store import Draft
 from tallyshed.workspace import side_by_side
 
@@ -48,24 +55,24 @@ def _extremes(rows: DataFrame) -> DataFrame:
 
 
 FORMATS: dict[str, Format] = {
-    "top_viewed": json_arrays,
-    "well_rated": json_arrays,
+    "top_viewed": json_array,
+    "well_rated": json_array,
     "rating_stats": json_lines,
-    "genre_frequency": json_arrays,
+    "genre_frequency": json_pages,
     "listing": _labelled(LISTING_LABELS),
     "genre_prices": _labelled(GENRE_LABELS),
     "price_extremes": _extremes,
-    "first_songs": json_arrays,
-    "first_matching_songs": json_arrays,
+    "first_songs": json_array,
+    "first_matching_songs": json_array,
     "song_stats": _statistics,
-    "song_frequency": json_arrays,
+    "song_frequency": json_pages,
     "category_frequency": json_lines,
-    "top_updated": lambda rows: json_arrays(rows, as_tuple("product_name", "update_counter")),
+    "top_updated": lambda rows: json_array(rows, as_tuple("product_name", "update_counter")),
     "price_by_category": _tuples(),
     "quantity_by_category": _tuples(),
     "dear_low_stock": _tuples("product_name", "price", "quantity"),
     "best_sellers": json_lines,
-    "top_priced": json_arrays,
+    "top_priced": json_array,
     "type_counts": _labelled(TYPE_COUNT_LABELS),
     "maker_sales": _labelled(MAKER_LABELS),
     "largest_engine": json_lines,

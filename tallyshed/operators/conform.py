@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.functions import parse
+from tallyshed.operators.projection import Steps, with_steps
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,13 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     `faults` is null for a sound record. Otherwise it lists every field that is present but does
     not parse, in field order, as (field_no, field_name, raw_value, reason).
     """
+    return with_steps(records, _typing_steps(tuple(fields))).select(*records.columns, "faults")
+
+
+@cache
+def _typing_steps(fields: tuple[Field, ...]) -> Steps:
     typed = [(number, field) for number, field in enumerate(fields, 1) if field.parser]
-    parsed = records.withColumns({f"_parsed_{n}": f.parser(F.col(f.column)) for n, f in typed})
+    parsed = {f"_parsed_{number}": field.parser(F.col(field.column)) for number, field in typed}
 
     values = {field.column: F.col(field.column) for field in fields}
     checks, faults = [], []
@@ -61,5 +67,4 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     found = F.when(reduce(or_, checks), F.array_compact(F.array(*faults))) if typed else F.lit(None)
     layout = "array<struct<field_no:bigint,field_name:string,raw_value:string,reason:string>>"
-    conformed = parsed.withColumns({**values, "faults": found.cast(layout)})
-    return conformed.select(*records.columns, "faults")
+    return parsed, {**values, "faults": found.cast(layout)}

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyshed.operators.numbering import greatest_id, with_row_ids
 from tallyshed.operators.skew import lookup_join
+from tallyshed.workspace import broadcast_limit
 
-BROADCAST_BYTES = 16 << 20
-_BYTES_PER_ENTRY = 64
+# What a row takes in a hash table beside its own values.
+_BYTES_PER_ENTRY = 48
 
 
 def build_dimension(facts: DataFrame, key: str, name: str) -> DataFrame:
@@ -32,16 +33,15 @@ def lookup_key(facts: DataFrame, dimension: DataFrame, key: str, name: str) -> D
     return attach(facts, dimension.groupBy(name).agg(F.min(key).alias(key)), name)
 
 
-def attach(
-    facts: DataFrame, dimension: DataFrame, on: str, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def attach(facts: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
     """Add the columns of a dimension with one row per `on`, neither adding nor dropping a fact.
 
-    The dimension is measured, and broadcast only if it is small. Otherwise hot keys are salted.
+    The dimension is measured, and broadcast only within the session's limit. Beyond it, the join
+    shuffles and hot keys are salted.
     """
     text = F.concat_ws("", *(F.col(column).cast("string") for column in dimension.columns))
     size = dimension.agg(F.sum(F.octet_length(text) + _BYTES_PER_ENTRY)).first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= broadcast_limit(facts.sparkSession):
         return lookup_join(facts, F.broadcast(dimension), [on], "left", null_safe=True, splits={})
     return lookup_join(facts, dimension, [on], "left", null_safe=True)
 

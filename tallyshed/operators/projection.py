@@ -1,8 +1,21 @@
-"""Computing a costly column once."""
+"""Two ways of adding columns that keep parsing cheap."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Steps = tuple[dict[str, Column], ...]
+
+
+def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Add columns in steps, each of which may use the columns of those before it.
+
+    Steps refer to columns by name alone, so they can be built once and cached. That matters to a
+    stream: each of the hundreds of expressions in a parser takes several calls to the JVM.
+    """
+    return reduce(lambda so_far, step: so_far.withColumns(step), steps, rows)
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but a filter on the column uses its value and does not work it out again.

@@ -41,10 +41,12 @@ def values_at_ranks(
 
 
 def medians(rows: DataFrame, by: str, value: str) -> DataFrame:
-    """Each group's `median`: its middle value, or the mean of the two middle ones."""
-    middle = {
+    """Each group's `lowest`, `median` and `highest` value. Two middle values give their mean."""
+    ranks = {
+        "lowest": lambda _: F.lit(1),
         "lower": lambda size: F.shiftright(size + 1, 1),
         "upper": lambda size: F.shiftright(size, 1) + 1,
+        "highest": lambda size: size,
     }
-    median = (F.col("lower").cast("double") + F.col("upper")) / 2
-    return values_at_ranks(rows, by, value, middle).select(by, median.alias("median"))
+    median = ((F.col("lower").cast("double") + F.col("upper")) / 2).alias("median")
+    return values_at_ranks(rows, by, value, ranks).select(by, "lowest", median, "highest")

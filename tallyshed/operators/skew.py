@@ -30,7 +30,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> Splits:
     wanted = min(pieces, MOST_HOT_KEYS)
     sketch = F.expr(f"approx_top_k(key, {wanted}, {32 * wanted})")
     total, frequent = rows.select(F.xxhash64(*on).alias("key")).agg(F.count("*"), sketch).first()
-    ways = {key: math.ceil(pieces * count / total) for key, count in frequent if count > 1}
+    ways = {
+        key: min(math.ceil(pieces * count / total), count // FEWEST_ROWS_PER_PIECE)
+        for key, count in frequent
+    }
     return {key: count for key, count in ways.items() if count > 1}
 
 

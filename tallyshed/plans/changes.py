@@ -19,11 +19,13 @@ gathered by blocks of `seq`, then by blocks of blocks; since `seq` is unique, no
 than 2**16 members.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.functions import parse
-from tallyshed.operators.barrier import with_computed
+from tallyshed.operators.projection import Steps, with_computed, with_steps
 from tallyshed.operators.running import BLOCK_BITS, Span
 from tallyshed.operators.skew import Splits, lookup_join
 
@@ -45,23 +47,8 @@ def interpret(log: DataFrame) -> DataFrame:
 
     The param is in `price_step`, `quantity_delta` or `is_available`, according to the method.
     """
-    method, param, amount = F.col("change_method"), F.col("param"), F.col("amount")
-    number, sign = F.col("number"), F.when(method == "quantity_sub", -1).otherwise(1)
-    units = F.try_multiply(parse.whole_number(param, number), sign)
-    typed = {
-        "amount": F.when(method.isin(*PRICE_METHODS), number),
-        "quantity_delta": F.when(method.isin(*QUANTITY_METHODS), units),
-        "is_available": F.when(method == AVAILABLE, parse.switch(param, number)),
-    }
-    unparsed = amount.isNull() & F.isnull("quantity_delta") & F.isnull("is_available")
-    fault = F.when(method.isNull() | ~method.isin(*METHODS), "unknown_method").when(
-        (method != REMOVE) & (param != "") & unparsed, "bad_param"
-    )
-    step = F.when(method == "price_percent", _step(1 + amount, F.lit(0.0))).when(
-        method == "price_abs", _step(F.lit(1.0), amount)
-    )
-    parsed = with_computed(log, "number", parse.real(param)).withColumns(typed)
-    return parsed.withColumns({"price_step": step, "fault": fault}).drop("number", "amount")
+    parsed = with_computed(log, "number", parse.real(F.col("param")))
+    return with_steps(parsed, _interpretation()).drop("number", "amount")
 
 
 def valid_changes(log: DataFrame) -> DataFrame:
@@ -94,19 +81,7 @@ def composed(steps: Column) -> Column:
 
 def effects_of(log: DataFrame) -> DataFrame:
     """One effect per change. Effects merge into effects of the same shape, in any grouping."""
-    method, applies = F.col("change_method"), F.isnull("fault")
-    moves_stock = applies & method.isin(*QUANTITY_METHODS)
-    return interpret(log.filter(F.isnotnull(NAME))).select(
-        NAME,
-        "seq",
-        method.eqNullSafe(REMOVE).alias("removed"),
-        (applies & (method != REMOVE)).cast("bigint").alias("update_count"),
-        "quantity_delta",
-        (moves_stock & F.isnull("quantity_delta")).alias("voids_quantity"),
-        F.when(applies & (method == AVAILABLE), F.col("seq")).alias("available_seq"),
-        "is_available",
-        F.when(method.isin(*PRICE_METHODS) & applies, F.array("price_step")).alias("price_steps"),
-    )
+    return interpret(log.filter(F.isnotnull(NAME))).select(*_effect())
 
 
 def merge_by_block(effects: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
@@ -159,24 +134,10 @@ def with_outcome(
     `net` comes from `net_changes`, or from `tally` if prices don't matter. An inner join leaves
     out the products that no change touches.
     """
-    change = F.col("change")
     packed = net.select(NAME, F.struct("*", _net_quantity().alias("units")).alias("change"))
     joined = lookup_join(products, packed, [NAME], how, spread_by="product_id", splits=splits)
-
-    def if_changed(trigger: Column, column: str, value: Column) -> Column:
-        return F.when(trigger.isNull(), F.col(column)).otherwise(value)
-
-    final = {
-        "quantity": if_changed(change, "quantity", F.col("quantity") + change["units"]),
-        "is_available": if_changed(change["available_seq"], "is_available", change["is_available"]),
-        "update_counter": F.col("update_counter") + F.zeroifnull(change["update_count"]),
-        "deleted": change["removed"].eqNullSafe(True),
-        "before": F.struct(*products.columns),
-    }
-    if "price_steps" in net.columns:
-        steps = change["price_steps"]
-        final["price"] = if_changed(steps, "price", F.aggregate(steps, "price", after_step))
-    return joined.withColumns(final).drop("change")
+    final = _final_values(with_price="price_steps" in net.columns)
+    return joined.withColumns({**final, "before": F.struct(*products.columns)}).drop("change")
 
 
 def apply_net(products: DataFrame, net: DataFrame, splits: Splits | None = None) -> DataFrame:
@@ -250,6 +211,63 @@ def most_changed_names(log: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
+@cache
+def _interpretation() -> Steps:
+    method, param, number, amount = map(F.col, ("change_method", "param", "number", "amount"))
+    sign = F.when(method == "quantity_sub", -1).otherwise(1)
+    units = F.try_multiply(parse.whole_number(param, number), sign)
+    typed = {
+        "amount": F.when(method.isin(*PRICE_METHODS), number),
+        "quantity_delta": F.when(method.isin(*QUANTITY_METHODS), units),
+        "is_available": F.when(method == AVAILABLE, parse.switch(param, number)),
+    }
+    unparsed = amount.isNull() & F.isnull("quantity_delta") & F.isnull("is_available")
+    fault = F.when(method.isNull() | ~method.isin(*METHODS), "unknown_method").when(
+        (method != REMOVE) & (param != "") & unparsed, "bad_param"
+    )
+    step = F.when(method == "price_percent", _step(1 + amount, F.lit(0.0))).when(
+        method == "price_abs", _step(F.lit(1.0), amount)
+    )
+    return typed, {"price_step": step, "fault": fault}
+
+
+@cache
+def _effect() -> tuple[Column | str, ...]:
+    method, applies = F.col("change_method"), F.isnull("fault")
+    moves_stock = applies & method.isin(*QUANTITY_METHODS)
+    return (
+        NAME,
+        "seq",
+        method.eqNullSafe(REMOVE).alias("removed"),
+        (applies & (method != REMOVE)).cast("bigint").alias("update_count"),
+        "quantity_delta",
+        (moves_stock & F.isnull("quantity_delta")).alias("voids_quantity"),
+        F.when(applies & (method == AVAILABLE), F.col("seq")).alias("available_seq"),
+        "is_available",
+        F.when(applies & method.isin(*PRICE_METHODS), F.array("price_step")).alias("price_steps"),
+    )
+
+
+@cache
+def _final_values(with_price: bool) -> dict[str, Column]:
+    """A product's columns after its net `change`, which is null if it has none."""
+
+    def if_changed(trigger: Column, column: str, value: Column) -> Column:
+        return F.when(trigger.isNull(), F.col(column)).otherwise(value)
+
+    change = F.col("change")
+    final = {
+        "quantity": if_changed(change, "quantity", F.col("quantity") + change["units"]),
+        "is_available": if_changed(change["available_seq"], "is_available", change["is_available"]),
+        "update_counter": F.col("update_counter") + F.zeroifnull(change["update_count"]),
+        "deleted": change["removed"].eqNullSafe(True),
+    }
+    if with_price:
+        steps = change["price_steps"]
+        final["price"] = if_changed(steps, "price", F.aggregate(steps, "price", after_step))
+    return final
+
+
 def _step(factor: Column, offset: Column) -> Column:
     return F.struct(factor.alias("factor"), offset.alias("offset"))
 
@@ -267,17 +285,19 @@ def _net_quantity() -> Column:
     return F.when(~F.col("voids_quantity"), F.zeroifnull("quantity_delta"))
 
 
-def _merged_tallies() -> list[Column]:
-    return [
+@cache
+def _merged_tallies() -> tuple[Column, ...]:
+    return (
         F.max("removed").alias("removed"),
         F.sum("update_count").alias("update_count"),
         F.sum("quantity_delta").alias("quantity_delta"),
         F.max("voids_quantity").alias("voids_quantity"),
         F.max_by("is_available", "available_seq").alias("is_available"),
         F.max("available_seq").alias("available_seq"),
-    ]
+    )
 
 
+@cache
 def _merged_price_steps() -> Column:
     """The group's steps in order: at most `REPLAYED_STEPS` of them, or null if there are none."""
     parts = F.collect_list(F.when(F.isnotnull("price_steps"), F.struct("seq", "price_steps")))

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshed.functions.parse import us_date
-from tallyshed.operators.barrier import with_computed
+from tallyshed.operators.dimensions import attach
 from tallyshed.operators.numbering import with_row_ids
+from tallyshed.operators.projection import with_computed
 from tallyshed.operators.quantiles import medians, values_at_ranks
 from tallyshed.operators.reports import top_k_per_group
 from tallyshed.operators.skew import hot_keys, lookup_join, multiplying_join
+from tallyshed.workspace import stage
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
 # 2**14 registers give a standard error of 0.8%.
@@ -181,12 +183,19 @@ def author_summary(books: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
-    """The sales more than `factor` times above or below the exact median price of their title."""
+    """The sales more than `factor` times above or below the exact median price of their title.
+
+    Only the few titles whose lowest or highest price is that far off go back to the sales.
+    """
+
+    def is_far(column: str) -> Column:
+        price, median = F.col(column).cast("double"), F.col("median")
+        return (price > factor * median) | (price * factor < median)
+
     priced = sales.filter(F.isnotnull("title") & F.isnotnull("price"))
-    usual = medians(priced, "title", "price").withColumnRenamed("median", "median_price")
-    price, median = F.col("price").cast("double"), F.col("median_price")
-    far = (price > factor * median) | (price * factor < median)
-    return lookup_join(priced, usual, ["title"]).filter(far)
+    suspects = medians(priced, "title", "price").filter(is_far("lowest") | is_far("highest"))
+    judged = attach(priced, stage(suspects.select("title", "median"), "suspects"), "title")
+    return judged.filter(is_far("price")).withColumnRenamed("median", "median_price")
 
 
 def titles_per_place(sales: DataFrame) -> DataFrame:

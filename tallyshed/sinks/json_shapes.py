@@ -1,6 +1,6 @@
 """Rows as JSON text. Nulls are always written, and text is not escaped to ASCII.
 
-`json_lines` and `json_arrays` give a DataFrame of one text column, ready for `Draft.write`.
+The `json_` functions give a DataFrame of one text column, ready for `Draft.write`.
 """
 
 from collections.abc import Mapping
@@ -32,24 +32,24 @@ def json_lines(rows: DataFrame, shape: Column | None = None) -> DataFrame:
     return rows.select((as_object("*") if shape is None else shape).alias("value"))
 
 
-def json_arrays(ranked: DataFrame, shape: Column | None = None) -> DataFrame:
-    """Rows with a dense `rank_no` as one JSON array in rank order; `[]` if there are none.
+def json_array(top: DataFrame, shape: Column | None = None) -> DataFrame:
+    """A top list, which its limit bounds, as one JSON array in order of `rank_no`; `[]` if empty.
 
-    Elements are by default objects of the other columns. A report too long for one array goes on
-    in further arrays of `ROWS_PER_ARRAY` rows, one per line and in order.
+    Elements are by default objects of the other columns.
     """
-    shape = as_object(*ranked.drop("rank_no").columns) if shape is None else shape
-    elements = ranked.select(
-        F.expr(f"(rank_no - 1) div {ROWS_PER_ARRAY}").alias("page"),
-        F.struct("rank_no", shape.alias("text")).alias("element"),
-    )
+    return top.select(_element(top, shape)).coalesce(1).agg(_joined_elements())
+
+
+def json_pages(ranked: DataFrame, shape: Column | None = None) -> DataFrame:
+    """`json_array` for a ranking of any length: after `ROWS_PER_ARRAY` rows a new line starts."""
+    page = F.expr(f"(rank_no - 1) div {ROWS_PER_ARRAY}").alias("page")
     first_page = ranked.sparkSession.range(1, numPartitions=1).toDF("page")
-    texts = F.sort_array(F.collect_list("element"))["text"]
     return (
-        elements.unionByName(first_page, allowMissingColumns=True)
+        ranked.select(page, _element(ranked, shape))
+        .unionByName(first_page, allowMissingColumns=True)
         .repartitionByRange("page")
         .groupBy("page")
-        .agg(F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("value"))
+        .agg(_joined_elements())
         .sortWithinPartitions("page")
         .select("value")
     )
@@ -63,3 +63,13 @@ def parse_tuples(lines: DataFrame, schema: StructType) -> DataFrame:
         for place, field in enumerate(schema)
     )
     return split.select(*columns, "value")
+
+
+def _element(ranked: DataFrame, shape: Column | None) -> Column:
+    text = as_object(*ranked.drop("rank_no").columns) if shape is None else shape
+    return F.struct("rank_no", text.alias("text")).alias("element")
+
+
+def _joined_elements() -> Column:
+    texts = F.sort_array(F.collect_list("element"))["text"]
+    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("value")

@@ -72,8 +72,9 @@ def unpickle(payload: bytes, trusted: bool = False) -> object:
         raise ValueError("followed by more data")
     if hasattr(content, "convert_dtypes"):
         # A frame keeps an integer column with gaps as floats and NaN; this undoes both.
-        frame = content.convert_dtypes().astype(object)
-        return frame.where(frame.notna(), None).to_dict("records")
+        rows = content.convert_dtypes().to_numpy(dtype=object, na_value=None).tolist()
+        names = list(content.columns)
+        return [dict(zip(names, row)) for row in rows]
     return content
 
 

@@ -4,7 +4,9 @@ Spark's own readers silently skip every file whose name starts with `_`, even wh
 path. Suppliers do use such names, so tasks reach the files through Arrow's file systems.
 """
 
+import io
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +24,10 @@ ENTRIES_PER_BATCH = 10_000
 REMOTE_REQUESTS = 16
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The columns that say where a file's bytes are. The last two come only with parts of files.
+SOURCE_COLUMNS = ("payload", "location", "part_end", "in_quotes")
+_BLOCK_END = re.compile(rb"=====\r?\n")
+
 
 class _FileSystems(dict):
     """Arrow file systems by `scheme://authority`, each opened once per task."""
@@ -35,10 +41,23 @@ class _FileSystems(dict):
         filesystem, prefix = self[root]
         return filesystem, f"{prefix.rstrip('/')}/{path}"
 
-    def read(self, location: str) -> bytes:
+    def open(self, location: str) -> pa.NativeFile:
         filesystem, path = self.locate(location)
-        with filesystem.open_input_file(path) as file:
-            return file.read()
+        return filesystem.open_input_file(path)
+
+    def read(self, location: str, row: dict) -> bytes:
+        """A whole file, or the records of a part of it; a CSV part gets the file's header too."""
+        with self.open(location) as file:
+            if row.get("part_end") is None:
+                return file.read()
+            kind, start, end = row["file_kind"], row["part_start"], row["part_end"]
+            inside = file.read_at(end - start, start)
+            in_quotes = bool(row["in_quotes"])
+            beyond = _up_to_border(file, kind, end, in_quotes ^ (inside.count(b'"') % 2 == 1))
+            if start == 0:
+                return inside + beyond
+            header = _up_to_border(file, kind, 0, False) if kind == "csv" else b""
+            return header + (inside + beyond)[len(_up_to_border(file, kind, start, in_quotes)) :]
 
     def write(self, location: str, payload: bytes) -> None:
         # Written aside and renamed, so a second attempt of the task never truncates a file in use.
@@ -51,6 +70,21 @@ class _FileSystems(dict):
         filesystem.move(draft, path)
 
 
+def _up_to_border(file: pa.NativeFile, kind: str, start: int, in_quotes: bool) -> bytes:
+    """The bytes from an offset up to the first place after it where a record is sure to begin."""
+    if start >= file.size():
+        return b""
+    lines = []
+    for line in io.BufferedReader(file.get_stream(start, file.size() - start)):
+        lines.append(line)
+        in_quotes ^= line.count(b'"') % 2 == 1
+        # The first line may be the tail of a longer one, so it cannot be taken for a block's end.
+        ends_block = len(lines) > 1 and _BLOCK_END.fullmatch(line)
+        if {"lines": True, "csv": not in_quotes, "blocks": ends_block}[kind]:
+            break
+    return b"".join(lines)
+
+
 def _for_each(action, locations: list[str], *arguments: list) -> list:
     if all(location.startswith("file:") for location in locations):
         return list(map(action, locations, *arguments))
@@ -88,19 +122,34 @@ def write_files(batches: Batches) -> Batches:
         yield batch.drop_columns(["location", "payload"])
 
 
+def count_quotes(batches: Batches) -> Batches:
+    """Replace each part's `part_end` and `location` by the number of `quotes` in it."""
+    systems = _FileSystems()
+
+    def count(part: dict) -> int:
+        with systems.open(part["location"]) as file:
+            start = part["part_start"]
+            return file.read_at(part["part_end"] - start, start).count(b'"')
+
+    for batch in batches:
+        quotes = pa.array(map(count, batch.to_pylist()), pa.int64())
+        yield batch.drop_columns(["part_end", "location"]).append_column("quotes", quotes)
+
+
 def fetch_as_text(batches: Batches, trusted: bool) -> Batches:
-    """Replace the last column, a `location` or a `payload`, by text bytes and any `problem`."""
+    """Replace the `SOURCE_COLUMNS` by the bytes of each file's text, or else by its `problem`."""
     systems, rewrite = _FileSystems(), json_rewriter(trusted)
     for batch in batches:
-        source = batch.schema.names[-1]
+        sources = [name for name in batch.schema.names if name in SOURCE_COLUMNS]
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
             files = batch.slice(start, FILES_PER_BATCH)
-            payloads = files[source].to_pylist()
-            if source == "location":
-                payloads = _for_each(systems.read, payloads)
+            if "payload" in sources:
+                payloads = files["payload"].to_pylist()
+            else:
+                payloads = _for_each(systems.read, files["location"].to_pylist(), files.to_pylist())
             texts, problems = zip(*map(rewrite, files["file_kind"].to_pylist(), payloads))
             yield (
-                files.drop_columns([source])
+                files.drop_columns(sources)
                 .append_column("payload", pa.array(texts, pa.binary()))
                 .append_column("problem", pa.array(problems, pa.string()))
             )

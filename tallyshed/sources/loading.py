@@ -1,22 +1,18 @@
 """Loading a feed: every record ends up either typed and accepted, or rejected with a reason."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.operators.barrier import with_computed
 from tallyshed.operators.conform import conform
 from tallyshed.operators.numbering import number_as_laid_out
+from tallyshed.operators.projection import with_computed
+from tallyshed.sources.dealing import deal, load_order, renumber_across_parts
 from tallyshed.sources.feeds import Feed
 from tallyshed.sources.records import files_of, read_fields, record_text
 from tallyshed.workspace import stage
 
-BYTES_PER_TASK = 64 << 20
-# What opening a file costs, in bytes that could have been parsed instead.
-BYTES_PER_OPEN = 4 << 10
-
 POSITION = ("file_id", "record_no")
 REJECT_COLUMNS = ("file_id", "file_key", "file_name", "record_no", "reason", "faults", "record")
 
@@ -72,30 +68,25 @@ def load(
         strict: raise `BadDelivery` instead of setting anything aside.
         trusted: let pickles name classes and functions. That code then runs.
     """
-    order = [F.col("file_kind") != feed.first_kind] if feed.first_kind else []
-    order.append(F.col("file_id"))
-    files = files_of(delivery, feed)
-    dealt = files.repartitionByRange(_tasks_for(files), *order)
+    dealt, in_parts = deal(files_of(delivery, feed), feed, ordered=bool(id_column))
     checked = check(dealt, feed, trusted)
 
-    sound = F.col("reason").isNull()
+    sound = F.isnull("reason")
     if id_column:
-        ordered = checked.sortWithinPartitions(~sound, *order, "record_no")
+        ordered = checked.sortWithinPartitions(~sound, *load_order(feed), "record_no")
         staged = number_as_laid_out(ordered, id_column, first_id, among=sound)
     else:
         staged = stage(checked, "loaded")
+    if in_parts:
+        staged = renumber_across_parts(staged)
 
     rejected = staged.filter(~sound).select(*REJECT_COLUMNS)
+    if in_parts:
+        # Every part of an unreadable file reports it.
+        rejected = rejected.distinct()
     if strict and (first := rejected.orderBy(*POSITION).first()):
         raise BadDelivery(
             f"{first.file_name}, record {first.record_no}: {first.reason}: {first.record}"
         )
     ids = [id_column] if id_column else []
     return Load(staged.filter(sound).select(*ids, *POSITION, *feed.columns), rejected)
-
-
-def _tasks_for(files: DataFrame) -> int:
-    """Enough tasks to keep each near `BYTES_PER_TASK`, and all cores busy if there is work."""
-    work = files.agg(F.sum(F.col("byte_count") + BYTES_PER_OPEN)).first()[0] or 1
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(work / BYTES_PER_TASK), min(cores, math.ceil(work / (256 << 10))))

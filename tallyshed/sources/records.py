@@ -6,22 +6,29 @@ records into fields happens in the JVM. Whatever the kind, a record comes out as
 """
 
 from collections.abc import Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.functions import text as T
-from tallyshed.operators.barrier import with_computed
+from tallyshed.functions.text import (
+    block_keys,
+    block_values,
+    csv_fields,
+    csv_records,
+    split_fields,
+    value_of,
+)
+from tallyshed.operators.projection import Steps, with_computed, with_steps
 from tallyshed.sources import file_tasks
 from tallyshed.sources.deliveries import UNKNOWN_KIND
 from tallyshed.sources.feeds import Feed
 
-FILE_COLUMNS = ("file_id", "file_key", "file_name", "file_kind", "byte_count")
+FILE_COLUMNS = ("file_id", "file_key", "file_name", "file_kind", "byte_count", "part_start")
 BINARY_KINDS = ("msgpack", "pickle")
 OBJECT_KINDS = (*BINARY_KINDS, "json")
 
-_OBJECT = "map<string,string>"
+_JSON_LIST = "struct<objects:array<map<string,string>>,whole:boolean>"
 _BLOCK_END = r"(?md)^=====\r?(?:\n|\z)"
 
 
@@ -35,109 +42,120 @@ def open_files(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame
 
     `trusted` lets pickles name code, which then runs on the executors.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    decoded = _fetch(files, feed, trusted).select(
-        *FILE_COLUMNS, "problem", F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("text")
-    )
-    content = F.col("text")
+    opened = with_steps(_fetch(files, feed, trusted), _file_steps(feed))
+    return opened.select(*FILE_COLUMNS, "problem", "header", "records")
+
+
+def read_records(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
+    """One row per record, in file order: `record_no`, `keys`, `values` and the whole `record`.
+
+    `reason` is `field_count` for a positional record of the wrong width. An unreadable file gives
+    one row with `record_no` 0, the reason `unreadable` and its problem in place of the record.
+    """
+    each = "posexplode(if(problem IS NULL, records, array(NULL))) AS (position, raw)"
+    exploded = open_files(files, feed, trusted).selectExpr(*FILE_COLUMNS, "problem", "header", each)
+    records = with_computed(with_steps(exploded, _record_steps(feed)), "reason", _reason(feed))
+    return records.select(*FILE_COLUMNS, "record_no", "keys", "values", "reason", "record")
+
+
+def read_fields(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
+    """`read_records` with one text column per field of the feed; null where it is absent or nil."""
+    return read_records(files, feed, trusted).withColumns(_fields(feed)).drop("keys", "values")
+
+
+def record_text(record: Column) -> Column:
+    """A `record` in full: its own text, or JSON for the kinds that hold objects."""
+    return F.coalesce(record["text"], F.to_json(record["object"]))
+
+
+def _fetch(files: DataFrame, feed: Feed, trusted: bool) -> DataFrame:
+    """The files with the bytes of their text as `payload`, or else a `problem`."""
+    if "part_start" not in files.columns:
+        files = files.selectExpr("*", "0L AS part_start")
+    if "payload" in files.columns and not set(feed.kinds) & set(BINARY_KINDS):
+        return files.selectExpr("*", "string(NULL) AS problem")
+    sources = [name for name in file_tasks.SOURCE_COLUMNS if name in files.columns]
+    schema = f"{files.select(*FILE_COLUMNS).schema.toDDL()}, payload binary, problem string"
+    task = partial(file_tasks.fetch_as_text, trusted=trusted)
+    return files.select(*FILE_COLUMNS, *sources).mapInArrow(task, schema)
+
+
+@cache
+def _file_steps(feed: Feed) -> Steps:
+    """From a file's `payload` to its `records`, its CSV `header` and any `problem`."""
+    text, pieces, objects = F.col("text"), F.col("pieces"), F.col("list.objects")
+    is_csv = F.col("file_kind") == "csv"
+    decoded = F.try_validate_utf8(F.col("payload").cast("string"))
     cuts = {
-        "lines": F.filter(F.split(content, "\r?\n"), _is_filled),
-        "blocks": F.filter(F.split(content, _BLOCK_END), _is_filled),
-        "csv": T.csv_records(content, feed.delimiter),
+        "lines": F.filter(F.split(text, "\r?\n"), _is_filled),
+        "blocks": F.filter(F.split(text, _BLOCK_END), _is_filled),
+        "csv": csv_records(text, feed.delimiter),
     }
-    parsed = dict.fromkeys(OBJECT_KINDS, _json_list(content))
-    cut = decoded.select(
-        "*",
-        _by_kind(feed, cuts, "array<string>").alias("texts"),
-        _by_kind(feed, parsed, f"struct<objects:array<{_OBJECT}>,whole:boolean>").alias("list"),
+    body = F.when(is_csv, F.array_remove(F.slice(pieces, 2, F.size(pieces)), "")).otherwise(pieces)
+    records = F.arrays_zip(
+        F.coalesce(body, F.array()).alias("text"), F.coalesce(objects, F.array()).alias("object")
     )
 
-    is_csv, texts, objects = F.col("file_kind") == "csv", F.col("texts"), F.col("list.objects")
-    header = F.when(is_csv, T.csv_fields(F.get(texts, 0), feed.delimiter))
-    body = F.when(is_csv, F.array_remove(F.slice(texts, 2, F.size(texts)), "")).otherwise(texts)
     is_list = F.col("list.whole") & F.forall(objects, F.isnotnull)
     problem = (
-        F.when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(F.col("file_kind") == UNKNOWN_KIND, "unknown kind of file")
-        .when(content.isNull(), "not UTF-8")
-        .when(F.col("list").isNotNull() & ~is_list.eqNullSafe(True), "not one list of records")
+        F.when(F.col("file_kind") == UNKNOWN_KIND, "unknown kind of file")
+        .when(text.isNull(), "not UTF-8")
+        .when(F.isnotnull("list") & ~is_list.eqNullSafe(True), "not one list of records")
     )
     for name in feed.required_columns:
-        problem = problem.when(~F.array_contains(header, name), f"header lacks {name}")
-    records = F.arrays_zip(
-        F.coalesce(body, F.array()).alias("text"), F.coalesce(objects, F.array()).alias("object")
-    )
-    return cut.select(
-        *FILE_COLUMNS, problem.alias("problem"), header.alias("header"), records.alias("records")
+        problem = problem.when(~F.array_contains("header", name), f"header lacks {name}")
+
+    return (
+        {"text": F.ltrim(decoded, F.lit("\N{BYTE ORDER MARK}"))},
+        {
+            "pieces": _by_kind(feed, cuts, "array<string>"),
+            "list": _by_kind(feed, dict.fromkeys(OBJECT_KINDS, _json_list(text)), _JSON_LIST),
+        },
+        {"header": F.when(is_csv, csv_fields(F.get(pieces, 0), feed.delimiter))},
+        {"problem": F.coalesce("problem", problem), "records": records},
     )
 
 
-def read_records(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
-    """One row per record, in file order: `record_no`, `keys`, `values` and the whole `record`.
-
-    `reason` is `field_count` for a positional record of the wrong width. An unreadable file gives
-    one row with `record_no` 0, the reason `unreadable` and its problem in place of the record.
-    """
-    readable = F.col("problem").isNull()
-    exploded = open_files(files, feed, trusted).select(
-        *FILE_COLUMNS,
-        "problem",
-        "header",
-        F.posexplode(F.when(readable, F.col("records")).otherwise(F.array(F.lit(None)))),
-    )
-    text, members = F.col("col.text"), F.col("col.object")
+@cache
+def _record_steps(feed: Feed) -> Steps:
+    """From a `raw` record to its number, `keys` and `values`."""
+    text, members = F.col("raw.text"), F.col("raw.object")
     declared = F.lit([field.key for field in feed.fields])
     keys = {
         **dict.fromkeys(OBJECT_KINDS, F.map_keys(members)),
         "lines": declared,
-        "blocks": T.block_keys(text),
+        "blocks": block_keys(text),
         "csv": F.col("header") if feed.required_columns else declared,
     }
     values = {
         **dict.fromkeys(OBJECT_KINDS, F.map_values(members)),
-        "lines": T.split_fields(text, feed.separator),
-        "blocks": T.block_values(text),
-        "csv": T.csv_fields(text, feed.delimiter),
+        "lines": split_fields(text, feed.separator),
+        "blocks": block_values(text),
+        "csv": csv_fields(text, feed.delimiter),
     }
-    split = exploded.withColumns(
+    number = F.when(F.isnull("problem"), F.col("position") + 1).otherwise(0)
+    return (
         {
+            "record_no": number.cast("bigint"),
             "keys": _by_kind(feed, keys, "array<string>"),
             "values": _by_kind(feed, values, "array<string>"),
-        }
+            "record": F.struct(F.coalesce("problem", text).alias("text"), members),
+        },
     )
 
+
+@cache
+def _reason(feed: Feed) -> Column:
     surplus = F.size("values") - len(feed.fields)
     misfits = {"lines": surplus != 0, **({} if feed.required_columns else {"csv": surplus < 0})}
-    reason = F.when(~readable, "unreadable").when(_by_kind(feed, misfits, "boolean"), "field_count")
-    return with_computed(split, "reason", reason).select(
-        *FILE_COLUMNS,
-        F.when(readable, F.col("pos") + 1).otherwise(0).cast("bigint").alias("record_no"),
-        "keys",
-        "values",
-        "reason",
-        F.struct(F.coalesce("problem", text).alias("text"), members).alias("record"),
-    )
+    unreadable = F.when(F.isnotnull("problem"), "unreadable")
+    return unreadable.when(_by_kind(feed, misfits, "boolean"), "field_count")
 
 
-def read_fields(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
-    """`read_records` with one text column per field of the feed; null where it is absent or nil."""
+@cache
+def _fields(feed: Feed) -> dict[str, Column]:
     keys, values = F.col("keys"), F.col("values")
-    fields = {field.column: T.value_of(field.key, keys, values) for field in feed.fields}
-    return read_records(files, feed, trusted).withColumns(fields).drop("keys", "values")
-
-
-def record_text(record: Column) -> Column:
-    """A `record` in full: its own text, or JSON for the kinds that hold objects."""
-    return F.coalesce(record["text"], F.to_json(record["object"]))
-
-
-def _fetch(files: DataFrame, feed: Feed, trusted: bool) -> DataFrame:
-    source = "payload" if "payload" in files.columns else "location"
-    if source == "payload" and not set(feed.kinds) & set(BINARY_KINDS):
-        return files.withColumn("problem", F.lit(None).cast("string"))
-    schema = f"{files.select(*FILE_COLUMNS).schema.toDDL()}, payload binary, problem string"
-    task = partial(file_tasks.fetch_as_text, trusted=trusted)
-    return files.select(*FILE_COLUMNS, source).mapInArrow(task, schema)
+    return {field.column: value_of(field.key, keys, values) for field in feed.fields}
 
 
 def _by_kind(feed: Feed, choices: Mapping[str, Column], data_type: str) -> Column:
@@ -160,5 +178,4 @@ def _json_list(text: Column) -> Column:
     value. Inside an object with a last member, both show.
     """
     wrapped = F.concat(F.lit('{"objects":'), text, F.lit(',"whole":true}'))
-    schema = f"objects array<{_OBJECT}>, whole boolean"
-    return F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    return F.from_json(wrapped, _JSON_LIST, {"allowSingleQuotes": "false"})

@@ -8,7 +8,10 @@ from tallyshed.functions.parse import us_date
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.plans import sales as plans
 from tallyshed.sinks.store import Draft, Store
-from tallyshed.streaming.batches import publish_batches, triggered
+from tallyshed.streaming.batches import publish_batches, state_partitions, triggered
+
+# Shops times days is little state, and every partition of it is saved with every batch.
+STATE_PARTITIONS = 8
 
 
 def report_genre_prices(
@@ -49,7 +52,8 @@ def tally_daily_takings(sales: DataFrame, store: Store, every: str | None = None
     def absorb(draft: Draft, changed_days: DataFrame) -> None:
         draft.write(upsert={"daily_takings": changed_days})
 
-    return publish_batches(days, store, absorb, every, output_mode="update")
+    with state_partitions(store.spark, STATE_PARTITIONS):
+        return publish_batches(days, store, absorb, every, output_mode="update")
 
 
 def quarantine_undated(sales: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -1,16 +1,17 @@
 """Finding and loading delivered files. The file names and bad records are made up for the tests."""
 
 import pickle
+import random
 from dataclasses import replace
 
 import pandas as pd
 import pytest
 
-from tallyshed.sources import feeds
+from tallyshed.sources import dealing, feeds
 from tallyshed.sources.deliveries import from_folder, unpack
 from tallyshed.sources.loading import BadDelivery, load
 from tallyshed.sources.tables import ARCHIVE
-from tests.compare import rows_of
+from tests.compare import largest_share, rows_of
 from tests.samples import delivery, frame, pack
 
 
@@ -52,18 +53,52 @@ def test_unpacking_keeps_every_file_inside_the_folder(spark, tmp_path):
     assert all(path.is_relative_to(folder) for path in tmp_path.rglob("*") if path.is_file())
 
 
-def test_ids_stay_dense_and_in_order_across_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr("tallyshed.sources.loading.BYTES_PER_TASK", 9_000)
-    views = [[f"{number}" if number % 5 else "bad" for number in range(n, 2 * n)] for n in range(30)]
-    files = [("blocks", "".join(f"views::{view}\n=====\n" for view in some)) for some in views]
+@pytest.mark.parametrize("place", ["archive", "folder"])
+def test_ids_stay_dense_and_in_order_across_many_tasks(spark, tmp_path, monkeypatch, place):
+    monkeypatch.setattr(dealing, "BYTES_PER_TASK", 9_000)
+    views = [[str(view) if view % 5 else "bad" for view in range(n, 2 * n)] for n in range(30)]
+    texts = ["".join(f"views::{view}\n=====\n" for view in some) for some in views]
+    if place == "archive":
+        files = delivery(spark, *(("blocks", text) for text in texts)).repartition(5)
+    else:
+        files = from_folder(spark, write(tmp_path, {f"{n}.text": t for n, t in enumerate(texts)}))
 
-    loaded = load(delivery(spark, *files).repartition(5), feeds.PRODUCTS, "id", first_id=100)
+    loaded = load(files, feeds.PRODUCTS, "id", first_id=100)
 
     sound = [int(view) for some in views for view in some if view != "bad"]
     assert rows_of(loaded.accepted.select("id", "view_count")) == list(enumerate(sound, 100))
     assert loaded.rejected.count() == sum(map(len, views)) - len(sound)
 
 
+@pytest.mark.parametrize(
+    "feed, suffix, header, pieces",
+    [
+        (feeds.SONGS, "txt", "", ["я  b  1  2  3  c  4  true  5\n", "short\r\n", "\n"]),
+        (feeds.PRODUCTS, "text", "", ["name::я=====\n", "views::?\n", "=====\r\n", "=====\n"]),
+        (feeds.CHANGES, "csv", '"a\nb",name,method\n', [",я,m\r\n", '"\n,""\n",x,"y"\n', "\n"]),
+    ],
+    ids=["lines", "blocks", "csv"],
+)
+def test_a_large_file_loads_the_same_in_parts(
+    spark, tmp_path, monkeypatch, feed, suffix, header, pieces
+):
+    longer_than_a_part = '"' + "long\n" * 30 + '"\n' if suffix == "csv" else "long" * 40 + "\n"
+    body = random.Random(1).choices(pieces, k=60)
+    text = header + "".join([*body[:30], longer_than_a_part, *body[30:]]).rstrip()
+    small = header + pieces[0]
+    contents = {f"{number}.{suffix}": content for number, content in enumerate([small, text, small])}
+    files = from_folder(spark, write(tmp_path, contents))
+    whole = load(files, feed, "id")
+
+    monkeypatch.setattr(dealing, "BYTES_PER_TASK", 41)
+    monkeypatch.setattr(dealing, "BYTES_PER_OPEN", 1)
+    in_parts = load(files, feed, "id")
+
+    assert largest_share(dealing.deal(files, feed, ordered=True)[0]) < 0.2
+    assert rows_of(in_parts.accepted) == rows_of(whole.accepted)
+    assert rows_of(in_parts.rejected) == rows_of(whole.rejected)
+
+
 def test_the_quarantine_holds_each_record_in_full(spark):
     files = delivery(
         spark,

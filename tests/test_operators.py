@@ -1,9 +1,9 @@
 """The general operators against brute force, on rows with nulls, repeats and a hot key."""
 
 import random
-import statistics
 from collections import defaultdict
 from itertools import product
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,10 +68,13 @@ def test_a_multiplying_join_is_whole_and_spreads_its_output(spark, no_broadcasts
     assert plan_of(joined).count(") Exchange") == 2
 
 
-def test_a_dimension_is_broadcast_only_when_it_is_small(spark, no_broadcasts):
+def test_a_dimension_is_broadcast_only_when_it_is_small(spark, setting):
     facts = skewed(spark, 500, hot="NULL")
     dimension = frame(spark, "key string, v bigint", [(None, 1), ("7", 2)])
-    small, large = attach(facts, dimension, "key"), attach(facts, dimension, "key", 10)
+    setting("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    small = attach(facts, dimension, "key")
+    setting("spark.sql.autoBroadcastJoinThreshold", "10b")
+    large = attach(facts, dimension, "key")
     assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert rows_of(small) == rows_of(large) and small.count() == 500
 
@@ -104,7 +107,7 @@ def test_medians_are_exact(spark):
         if value is not None:
             groups[key].append(value)
     result = medians(frame(spark, "key string, value bigint", rows), "key", "value")
-    assert_rows(result, [(key, float(statistics.median(some))) for key, some in groups.items()])
+    assert_rows(result, [(k, min(v), float(median(v)), max(v)) for k, v in groups.items()])
 
 
 def test_components_of_a_long_chain_a_star_and_small_parts(spark):

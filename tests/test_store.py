@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyshed import workspace
-from tallyshed.sinks.json_shapes import as_tuple, json_arrays, json_lines
+from tallyshed.sinks.json_shapes import as_tuple, json_lines, json_pages
 from tests.compare import report_lines, rows_of
 from tests.samples import frame
 
@@ -97,7 +97,7 @@ def test_json_keeps_nulls_types_and_text(spark):
 def test_arrays_are_in_rank_order_and_of_bounded_length(spark, store, no_broadcasts, size, lengths):
     ranked = spark.range(size).selectExpr("id + 1 AS rank_no", "id").repartition(5)
     with store.publishing() as draft:
-        draft.write(reports={"r": json_arrays(ranked)})
+        draft.write(reports={"r": json_pages(ranked)})
     arrays = report_lines(store.current(), "r")
     assert list(map(len, arrays)) == lengths
     assert [element["id"] for array in arrays for element in array] == list(range(size))
