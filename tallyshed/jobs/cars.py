@@ -11,7 +11,7 @@ from tallyshed.sinks.store import Draft
 from tallyshed.sources.feeds import CAR_MAKERS, CAR_MODELS, CAR_SPECS
 from tallyshed.sources.loading import POSITION, load
 from tallyshed.sources.records import files_of
-from tallyshed.workspace import side_by_side
+from tallyshed.workspace import side_by_side, stage
 
 MODEL_COLUMNS = ("maker_id", "model_name", "sales_in_thousands", "year_resale_value")
 
@@ -45,7 +45,7 @@ def replace_specs_by_file(draft: Draft, delivery: DataFrame, strict: bool = Fals
     In strict mode one bad record raises `BadDelivery` before anything is written.
     """
     loaded = load(delivery, CAR_SPECS, strict=strict)
-    failed = loaded.rejected.select("file_id").distinct()
+    failed = stage(loaded.rejected.select("file_id").distinct(), "failed-files")
     files = files_of(delivery, CAR_SPECS)
     draft.write(
         replace={

@@ -92,7 +92,7 @@ def cut_into_batches(log: DataFrame, count: int) -> list[DataFrame]:
 
 
 def audit_log(draft: Draft, products: DataFrame, log: DataFrame, strict: bool = False) -> None:
-    """Dry-run a log: write `change_outcome` with counts, and `idle_change` with what won't apply."""
+    """Dry-run a log: write counts to `change_outcome`, and what won't apply to `idle_change`."""
     if strict:
         require_good_params(log)
     outcomes = stage(changes.dry_run(products, log), "outcomes")

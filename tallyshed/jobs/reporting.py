@@ -21,7 +21,11 @@ Format = Callable[[DataFrame], DataFrame]
 
 # The labels that the readers of the reports expect, by column.
 LISTING_LABELS = {"title": "Книга", "price": "Цена", "place": "Место продажи"}
-GENRE_LABELS = {"genre": "Категория", "avg_price": "Средняя цена", "sale_count": "Количество продаж"}
+GENRE_LABELS = {
+    "genre": "Категория",
+    "avg_price": "Средняя цена",
+    "sale_count": "Количество продаж",
+}
 EXTREME_LABELS = {"cheapest": "Самая дешевая книга", "dearest": "Самая дорогая книга"}
 STATISTIC_LABELS = {"total": "Сумма", "min": "Минимум", "max": "Максимум", "avg": "Среднее"}
 TYPE_COUNT_LABELS = {"car_count": "Count", "vehicle_type": "Vehicle_type"}

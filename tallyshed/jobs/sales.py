@@ -27,11 +27,12 @@ def append_sales(draft: Draft, delivery: DataFrame, trusted: bool = False) -> No
     draft.create("sale_quarantine", loaded.rejected.schema)
     unreadable = loaded.rejected.filter(F.col("reason") == "unreadable")
     reported = draft.table("sale_quarantine")
+    unreported = loaded.rejected.join(reported, ["file_key", "record_no"], "left_anti")
     draft.write(
         append={
             "sale": loaded.accepted,
             "sale_file": fresh.join(unreadable, "file_key", "left_anti"),
-            "sale_quarantine": loaded.rejected.join(reported, ["file_key", "record_no"], "left_anti"),
+            "sale_quarantine": unreported,
         }
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyshed.learning.holdout import with_holdout
 from tallyshed.plans.songs import main_tag
 from tallyshed.sinks.store import Draft, Version
+from tallyshed.workspace import task_count
 
 SONG_FEATURES = ("duration_ms", "tempo", "instrumentalness", "loudness")
 
@@ -75,7 +76,9 @@ def _fill(
             NaiveBayes(labelCol="class_no", smoothing=_SMOOTHING, probabilityCol=""),
             IndexToString(inputCol="prediction", outputCol=output, labels=classes.labels),
         ]
-        model = Pipeline(stages=stages).fit(classes.transform(training))
+        # Every task sends a dense vector per class to be merged, so there shouldn't be too many.
+        examples = classes.transform(training).coalesce(task_count(draft.spark))
+        model = Pipeline(stages=stages).fit(examples)
         model.save(draft.new_report_folder("model"))
         scored = model.transform(rows)
     else:

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshed.operators.frequent import frequent_items
 from tallyshed.workspace import task_count
 
 # A hot key is cut into pieces of a quarter of a task, so that two pieces may meet in one task.
@@ -28,11 +29,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> Splits:
     """Find the keys too large for one task, with a fixed-size sketch and no shuffle of rows."""
     pieces = PIECES_PER_TASK * task_count(rows.sparkSession)
     wanted = min(pieces, MOST_HOT_KEYS)
-    sketch = F.expr(f"approx_top_k(key, {wanted}, {32 * wanted})")
-    total, frequent = rows.select(F.xxhash64(*on).alias("key")).agg(F.count("*"), sketch).first()
+    frequent = frequent_items(rows, F.xxhash64(*on), wanted, tracked=16 * wanted)
     ways = {
-        key: min(math.ceil(pieces * count / total), count // FEWEST_ROWS_PER_PIECE)
-        for key, count in frequent
+        key: min(math.ceil(pieces * count / size), count // FEWEST_ROWS_PER_PIECE)
+        for key, count, size in frequent.collect()
     }
     return {key: count for key, count in ways.items() if count > 1}
 

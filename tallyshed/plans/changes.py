@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.functions import parse
+from tallyshed.operators.frequent import frequent_items
 from tallyshed.operators.projection import Steps, with_computed, with_steps
 from tallyshed.operators.running import BLOCK_BITS, Span
 from tallyshed.operators.skew import Splits, lookup_join
@@ -126,6 +127,18 @@ def compact(log: DataFrame) -> DataFrame:
     return net.select(NAME, "removed", *kept)
 
 
+def from_compact(compacted: DataFrame) -> DataFrame:
+    """The net changes that a `compact` log stands for, ready for `apply_net`."""
+    step = _step(F.col("price_factor"), F.col("price_offset"))
+    return compacted.withColumns(
+        {
+            "voids_quantity": F.isnull("quantity_delta"),
+            "available_seq": F.when(F.col("sets_available"), 0),
+            "price_steps": F.array(step),
+        }
+    )
+
+
 def with_outcome(
     products: DataFrame, net: DataFrame, how: str = "left", splits: Splits | None = None
 ) -> DataFrame:
@@ -201,14 +214,9 @@ def most_changed_names(log: DataFrame, share: float = 0.005) -> DataFrame:
     A frequent-items sketch of fixed size does this in one pass and shuffles no names. Its counts
     are off by less than a tenth of `share` of all rows, whatever the data.
     """
-    listed, tracked = int(1.25 / share) + 1, int(50 / share)
-    sketch = F.expr(f"approx_top_k({NAME}, {listed}, {tracked})")
-    summary = log.filter(F.isnotnull(NAME)).agg(F.count("*").alias("size"), sketch.alias("top"))
-    return (
-        summary.select("size", F.inline("top"))
-        .filter(F.col("count") >= 0.9 * share * F.col("size"))
-        .select(F.col("item").alias(NAME), F.col("count").alias("change_estimate"))
-    )
+    frequent = frequent_items(log, F.col(NAME), int(1.25 / share) + 1, tracked=int(50 / share))
+    dominant = frequent.filter(F.col("count") >= 0.9 * share * F.col("size"))
+    return dominant.select(F.col("item").alias(NAME), F.col("count").alias("change_estimate"))
 
 
 @cache

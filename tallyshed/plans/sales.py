@@ -89,7 +89,7 @@ def merge_totals(totals: DataFrame, by: str = "genre") -> DataFrame:
 
 
 def average_prices(books: DataFrame, sales: DataFrame, by: str = "genre") -> DataFrame:
-    """The mean price and number of priced sales over the joined rows, per value of a book column."""
+    """The mean price and number of priced sales over the joined rows, by a book column."""
     return joined_totals(editions(books, by), sales, by).select(by, "avg_price", "sale_count")
 
 

@@ -72,7 +72,8 @@ def maker_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored manufacturer id of each delivered car model, null where there is none."""
     files = files_of(archived(spark, data_dir, "car_files"), CAR_MAKERS)
     models = read_fields(files, CAR_MAKERS).filter(F.isnull("reason"))
-    named, makers = models.select(*POSITION, "maker_name"), read_table(spark, data_dir, "car_makers")
+    named = models.select(*POSITION, "maker_name")
+    makers = read_table(spark, data_dir, "car_makers")
     return dimensions.lookup_key(named, makers, "maker_id", "maker_name")
 
 
@@ -101,15 +102,11 @@ def assign_row_ids(spark: SparkSession, data_dir: str, first: int = 1) -> DataFr
 
 def split_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the three narrow tables each car goes to, and how many values it has there."""
-    rows = (
-        table.select(
-            F.lit(name).alias("target_table"),
-            "car_id",
-            sum(F.isnotnull(c).cast("bigint") for c in plans.SPEC_TABLES[name]).alias("value_count"),
-        )
-        for name, table in _split(spark, data_dir).items()
-    )
-    return reduce(DataFrame.union, rows)
+    rows = []
+    for name, table in _split(spark, data_dir).items():
+        values = sum(F.isnotnull(column).cast("bigint") for column in plans.SPEC_TABLES[name])
+        rows.append(table.select(F.lit(name), "car_id", values))
+    return reduce(DataFrame.union, rows).toDF("target_table", "car_id", "value_count")
 
 
 def _split(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

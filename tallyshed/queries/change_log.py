@@ -48,6 +48,12 @@ def change_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(new_store(spark), "net_change", compacted)
 
 
+def products_apply_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products after the stored compacted log alone, which are those after the whole log."""
+    net = changes.from_compact(change_log_compact(spark, data_dir))
+    return changes.apply_net(read_table(spark, data_dir, "products"), net)
+
+
 def change_log_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Dry-run the log: count what would apply and why the rest would not, and write that rest.
 

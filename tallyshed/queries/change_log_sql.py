@@ -64,6 +64,8 @@ PRODUCTS_APPLY_CHANGES = f"{with_changes()} SELECT * FROM final"
 
 APPLY_CHANGE_LOG = PRODUCTS_APPLY_CHANGES
 
+PRODUCTS_APPLY_COMPACTED = PRODUCTS_APPLY_CHANGES
+
 _UP_TO_BATCH = """product_changes
 QUALIFY 4 * (row_number() OVER (ORDER BY seq) - 1) // count(*) OVER () < {}"""
 

@@ -37,7 +37,7 @@ def products_dear_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of the available stock after the change log by category and city, with subtotals."""
+    """The value of available stock after the change log by category and city, with subtotals."""
     return plans.inventory_value(apply_changes(*_products_and_log(spark, data_dir)))
 
 
@@ -60,7 +60,7 @@ def group_stats_real(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_stats_integer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock statistics per category before any change is applied; all but the mean stay integers."""
+    """Stock statistics per category before any change is applied; only the mean is a real."""
     return plans.by_category(read_table(spark, data_dir, "products"), "quantity")
 
 
@@ -81,7 +81,7 @@ def top_k_desc(
 def filtered_top_k_desc(
     spark: SparkSession, data_dir: str, by: str = "view_count", limit: int = 76
 ) -> DataFrame:
-    """The most viewed products among those that are not available, which cost the most custom."""
+    """The most viewed products among those that are not available: what to restock first."""
     missed = read_table(spark, data_dir, "products").filter(~F.col("is_available"))
     return reports.top_k(missed, by, limit, descending=True, ties=["product_id"])
 

@@ -83,7 +83,7 @@ def artist_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all songs by duration as JSON objects in many files, and number the lines read back."""
+    """Export all songs by duration as JSON objects in many files, and read the lines back."""
     version = publish(new_store(spark), jobs.export_songs, read_table(spark, data_dir, "songs"))
     lines = version.report("song_export").select(
         F.get_json_object("value", "$.song_id").cast("bigint").alias("song_id"),

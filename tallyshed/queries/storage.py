@@ -56,7 +56,7 @@ def write_json_object(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = statistics(read_table(spark, data_dir, "books"), "page_count", "pages")
     nested = figures.select(F.struct("*").alias("pages"))
     lines = _exported(json_lines(nested, as_object("pages")))
-    return lines.select(F.from_json("value", nested.schema).alias("report")).select("report.pages.*")
+    return lines.withColumn("report", F.from_json("value", nested.schema)).select("report.pages.*")
 
 
 def _exported(lines: DataFrame) -> DataFrame:

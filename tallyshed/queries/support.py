@@ -17,7 +17,7 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def publish(store: Store, job: Callable[..., object], *inputs: object, **options: object) -> Version:
+def publish(store: Store, job: Callable, *inputs: object, **options: object) -> Version:
     """Run a job on the store's next version, and return that version."""
     with temporary_stages(store.spark), store.publishing() as draft:
         job(draft, *inputs, **options)

@@ -196,7 +196,7 @@ class Store:
         pending = f"{self.root}/commits/.{draft.folder}"
         paths.write_text(self.spark, pending, json.dumps(commit, indent=2, ensure_ascii=False))
         paths.move(self.spark, pending, self._commit_path(draft.number))
-        logger.info("published %s/%s", self.root, draft.folder)
+        logger.info("published %s/%s %s", self.root, draft.folder, draft.facts or "")
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:06d}.json"

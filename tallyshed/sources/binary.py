@@ -50,7 +50,7 @@ def unpack_messagepack(payload: bytes) -> object:
 
     try:
         content = value()
-    except (LookupError, struct.error) as error:
+    except (LookupError, UnicodeDecodeError, struct.error) as error:
         raise ValueError("cut off or not MessagePack") from error
     if stream.tell() != len(payload):
         raise ValueError("cut off or followed by more data")
@@ -96,10 +96,8 @@ def json_rewriter(trusted: bool):
             return payload, None
         try:
             return encoder.encode(decoders[kind](payload)).encode(errors="replace"), None
-        except MemoryError:
-            raise
         except Exception as error:
             # Damaged bytes can make a decoder raise nearly anything.
-            return None, ascii(error)
+            return None, f"{type(error).__name__}: {str(error)!a}"
 
     return rewrite

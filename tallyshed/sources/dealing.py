@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyshed.operators.running import Span, total, with_preceding
 from tallyshed.sources import file_tasks
 from tallyshed.sources.feeds import Feed
-from tallyshed.workspace import task_count
+from tallyshed.workspace import stage, task_count
 
 BYTES_PER_TASK = 64 << 20
 FEWEST_BYTES_PER_TASK = 512 << 10
@@ -53,8 +53,8 @@ def deal(files: DataFrame, feed: Feed, ordered: bool) -> tuple[DataFrame, bool]:
             files = files.repartitionByRange(tasks, _follows(feed), "file_id")
         return files, False
 
-    grouped = files.withColumn("follows", _follows(feed))
-    placed = with_preceding(grouped, ["follows"], "file_id", {"ahead": total(cost)}, Span(low, high))
+    grouped, span = files.withColumn("follows", _follows(feed)), Span(low, high)
+    placed = with_preceding(grouped, ["follows"], "file_id", {"ahead": total(cost)}, span)
     ahead = F.col("ahead") + F.when(F.col("follows"), leading_work).otherwise(0)
     if any_large:
         placed, ahead = _cut(placed, is_large), ahead + F.col("part_start")
@@ -67,7 +67,9 @@ def renumber_across_parts(records: DataFrame) -> DataFrame:
     sizes = records.groupBy(*part).agg(F.max(number).alias("size"))
     starts = sizes.select(*part, _over_earlier_parts("size").alias("earlier")).filter("earlier > 0")
     shift = F.zeroifnull(F.when(number > 0, F.col("earlier")))
-    return records.join(starts, part, "left").withColumn("record_no", number + shift).drop("earlier")
+    # Staged, so that Spark knows how small they are and need not shuffle the records.
+    joined = records.join(stage(starts, "part-starts"), part, "left")
+    return joined.withColumn("record_no", number + shift).drop("earlier")
 
 
 def _follows(feed: Feed) -> Column:

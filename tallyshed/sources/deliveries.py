@@ -75,6 +75,8 @@ def unpack(archive: DataFrame, folder: str) -> None:
     folder. The manifest appears only once all files are written.
     """
     root = paths.qualified(archive.sparkSession, folder)
+    if paths.exists(archive.sparkSession, root):
+        raise FileExistsError(f"{folder} exists already")
     safe_name = F.left(F.regexp_replace("file_name", r"[^\w.-]", "-"), F.lit(200))
     stem, suffix = (F.regexp_extract(safe_name, r"(.*?)(\.\w+)?\z", part) for part in (1, 2))
     subfolder = F.expr(f"file_id div {_FILES_PER_SUBFOLDER}")

@@ -1,6 +1,6 @@
 """What the suppliers deliver: each feed's file kinds, field names, types and defaults."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tallyshed.functions.parse import exactly_true, integer, real, true_in_any_case, us_date
 from tallyshed.operators.conform import Field
@@ -11,8 +11,10 @@ class Feed:
     """One kind of record and the files that carry it.
 
     Attributes:
-        kinds: the file kinds to read. Files of other kinds belong to another feed.
+        kinds: the file kinds to read.
         fields: in the order that positional formats give them.
+        others: the kinds that another feed of the same delivery reads. A file of any further kind
+            is reported as unreadable.
         required_columns: if given, CSV columns go by header name, and a file whose header lacks
             one of these is unreadable. Otherwise they go by position and the header is skipped.
         delimiter: the character between CSV fields.
@@ -22,6 +24,7 @@ class Feed:
 
     kinds: tuple[str, ...]
     fields: tuple[Field, ...]
+    others: tuple[str, ...] = ()
     required_columns: tuple[str, ...] = ()
     delimiter: str = ","
     separator: str = "  "
@@ -35,6 +38,7 @@ class Feed:
 
 BOOKS = Feed(
     kinds=("msgpack",),
+    others=("pickle",),
     fields=(
         Field("title", "title"),
         Field("author", "author"),
@@ -49,6 +53,7 @@ BOOKS = Feed(
 
 SALES = Feed(
     kinds=("pickle",),
+    others=("msgpack",),
     fields=(
         Field("title", "title"),
         Field("price", "price", integer),
@@ -75,6 +80,7 @@ SONGS = Feed(
 
 PRODUCTS = Feed(
     kinds=("blocks",),
+    others=("csv",),
     fields=(
         Field("name", "product_name", default="Unknown"),
         Field("price", "price", real, default=0.0),
@@ -88,6 +94,7 @@ PRODUCTS = Feed(
 
 CHANGES = Feed(
     kinds=("csv",),
+    others=("blocks",),
     required_columns=("name", "method"),
     fields=(
         Field("name", "product_name", default=""),
@@ -98,6 +105,7 @@ CHANGES = Feed(
 
 CAR_MODELS = Feed(
     kinds=("json",),
+    others=("csv",),
     fields=(
         Field("Manufacturer", "maker_name"),
         Field("Model", "model_name"),
@@ -107,10 +115,11 @@ CAR_MODELS = Feed(
 )
 
 # Only the maker of each model, so that a malformed number does not hide it.
-CAR_MAKERS = Feed(kinds=CAR_MODELS.kinds, fields=CAR_MODELS.fields[:1])
+CAR_MAKERS = replace(CAR_MODELS, fields=CAR_MODELS.fields[:1])
 
 CAR_SPECS = Feed(
     kinds=("csv",),
+    others=("json",),
     fields=(
         Field("Vehicle_type", "vehicle_type"),
         Field("Price_in_thousands", "price_in_thousands", real, empty_is_null=True),

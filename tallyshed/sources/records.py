@@ -21,20 +21,21 @@ from tallyshed.functions.text import (
 )
 from tallyshed.operators.projection import Steps, with_computed, with_steps
 from tallyshed.sources import file_tasks
-from tallyshed.sources.deliveries import UNKNOWN_KIND
 from tallyshed.sources.feeds import Feed
 
 FILE_COLUMNS = ("file_id", "file_key", "file_name", "file_kind", "byte_count", "part_start")
 BINARY_KINDS = ("msgpack", "pickle")
 OBJECT_KINDS = (*BINARY_KINDS, "json")
+KEYED_KINDS = (*OBJECT_KINDS, "blocks")
+ALL_KINDS = (*KEYED_KINDS, "lines", "csv")
 
 _JSON_LIST = "struct<objects:array<map<string,string>>,whole:boolean>"
 _BLOCK_END = r"(?md)^=====\r?(?:\n|\z)"
 
 
 def files_of(delivery: DataFrame, feed: Feed) -> DataFrame:
-    """The files that a feed answers for: its own kinds, and those that no feed could claim."""
-    return delivery.filter(F.col("file_kind").isin(*feed.kinds, UNKNOWN_KIND))
+    """The files that a feed answers for: all that no other feed of the delivery reads."""
+    return delivery.filter(~F.col("file_kind").isin(list(feed.others)))
 
 
 def open_files(files: DataFrame, feed: Feed, trusted: bool = False) -> DataFrame:
@@ -98,7 +99,7 @@ def _file_steps(feed: Feed) -> Steps:
 
     is_list = F.col("list.whole") & F.forall(objects, F.isnotnull)
     problem = (
-        F.when(F.col("file_kind") == UNKNOWN_KIND, "unknown kind of file")
+        F.when(~F.col("file_kind").isin(*feed.kinds), "unexpected kind of file")
         .when(text.isNull(), "not UTF-8")
         .when(F.isnotnull("list") & ~is_list.eqNullSafe(True), "not one list of records")
     )
@@ -109,7 +110,7 @@ def _file_steps(feed: Feed) -> Steps:
         {"text": F.ltrim(decoded, F.lit("\N{BYTE ORDER MARK}"))},
         {
             "pieces": _by_kind(feed, cuts, "array<string>"),
-            "list": _by_kind(feed, dict.fromkeys(OBJECT_KINDS, _json_list(text)), _JSON_LIST),
+            "list": _by_kind(feed, {"objects": _json_list(text)}, _JSON_LIST),
         },
         {"header": F.when(is_csv, csv_fields(F.get(pieces, 0), feed.delimiter))},
         {"problem": F.coalesce("problem", problem), "records": records},
@@ -122,13 +123,13 @@ def _record_steps(feed: Feed) -> Steps:
     text, members = F.col("raw.text"), F.col("raw.object")
     declared = F.lit([field.key for field in feed.fields])
     keys = {
-        **dict.fromkeys(OBJECT_KINDS, F.map_keys(members)),
+        "objects": F.map_keys(members),
         "lines": declared,
         "blocks": block_keys(text),
         "csv": F.col("header") if feed.required_columns else declared,
     }
     values = {
-        **dict.fromkeys(OBJECT_KINDS, F.map_values(members)),
+        "objects": F.map_values(members),
         "lines": split_fields(text, feed.separator),
         "blocks": block_values(text),
         "csv": csv_fields(text, feed.delimiter),
@@ -159,11 +160,15 @@ def _fields(feed: Feed) -> dict[str, Column]:
 
 
 def _by_kind(feed: Feed, choices: Mapping[str, Column], data_type: str) -> Column:
-    """The choice for the row's file kind. Kinds that the feed lacks stay out of the plan."""
+    """The choice for the row's file kind, `objects` standing for all of `OBJECT_KINDS`.
+
+    Kinds that the feed lacks stay out of the plan.
+    """
     chosen = F.lit(None).cast(data_type)
-    for kind in feed.kinds:
-        if kind in choices:
-            chosen = F.when(F.col("file_kind") == kind, choices[kind]).otherwise(chosen)
+    for name, choice in choices.items():
+        kinds = OBJECT_KINDS if name == "objects" else (name,)
+        if set(kinds) & set(feed.kinds):
+            chosen = F.when(F.col("file_kind").isin(*kinds), choice).otherwise(chosen)
     return chosen
 
 

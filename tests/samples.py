@@ -23,6 +23,8 @@ ARROW_TYPES = {
     "date": pa.date32(),
 }
 SUFFIXES = {"pickle": "pkl", "lines": "txt", "blocks": "text"}
+END = "\n=====\n"
+HEADER = "name,method,param\n"
 
 LONG_TITLE = "Очень длинное название " * 40
 TITLES = ["Дюны", "дюны", "Дюны ", "Café", "Café", "", None, "🙂", "￮", LONG_TITLE]
@@ -226,6 +228,7 @@ def odd_files() -> dict[str, list[tuple[str, bytes | str]]]:
         {},
     ]
     line = "Zoë  Two, 2  2000  2005  120  pop, rock  0.5  true  -7.5"
+    reordered = 'param,note,method,name\r\n0.5,"a\r\nb",price_percent,lamp\r\n,,remove,soap\r\n'
     spec = "Saloon,21.5,1.8,140,101.2,67.3,180.1,2.6,13.2,28,2/3/2022,58.28"
     model = {"Manufacturer": "Ace", "Model": "é", "Sales_in_thousands": "200.5"}
     models = [
@@ -251,10 +254,11 @@ def odd_files() -> dict[str, list[tuple[str, bytes | str]]]:
             ("msgpack", pack(hit)),
             ("pickle", pickle.dumps([sale, None])),
             ("pickle", b""),
+            ("json", '[{"misfiled": true}]'),
         ],
         "song_files": [
             ("lines", f"{line}\r\n \r\n\t{line}  more\r\nshort  line\r\n {line} "),
-            ("blocks", "song::a::b\nyear:: 2003\t\nyear::x\n=====\n\n=====\nsee over\n=====\ntempo::"),
+            ("blocks", END.join(["song::a::b\nyear:: 2003\t\nyear::x", "", "see over", "tempo::"])),
             ("msgpack", pack(songs)),
             ("lines", line.replace("2005", "20x5") + "\n" + line.replace("  pop", "   pop") + "\n"),
             ("msgpack", pack(songs) + pack(songs)),
@@ -262,19 +266,19 @@ def odd_files() -> dict[str, list[tuple[str, bytes | str]]]:
             ("blocks", ""),
         ],
         "product_files": [
-            ("csv", 'name,method,param\nlamp,price_abs,10\n\n"comb, ""wide""",quantity_sub,9\nlamp'),
+            ("csv", HEADER + 'lamp,price_abs,10\n\n"comb, ""wide""",quantity_sub,9\nlamp'),
             ("blocks", "name::lamp\nprice::60000\nquantity::5\nisAvailable::True\n=====\n" * 2),
-            ("csv", 'param,note,method,name\r\n0.5,"a\r\nb",price_percent,lamp\r\n,,remove,soap\r\n'),
+            ("csv", reordered),
             ("blocks", 'name::comb, "wide"\r\nisAvailable::true\r\ncategory::\r\nremark::x::y\r\n'),
             ("csv", "name;method;param\nlamp;remove;\n"),
-            ("blocks", "name::soap\n=====\nprice::\nquantity::1.5\nviews::3\n=====\nname::\n=====\n?"),
+            ("blocks", END.join(["name::soap", "price::\nquantity::1.5\nviews::3", "name::", "?"])),
             ("csv", '"method","name"\nprice_abs,Unknown\navailable,lamp\nquantity_add,\n'),
-            ("csv", "name,method,param\nlamp,quantity_add,1.5\nlamp,quantity_add,5.0\n lamp,remove,"),
+            ("csv", HEADER + "lamp,quantity_add,1.5\nlamp,quantity_add,5.0\n lamp,remove,"),
             ("csv", ""),
             ("csv", "name,method,param"),
         ],
         "car_files": [
-            ("csv", f"any header\n{spec}\n,,,,,,,,,,,\n{spec},13th\n\n" + spec.replace("21.5", "0")),
+            ("csv", f"header\n{spec}\n,,,,,,,,,,,\n{spec},13th\n\n" + spec.replace("21.5", "0")),
             ("json", json.dumps(models)),
             ("csv", f'h\r\n"Sa,""loon""\n",,8{spec[15:]}\r\nEstate,1,x\r\n{spec}\r\n'),
             ("json", json.dumps(models[:2], indent=2, ensure_ascii=False)),

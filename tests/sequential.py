@@ -63,10 +63,12 @@ def records_in(kind: str, payload: bytes, by_header: bool) -> list | None:
             return [row for row in rows if row]
         readable = {"name", "method"} <= set(header)
         return [dict(zip(header, row)) for row in rows if row] if readable else None
+    decode = {"json": json.loads, "pickle": pickle.loads, "msgpack": unpack_messagepack}[kind]
     try:
-        if kind == "pickle" and any("GLOBAL" in op.name for op, _, _ in pickletools.genops(payload)):
+        operations = pickletools.genops(payload) if kind == "pickle" else []
+        if any("GLOBAL" in operation.name for operation, _, _ in operations):
             return None
-        content = {"json": json.loads, "pickle": pickle.loads}.get(kind, unpack_messagepack)(payload)
+        content = decode(payload)
     except ValueError:
         return None
     is_list = isinstance(content, list) and all(isinstance(record, dict) for record in content)

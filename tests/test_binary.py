@@ -12,9 +12,8 @@ from hypothesis import strategies as st
 from tallyshed.sources.binary import unpack_messagepack, unpickle
 from tests.samples import pack
 
-SCALARS = st.one_of(
-    st.none(), st.booleans(), st.integers(-(2**63), 2**63 - 1), st.floats(allow_nan=False), st.text()
-)
+NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.floats(allow_nan=False)
+SCALARS = st.none() | st.booleans() | st.text() | NUMBERS
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner))
 
 ENCODINGS = {

@@ -68,7 +68,8 @@ def test_any_depth_of_blocks_equals_a_replay(spark, no_broadcasts, first_seq, ga
     chance = random.Random(bits)
     stock, log = random_products(chance, 60), random_log(chance, 1500, first_seq, gap)
     net = changes.net_changes(as_log(spark, log).repartition(7), bits)
-    assert_rows(changes.apply_net(frame(spark, "products", stock), net), sequential.replay(stock, log))
+    result = changes.apply_net(frame(spark, "products", stock), net)
+    assert_rows(result, sequential.replay(stock, log))
 
 
 def test_short_price_histories_are_exact_to_the_last_bit(spark):
@@ -88,7 +89,8 @@ def test_long_price_histories_keep_nulls_and_zeros(spark, start, middle, rest):
     stock = [product(1, "lamp", start)]
     log = [(seq, "lamp", "price_percent", middle if seq == 9 else rest) for seq in range(200)]
     net = changes.net_changes(as_log(spark, log), bits=6)
-    assert_rows(changes.apply_net(frame(spark, "products", stock), net), sequential.replay(stock, log))
+    result = changes.apply_net(frame(spark, "products", stock), net)
+    assert_rows(result, sequential.replay(stock, log))
 
 
 @pytest.mark.parametrize(
@@ -100,7 +102,7 @@ def test_long_price_histories_keep_nulls_and_zeros(spark, start, middle, rest):
     ],
     ids=["prices", "stock", "availability"],
 )
-def test_histories_of_a_name_with_thousands_of_changes(spark, tmp_path, no_broadcasts, history, sql):
+def test_histories_of_thousands_of_changes(spark, tmp_path, no_broadcasts, history, sql):
     chance = random.Random(6)
     choices = {
         "price_percent": ["0.01", "-0.01"],

@@ -25,12 +25,15 @@ def write(folder, files):
 def test_a_plain_folder_is_listed_in_delivery_order(spark, tmp_path):
     ordered = ["_stock.text", "stock_2.TEXT", "_stock_9.text", "a #1%20=_10.text", "b/c/_d/x.text"]
     files = {name: f"name::{name}" for name in [*ordered, ".hidden.text", "b/.git/x.text"]}
-    folder = write(tmp_path / "in box", files | {"b/notes.doc": "?"})
+    folder = write(tmp_path / "in box", files | {"b/notes.doc": "?", "c.json": "[]", "d.csv": ""})
 
     loaded = load(from_folder(spark, folder), feeds.PRODUCTS, "id")
 
     assert rows_of(loaded.accepted.select("id", "product_name")) == list(enumerate(ordered, 1))
-    assert rows_of(loaded.rejected.select("file_key", "reason")) == [("b/notes.doc", "unreadable")]
+    assert rows_of(loaded.rejected.select("file_key", "reason")) == [
+        ("b/notes.doc", "unreadable"),
+        ("c.json", "unreadable"),
+    ]
 
 
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
@@ -86,7 +89,7 @@ def test_a_large_file_loads_the_same_in_parts(
     body = random.Random(1).choices(pieces, k=60)
     text = header + "".join([*body[:30], longer_than_a_part, *body[30:]]).rstrip()
     small = header + pieces[0]
-    contents = {f"{number}.{suffix}": content for number, content in enumerate([small, text, small])}
+    contents = {f"{n}.{suffix}": content for n, content in enumerate([small, text, small])}
     files = from_folder(spark, write(tmp_path, contents))
     whole = load(files, feed, "id")
 
@@ -129,7 +132,7 @@ def test_a_log_may_have_another_delimiter_and_a_byte_order_mark(spark):
 
 
 def test_pickled_frames_load_only_from_a_trusted_source(spark):
-    sales = pd.DataFrame({"title": ["", None], "price": pd.array([2**62 + 1, None]), "till": [1, 2]})
+    sales = pd.DataFrame({"title": ["", None], "price": pd.array([2**62 + 1, None]), "till": 1})
     files = delivery(spark, ("pickle", pickle.dumps(sales)))
 
     refused = load(files, feeds.SALES)

@@ -57,7 +57,7 @@ def test_book_reports(published):
         **dict.fromkeys(["author", "published_year"]),
         **dict(title="Хит", genre="saga", page_count=100, isbn="3", rating=5.0, view_count=10),
     }
-    assert rows_of(version.table("book_quarantine").select("file_id")) == [(3,), (8,), (10,)]
+    assert rows_of(version.table("book_quarantine").select("file_id")) == [(3,), (8,), (10,), (13,)]
 
 
 def test_sales_reports(published):
@@ -112,7 +112,8 @@ def test_published_tables_can_be_queried_with_sql(spark, finished, tmp_path):
 
 
 def test_a_failed_job_shows_nothing_and_only_it_runs_again(spark, tmp_path, monkeypatch):
-    paths, names = (lay_out(tmp_path / "in"), str(tmp_path / "out")), ["books_job", "book_sales_job"]
+    paths = lay_out(tmp_path / "in"), str(tmp_path / "out")
+    names = ["books_job", "book_sales_job"]
 
     def stopped(draft, files):
         sales.append_sales(draft, files)
@@ -129,7 +130,7 @@ def test_a_failed_job_shows_nothing_and_only_it_runs_again(spark, tmp_path, monk
     (tmp_path / "in/book_files/_late.pkl").write_bytes(pickle.dumps([{"title": "late"}]))
     assert runner.run_job(spark, *paths, names[1])
     assert [store.version(number).table("sale").count() for number in (1, 2)] == [5, 6]
-    assert store.current().table("sale_quarantine").count() == 4
+    assert store.current().table("sale_quarantine").count() == 5
 
 
 def test_options_reach_a_job_from_the_command_line(spark, finished, tmp_path):
@@ -187,7 +188,7 @@ def test_merging_books_again_changes_nothing(spark, store, folders):
     twice = publish(store, books.merge_books, once.table("book"), files)
     assert_rows(twice.table("book").drop("outcome"), once.table("book").drop("outcome").collect())
     reasons = once.table("book_quarantine").groupBy("reason").count()
-    assert rows_of(reasons) == [("no_isbn", 2), ("unreadable", 3)]
+    assert rows_of(reasons) == [("no_isbn", 2), ("unreadable", 4)]
 
 
 def test_extending_makers_again_adds_nothing(spark, store):
@@ -215,8 +216,8 @@ def test_the_song_export_is_sorted_across_files_and_splits(
     wanted = sorted(stored, key=lambda song: (song[3] is not None, song[3], song[0]))
     lines = rows_of(songs_json_export(spark, folders[tables]))
     assert [line[:2] for line in lines] == [(n, song[0]) for n, song in enumerate(wanted, 1)]
-    names = ["song_id", *SONGS.columns]
-    assert repr([json.loads(line[2]) for line in lines]) == repr([dict(zip(names, s)) for s in wanted])
+    objects = [dict(zip(["song_id", *SONGS.columns], song)) for song in wanted]
+    assert repr([json.loads(line[2]) for line in lines]) == repr(objects)
 
 
 @pytest.mark.parametrize("tables", ["odd", "medium", "empty"])

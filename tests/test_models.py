@@ -20,7 +20,9 @@ from tests import sequential
 from tests.compare import report_lines, rows_of
 from tests.samples import frame
 
-SOUNDS = "song_id bigint, duration_ms bigint, tempo double, instrumentalness double, loudness double"
+SOUNDS = (
+    "song_id bigint, duration_ms bigint, tempo double, instrumentalness double, loudness double"
+)
 
 
 def test_the_holdout_keeps_its_share_beside_a_huge_group_of_copies(spark):
@@ -34,7 +36,10 @@ def test_the_holdout_keeps_its_share_beside_a_huge_group_of_copies(spark):
 
 @pytest.mark.parametrize(
     "fill, table, hidden, least",
-    [(labels.fill_categories, "products", "category", 0.75), (labels.fill_genres, "songs", "genre", 0.8)],
+    [
+        (labels.fill_categories, "products", "category", 0.75),
+        (labels.fill_genres, "songs", "genre", 0.8),
+    ],
 )
 def test_labels_are_learned_saved_and_repeatable(spark, store, folders, fill, table, hidden, least):
     rows = read_table(spark, folders["medium"], table)

@@ -150,7 +150,7 @@ def test_near_matches_equal_a_search_of_all_pairs(spark):
     assert_rows(found, [(number, ids[0]) for number, ids in enumerate(near) if ids])
 
 
-@pytest.mark.parametrize("predicate", ["id >", "absent > 1", "id + 1", "sum(id) > 1", "no_such(id)"])
+@pytest.mark.parametrize("predicate", ["id >", "absent > 1", "id + 1", "sum(id) > 1", "absent(id)"])
 def test_bad_sql_text_fails_before_any_job_and_is_quoted(spark, predicate):
     with pytest.raises(reports.InvalidExpression) as failure:
         reports.matching(spark.range(1), predicate)

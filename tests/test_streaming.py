@@ -81,7 +81,8 @@ def test_changes_survive_a_crash(spark, store, inbox, deliver_with_crash):
 
 def test_the_top_list_takes_in_risers_and_refills_after_a_removal(spark, store, inbox):
     stock = [(n, f"p{n}", 1.0, 1, None, None, True, 0, n) for n in range(1, 14)]
-    start = partial(products.report_top_updated, products=frame(spark, "products", stock), store=store)
+    opening = frame(spark, "products", stock)
+    start = partial(products.report_top_updated, products=opening, store=store)
     batches = [
         [(seq, "p1", "available", "true") for seq in range(3)],
         [(seq, "p1", "quantity_add", "") for seq in range(10, 30)],
