@@ -23,8 +23,10 @@ def as_labelled(labels: Mapping[str, str]) -> Column:
 
 
 def as_tuple(*columns: str) -> Column:
-    """The columns as one positional JSON array in which each keeps its type."""
-    return F.to_json(F.array(*(F.col(name).cast("variant") for name in columns)))
+    """Scalar columns as one positional JSON array in which each keeps its type."""
+    # Not an array of variants: Spark prints their text in the JVM's default charset.
+    elements = (F.btrim(F.to_json(F.array(name)), F.lit("[]")) for name in columns)
+    return F.concat(F.lit("["), F.concat_ws(",", *elements), F.lit("]"))
 
 
 def json_lines(rows: DataFrame, shape: Column | None = None) -> DataFrame:

@@ -8,14 +8,21 @@ from tallyshed.session import open_session
 from tallyshed.sinks.store import Store
 from tests import samples
 
+JVM_OPTIONS = (
+    # Short queries finish before the optimising compiler would pay off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # As on a cluster without a locale, where text must survive all the same.
+    "-Dfile.encoding=US-ASCII",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Short queries finish before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -83,7 +83,7 @@ def test_of_two_writers_the_second_fails(store):
 
 def test_json_keeps_nulls_types_and_text(spark):
     schema = "a string, b bigint, c double, d boolean"
-    rows = [('я "x",\n\\', 2**62 + 1, 1e-7, True), ("", 0, 5.0, False), (None,) * 4]
+    rows = [('[я "x",\n\\]', 2**62 + 1, 1e-7, True), ("", 0, 5.0, False), (None,) * 4]
     table = frame(spark, schema, rows)
     objects = [row.value for row in json_lines(table).collect()]
     tuples = [row.value for row in json_lines(table, as_tuple(*"abcd")).collect()]
