@@ -11,7 +11,9 @@ WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace()
 
 # The text of a line up to its next "::", matched without backtracking.
 _UP_TO_COLONS = r"(?:[^:\n]++|:(?!:))*+"
-_KEY_VALUE_LINE = rf"(?md)^({_UP_TO_COLONS})::({_UP_TO_COLONS})"
+_KEY = rf"(?md)^({_UP_TO_COLONS})::"
+# A value is words with the white space before each but the first, which leaves it stripped.
+_VALUE = rf"(?mdU)^{_UP_TO_COLONS}::[^\S\n]*+((?:[^\S\n]*+(?:[^:\s]++|:(?!:)))*+)"
 
 
 def strip(text: Column) -> Column:
@@ -31,12 +33,12 @@ def split_fields(line: Column, separator: str) -> Column:
 
 def block_keys(block: Column) -> Column:
     """The keys of a block's `key::value` lines, in order. Other lines mean nothing."""
-    return F.regexp_extract_all(block, F.lit(_KEY_VALUE_LINE), 1)
+    return F.regexp_extract_all(block, F.lit(_KEY), 1)
 
 
 def block_values(block: Column) -> Column:
     """The values that go with `block_keys`, each cut at any second `::` and stripped."""
-    return F.transform(F.regexp_extract_all(block, F.lit(_KEY_VALUE_LINE), 2), strip)
+    return F.regexp_extract_all(block, F.lit(_VALUE), 1)
 
 
 def value_of(key: str | Column, keys: Column, values: Column) -> Column:

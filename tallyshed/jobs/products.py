@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.operators.numbering import with_row_ids
-from tallyshed.plans import changes
+from tallyshed.plans import changes, log_checks
 from tallyshed.plans import products as plans
 from tallyshed.sinks.json_shapes import as_tuple, json_lines
 from tallyshed.sinks.store import Draft, Store
@@ -95,9 +95,10 @@ def audit_log(draft: Draft, products: DataFrame, log: DataFrame, strict: bool =
     """Dry-run a log: write counts to `change_outcome`, and what won't apply to `idle_change`."""
     if strict:
         require_good_params(log)
-    outcomes = stage(changes.dry_run(products, log), "outcomes")
+    outcomes = stage(log_checks.dry_run(products, log), "outcomes")
     idle = outcomes.filter(F.col("outcome") != "applied").drop("rows_touched")
-    draft.write(replace={"change_outcome": changes.outcome_counts(outcomes), "idle_change": idle})
+    counts = log_checks.outcome_counts(outcomes)
+    draft.write(replace={"change_outcome": counts, "idle_change": idle})
 
 
 def export_products(draft: Draft, products: DataFrame) -> None:

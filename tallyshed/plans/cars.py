@@ -85,3 +85,11 @@ def maker_top_models(makers: DataFrame, models: DataFrame, limit: int = 5) -> Da
     return best.join(by_maker, F.equal_null("maker_name", "maker")).select(
         "maker_name", "rank_no", "model_name", "units", share
     )
+
+
+def without_maker(makers: DataFrame, models: DataFrame) -> DataFrame:
+    """The maker ids among the models that no maker has, null included, and what they sell."""
+    sold = F.sum("sales_in_thousands").alias("sales_in_thousands")
+    used = models.groupBy("maker_id").agg(F.count("*").alias("model_count"), sold)
+    known = makers.select("maker_id", F.lit(True).alias("known"))
+    return used.join(known, "maker_id", "left").filter(F.isnull("known")).drop("known")

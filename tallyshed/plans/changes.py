@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.functions import parse
-from tallyshed.operators.frequent import frequent_items
 from tallyshed.operators.projection import Steps, with_computed, with_steps
 from tallyshed.operators.running import BLOCK_BITS, Span
 from tallyshed.operators.skew import Splits, lookup_join
@@ -180,45 +179,6 @@ def change_feed(products: DataFrame, log: DataFrame) -> DataFrame:
     return with_outcome(products, net_changes(log), "inner").select(*columns)
 
 
-def dry_run(products: DataFrame, log: DataFrame) -> DataFrame:
-    """Each change with the `outcome` it would have, and the `rows_touched` if it applies."""
-    removals = log.filter(F.col("change_method") == REMOVE).select(NAME, "seq")
-    names = (
-        products.select(NAME, "product_id")
-        .unionByName(removals, allowMissingColumns=True)
-        .groupBy(NAME)
-        .agg(F.count("product_id").alias("matches"), F.min("seq").alias("removed_at"))
-    )
-    outcome = F.coalesce(
-        "fault",
-        F.when(F.zeroifnull("matches") == 0, "no_product"),
-        F.when(F.col("removed_at") < F.col("seq"), "after_remove").otherwise("applied"),
-    )
-    touched = F.when(outcome == "applied", F.col("matches")).otherwise(0)
-    joined = interpret(lookup_join(log, names, [NAME], "left", spread_by="seq"))
-    return joined.select(*log.columns, outcome.alias("outcome"), touched.alias("rows_touched"))
-
-
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    """A `dry_run` summed up by method and outcome."""
-    return outcomes.groupBy("change_method", "outcome").agg(
-        F.count("*").alias("change_count"),
-        F.min("seq").alias("first_seq"),
-        F.sum("rows_touched").alias("rows_touched"),
-    )
-
-
-def most_changed_names(log: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every name with at least `share` of the named changes, and none with less than 0.8 times it.
-
-    A frequent-items sketch of fixed size does this in one pass and shuffles no names. Its counts
-    are off by less than a tenth of `share` of all rows, whatever the data.
-    """
-    frequent = frequent_items(log, F.col(NAME), int(1.25 / share) + 1, tracked=int(50 / share))
-    dominant = frequent.filter(F.col("count") >= 0.9 * share * F.col("size"))
-    return dominant.select(F.col("item").alias(NAME), F.col("count").alias("change_estimate"))
-
-
 @cache
 def _interpretation() -> Steps:
     method, param, number, amount = map(F.col, ("change_method", "param", "number", "amount"))

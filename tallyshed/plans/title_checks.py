@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.functions.text import fold
-from tallyshed.operators.near_match import nearest_by_one_edit
-from tallyshed.operators.numbering import with_row_ids
+from tallyshed.operators.spellings import suggest_spellings
 from tallyshed.plans.sales import editions, in_catalogue, takings
-from tallyshed.workspace import side_by_side, stage
 
 
 def without_book(books: DataFrame, sales: DataFrame) -> DataFrame:
@@ -33,28 +30,6 @@ def join_fanout(books: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def suggest_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each unknown sold title, the catalogue title it most likely means.
-
-    Titles are compared in folded form. `edits` is 0 for a respelling, 1 for a one-letter slip and
-    null if nothing is that close. Among equally close titles the first in code point order wins.
-    """
-    text = fold(F.col("title")).alias("text")
-    spellings = editions(books).select(text, "title")
-    distinct = spellings.groupBy("text").agg(F.min("title").alias("book_title"))
-    strays = without_book(books, sales).filter(F.col("title") != "").select("*", text)
-    catalogue, unknown = side_by_side(
-        books.sparkSession,
-        [
-            lambda: with_row_ids(distinct, "candidate_id", ["book_title"]),
-            lambda: stage(strays.withColumn("query_id", F.unhex(F.md5("text"))), "unknown-titles"),
-        ],
-    )
-
-    queries = unknown.select("query_id", "text").distinct()
-    candidates = catalogue.select("candidate_id", "text")
-    respelled = queries.join(candidates, "text").select("query_id", "candidate_id", F.lit(0))
-    mistyped = nearest_by_one_edit(queries.join(candidates, "text", "left_anti"), candidates)
-    matches = mistyped.withColumn("edits", F.lit(1).cast("bigint")).union(respelled)
-    suggestions = matches.join(catalogue.drop("text"), "candidate_id")
-    repaired = unknown.join(suggestions, "query_id", "left")
-    return repaired.select("title", "sale_count", "book_title", "edits")
+    """For each unknown sold title, the catalogue title that it respells or mistypes, if any."""
+    strays = without_book(books, sales).filter(F.col("title") != "").drop("revenue")
+    return suggest_spellings(strays, editions(books), "title", "book_title")

@@ -62,6 +62,11 @@ def maker_top_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.maker_top_models(*_makers_and_models(spark, data_dir))
 
 
+def models_without_maker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models whose maker id is null or unknown, and that every maker report therefore loses."""
+    return plans.without_maker(*_makers_and_models(spark, data_dir))
+
+
 def car_specs_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the specifications as three narrow tables with one id, and put them together again."""
     table = publish(new_store(spark), Draft.write, replace=_split(spark, data_dir)).table

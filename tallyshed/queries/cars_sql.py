@@ -38,6 +38,11 @@ FROM (SELECT maker_name, model_name, sum(round(sales_in_thousands * 1000)::BIGIN
 QUALIFY rank_no <= 5
 """
 
+MODELS_WITHOUT_MAKER = """
+SELECT maker_id, count(*) AS model_count, sum(sales_in_thousands) AS sales_in_thousands
+FROM car_models ANTI JOIN car_makers USING (maker_id) GROUP BY maker_id
+"""
+
 CAR_SPECS_SPLIT = f"""
 SELECT car_id, detail.car_id IS NOT NULL AS in_details, detail.* EXCLUDE (car_id),
        wheelbase, body_width, body_length, curb_weight,

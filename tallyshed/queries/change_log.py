@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyshed.functions import parse
 from tallyshed.jobs import products as jobs
 from tallyshed.operators import dimensions
-from tallyshed.plans import changes, product_history
+from tallyshed.plans import changes, log_checks, product_history
 from tallyshed.queries.support import new_store, publish, publish_table
 from tallyshed.sinks.store import Store
 from tallyshed.sources.tables import read_table, read_tables
@@ -63,6 +63,11 @@ def change_log_audit(spark: SparkSession, data_dir: str, strict: bool = False) -
     return publish(new_store(spark), jobs.audit_log, products, log, strict).table("change_outcome")
 
 
+def change_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product name to suggest for changes that are lost to a respelled or mistyped name."""
+    return log_checks.suggest_names(*_products_and_log(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every product before and after each of its price changes."""
     return product_history.price_history(*_products_and_log(spark, data_dir))
@@ -80,7 +85,7 @@ def product_availability_periods(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_most_changed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that hold half a percent of the log or more, with estimated counts."""
-    return changes.most_changed_names(read_table(spark, data_dir, "product_changes"))
+    return log_checks.most_changed_names(read_table(spark, data_dir, "product_changes"))
 
 
 def apply_change_log(spark: SparkSession, data_dir: str, up_to: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The change log's results in DuckDB SQL, with each product's changes replayed one by one."""
 
-from tallyshed.queries.support_sql import integer, real
+from tallyshed.queries.support_sql import integer, real, suggestions
 
 _PRICE = "change_method IN ('price_percent', 'price_abs')"
 _QUANTITY = "change_method IN ('quantity_add', 'quantity_sub')"
@@ -109,6 +109,10 @@ FROM (
 ) GROUP BY ALL
 """
 
+CHANGE_NAME_REPAIR = suggestions(
+    "product_changes", "products", "product_name", "change_count", "stocked_name"
+)
+
 PRODUCT_PRICE_HISTORY = f"""{with_changes()},
 paths AS (
     SELECT product_id, list(seq ORDER BY seq) AS seqs, list(change_method ORDER BY seq) AS methods,

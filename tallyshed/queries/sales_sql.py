@@ -1,6 +1,6 @@
 """The sales reports in DuckDB SQL, written over the plain multiplying join."""
 
-from tallyshed.queries.support_sql import nulls_first, statistics, us_date
+from tallyshed.queries.support_sql import nulls_first, statistics, suggestions, us_date
 
 _DAY = us_date("sale_date")
 _PAIRS = "books JOIN book_sales USING (title)"
@@ -11,7 +11,6 @@ _EXTREMES = """
        last(title ORDER BY price NULLS FIRST, title) AS dearest_title,
        last(price ORDER BY price NULLS FIRST, title) AS dearest_price
 """
-_FOLDED = "trim(regexp_replace(lower(nfc_normalize(title)), ' +', ' ', 'g'), ' ')"
 
 BOOK_PRICES_AND_PLACES = f"SELECT title, price, place FROM {_PAIRS}"
 
@@ -36,28 +35,7 @@ JOIN (SELECT title, count(*) AS sale_rows FROM book_sales GROUP BY title) USING
 WHERE book_rows > 1
 """
 
-SALES_TITLE_REPAIR = f"""
-WITH catalogue AS (SELECT DISTINCT title AS book_title, {_FOLDED} AS known FROM books),
-strays AS (
-    SELECT title, count(*) AS sale_count, {_FOLDED} AS sold
-    FROM book_sales ANTI JOIN books USING (title) WHERE title <> '' GROUP BY title
-),
--- Two texts are one edit apart if they agree around a hole of no or one code point.
-known_holes AS (
-    SELECT book_title, known, left(known, cut) AS head, substr(known, cut + width + 1) AS tail
-    FROM (SELECT *, unnest(range(length(known) + 1)) AS cut FROM catalogue), range(2) AS w(width)
-),
-sold_holes AS (
-    SELECT title, sold, left(sold, cut) AS head, substr(sold, cut + width + 1) AS tail
-    FROM (SELECT *, unnest(range(length(sold) + 1)) AS cut FROM strays), range(2) AS w(width)
-),
-best AS (
-    SELECT title, book_title, (known <> sold)::BIGINT AS edits
-    FROM sold_holes JOIN known_holes USING (head, tail)
-    QUALIFY row_number() OVER (PARTITION BY title ORDER BY edits, book_title) = 1
-)
-SELECT title, sale_count, book_title, edits FROM strays LEFT JOIN best USING (title)
-"""
+SALES_TITLE_REPAIR = suggestions("book_sales", "books", "title", "sale_count", "book_title")
 
 SALES_ASSIGN_IDS = f"""
 SELECT row_number() OVER (

@@ -8,6 +8,7 @@ from tallyshed.operators import reports
 from tallyshed.operators.dimensions import attach
 from tallyshed.operators.numbering import with_row_ids
 from tallyshed.operators.profile import profile_columns
+from tallyshed.operators.spellings import minority_spellings
 from tallyshed.plans import songs as plans
 from tallyshed.queries.support import new_store, publish, publish_report, publish_table
 from tallyshed.sources.tables import read_table
@@ -82,6 +83,11 @@ def artist_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(keyed, version.table("artist"), "artist_id")
 
 
+def artist_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The respelled artists that would get ids of their own, each with its usual spelling."""
+    return minority_spellings(read_table(spark, data_dir, "songs"), "artist")
+
+
 def songs_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all songs by duration as JSON objects in many files, and read the lines back."""
     version = publish(new_store(spark), jobs.export_songs, read_table(spark, data_dir, "songs"))

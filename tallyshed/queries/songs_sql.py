@@ -1,6 +1,6 @@
 """The song reports in DuckDB SQL."""
 
-from tallyshed.queries.support_sql import statistics, top
+from tallyshed.queries.support_sql import fold, statistics, top
 
 
 def _profile(column: str, default: str) -> str:
@@ -57,6 +57,13 @@ ARTIST_DIMENSION_BUILD = """
 SELECT song_id, dense_rank() OVER (ORDER BY artist NULLS FIRST) AS artist_id, artist FROM songs
 """
 
+ARTIST_SPELLINGS = f"""
+SELECT artist, count(*) AS row_count,
+       first(artist) OVER (PARTITION BY {fold("artist")}
+                           ORDER BY count(*) DESC, artist) AS usual_spelling
+FROM songs GROUP BY artist QUALIFY artist <> usual_spelling
+"""
+
 FILTER_EXPRESSION = "SELECT * FROM songs WHERE release_year > 2000"
 
 FREQUENCY_NON_NULL = "SELECT artist AS category, count(artist) AS frequency FROM songs GROUP BY 1"

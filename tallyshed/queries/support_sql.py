@@ -40,3 +40,35 @@ def statistics(value: str, name: str, sum_type: str = "DOUBLE") -> str:
     """The select list of a sum, minimum, maximum and mean."""
     return f"""sum({value})::{sum_type} AS total_{name}, min({value}) AS min_{name},
        max({value}) AS max_{name}, avg({value}) AS avg_{name}"""
+
+
+def fold(text: str) -> str:
+    """The form in which spellings are compared."""
+    return f"trim(regexp_replace(lower(nfc_normalize({text})), ' +', ' ', 'g'), ' ')"
+
+
+def suggestions(table: str, dictionary: str, name: str, count: str, output: str) -> str:
+    """Each name of a table that the dictionary lacks, with its closest name within one edit.
+
+    Two texts are that close if they agree around a hole of no or one code point.
+    """
+
+    def holes(names: str) -> str:
+        return f"""(
+        SELECT *, left(text, cut) AS head, substr(text, cut + width + 1) AS tail
+        FROM (SELECT *, unnest([0, 1]) AS width
+              FROM (SELECT *, unnest(range(length(text) + 1)) AS cut FROM {names})))"""
+
+    return f"""
+WITH known AS (SELECT DISTINCT {name} AS {output}, {fold(name)} AS text FROM {dictionary}),
+strays AS (
+    SELECT {name}, count(*) AS {count}, {fold(name)} AS text
+    FROM {table} ANTI JOIN {dictionary} USING ({name}) WHERE {name} <> '' GROUP BY {name}
+),
+best AS (
+    SELECT {name}, {output}, (a.text <> b.text)::BIGINT AS edits
+    FROM {holes("strays")} a JOIN {holes("known")} b USING (head, tail)
+    QUALIFY row_number() OVER (PARTITION BY {name} ORDER BY edits, {output}) = 1
+)
+SELECT {name}, {count}, {output}, edits FROM strays LEFT JOIN best USING ({name})
+"""

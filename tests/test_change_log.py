@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyshed.jobs import products as jobs
-from tallyshed.plans import changes, product_history
+from tallyshed.plans import changes, log_checks, product_history
 from tallyshed.queries import change_log_sql
 from tallyshed.queries.change_log import approx_most_changed_names
 from tallyshed.sources.tables import read_tables
@@ -164,5 +164,5 @@ def test_dominant_names(spark, folders, tables):
 def test_dominant_names_among_more_names_than_the_sketch_holds(spark):
     name = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 256 = 1 THEN 'out' ELSE string(id) END"
     log = spark.range(200_000, numPartitions=4).selectExpr(f"{name} AS product_name")
-    found = dict(changes.most_changed_names(log).collect())
+    found = dict(log_checks.most_changed_names(log).collect())
     assert set(found) == {"in"} and abs(found["in"] - 1000) <= 200

@@ -88,6 +88,18 @@ def test_csv_is_read_as_the_csv_module_reads_it(spark, delimiter, texts):
         assert rows == [row for row in reader if row], repr(content)
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(blocks=st.lists(st.text("aя:: \t\r\n\N{EM SPACE}", max_size=30), min_size=60, max_size=60))
+def test_block_lines_are_read_as_splitting_at_the_colons_reads_them(spark, blocks):
+    def pairs(block):
+        return F.arrays_zip(text.block_keys(block), text.block_values(block))
+
+    blocks = [f"key::{block}" for block in blocks]
+    for block, found in zip(blocks, evaluate(spark, pairs, blocks)):
+        lines = [line.split("::") for line in block.split("\n") if "::" in line]
+        assert found == [(key, value.strip()) for key, value, *_ in lines], repr(block)
+
+
 def test_very_long_values_do_not_overflow_the_regex_stack(spark):
     value = 'a:"' * 100_000
     quoted = '"' + value.replace('"', '""') + '"'
