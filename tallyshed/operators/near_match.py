@@ -47,7 +47,8 @@ def nearest_by_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame:
         F.when(surplus > 0, _UNCUT).otherwise(cut).alias("cut"),
         F.when(surplus < 0, piece).otherwise(shortened).alias("rest"),
     )
-    matches = probes.join(best, ["context", "cut", "rest"])
+    # Spark's size estimates miss the exploded rows, so it must not choose to broadcast either side.
+    matches = probes.join(best.hint("merge"), ["context", "cut", "rest"])
     return matches.groupBy("query_id").agg(F.min("candidate_id").alias("candidate_id"))
 
 

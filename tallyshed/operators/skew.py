@@ -92,8 +92,9 @@ def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
     left, right = (
         side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (left, right)
     )
+    # Spark's size estimates miss the copied rows, so it must not choose to broadcast either side.
     tiling = ["_task", "_row", "_column"]
-    return left.join(right, [*tiling, *on]).drop(*tiling)
+    return left.join(right.hint("merge"), [*tiling, *on]).drop(*tiling)
 
 
 def _tiles(

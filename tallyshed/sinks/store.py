@@ -19,7 +19,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,12 +49,11 @@ class Version:
         rows = self._read(entry["schema"], entry["folders"])
         if not entry["upserts"]:
             return rows
-        upserts = self._read(_upsert_schema(entry), entry["upserts"])
-        last_row = F.max_by(F.struct("*"), "upsert_no").alias("row")
-        latest = upserts.groupBy(*entry["key"]).agg(last_row)
-        replaced = [rows[column].eqNullSafe(upserts[column]) for column in entry["key"]]
-        live = latest.select("row.*").filter(~F.col("deleted")).select(*rows.columns)
-        return rows.join(upserts, replaced, "left_anti").unionByName(live)
+        key, upserts = entry["key"], self._read(_upsert_schema(entry), entry["upserts"])
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("upsert_no")))
+        live = upserts.withColumn("_age", age).filter("_age = 1 AND NOT deleted")
+        replaced = [rows[column].eqNullSafe(upserts[column]) for column in key]
+        return rows.join(upserts, replaced, "left_anti").unionByName(live.select(*rows.columns))
 
     def report_folder(self, name: str) -> str:
         """The folder with a report's files."""
