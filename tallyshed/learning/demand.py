@@ -7,10 +7,10 @@ the shop's overall sizes suggest. That takes a few aggregations, however many se
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
-from itertools import accumulate, pairwise
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyshed.operators.dimensions import attach
@@ -20,18 +20,21 @@ from tallyshed.workspace import side_by_side, stage
 
 WEEKS_AHEAD = 4
 # A sale counts half as much after this many weeks.
-HALF_LIFE_WEEKS = 52
+HALF_LIFE = 52
 # A shop's own record outweighs the overall pattern once it should have sold this many.
 PRIOR_SALES = 5.0
+# The chain's present level is its mean over this many weeks.
 LEVEL_WEEKS = 8
-# Sales dated after a silence this long are taken for typing errors.
-STRAY_GAP = timedelta(weeks=26)
+# Sales dated after so many silent weeks are taken for typing errors, unless they have this share.
+STRAY_GAP, STRAY_SHARE = 26, 0.1
 # Standard deviations of stock above the expected demand, enough about nine times in ten.
 SAFETY_FACTOR = 1.28
 
-WEEK, YEAR = timedelta(weeks=1), timedelta(weeks=52)
+# Weeks are numbered from this Monday.
+WEEK_ZERO = date(2001, 1, 1)
+YEAR = 52
 
-Volumes = Mapping[date, int]
+Volumes = Mapping[int, int]
 
 
 def forecast_demand(
@@ -47,48 +50,33 @@ def forecast_demand(
         draft.spark,
         [
             lambda: draft.write(replace={"forecast": forecast(weekly, volumes, start, weeks)}),
-            lambda: backtest(weekly, volumes, start - weeks * WEEK, weeks),
+            lambda: backtest(weekly, volumes, start - weeks, weeks),
         ],
     )
     draft.facts.update(errors)
 
 
 def weekly_sales(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """Dated sales of catalogue titles per title, shop and week, and the `last_day` among them."""
-    weeks = dated(sales).groupBy("title", "place", F.trunc("sale_day", "week").alias("week_start"))
-    counts = weeks.agg(F.count("*").alias("sale_count"), F.max("sale_day").alias("last_day"))
+    """Dated sales of catalogue titles per title, shop and `week`, and the `last_day` among them."""
+    day = F.datediff("sale_day", F.lit(WEEK_ZERO))
+    weeks = dated(sales).groupBy("title", "place", F.floor(day / 7).alias("week"))
+    counts = weeks.agg(F.count("*").alias("sale_count"), F.max(day).alias("last_day"))
     return in_catalogue(counts, books)
 
 
-def forecast(weekly: DataFrame, volumes: Volumes, start: date, weeks: int) -> DataFrame:
+def forecast(weekly: DataFrame, volumes: Volumes, start: int, weeks: int) -> DataFrame:
     """Expected sales in each week from `start`, learned from the weeks before it alone."""
     past = {week: volume for week, volume in volumes.items() if week < start}
-    chain = sum(n * 0.5 ** ((start - week) / WEEK / HALF_LIFE_WEEKS) for week, n in past.items())
-    decay = F.pow(0.5, F.datediff(F.lit(start), "week_start") / 7 / HALF_LIFE_WEEKS)
-    series = stage(
-        weekly.filter(F.col("week_start") < start)
-        .groupBy("title", "place")
-        .agg(F.sum(F.col("sale_count") * decay).alias("recent")),
-        "series",
-    )
-    titles = series.groupBy("title").agg(F.sum("recent").alias("of_title"))
-    shops = series.groupBy("place").agg(F.sum("recent").alias("of_shop"))
-    sized = attach(series, shops, "place")
-    reach = sized.groupBy("title").agg(F.sum("of_shop").alias("of_its_shops"))
-
-    usual = F.zeroifnull(F.try_divide(F.col("of_title") * F.col("of_shop"), F.col("of_its_shops")))
-    share = usual * (F.col("recent") + PRIOR_SALES) / (usual + PRIOR_SALES) / (chain or 1.0)
     expected = [_chain_volume(past, start, ahead) for ahead in range(weeks)]
+    mondays = [F.date_add(F.lit(WEEK_ZERO), 7 * (start + ahead)) for ahead in range(weeks)]
     coming = [
-        F.struct(F.lit(start + ahead * WEEK), F.lit(volume), F.lit(cumulative))
-        for ahead, (volume, cumulative) in enumerate(zip(expected, accumulate(expected)))
+        F.struct(monday, F.lit(volume), F.lit(so_far))
+        for monday, volume, so_far in zip(mondays, expected, accumulate(expected))
     ]
-    demand = F.col("share") * F.col("cumulative")
+    demand = F.col("share") * F.col("so_far")
     return (
-        sized.join(titles, "title")
-        .join(reach, "title")
-        .select("title", "place", share.alias("share"))
-        .select("*", F.inline(F.array(*coming)).alias("week_start", "volume", "cumulative"))
+        _shares(weekly, past, start)
+        .select("*", F.inline(F.array(*coming)).alias("week_start", "volume", "so_far"))
         .select(
             "title",
             "place",
@@ -99,19 +87,22 @@ def forecast(weekly: DataFrame, volumes: Volumes, start: date, weeks: int) -> Da
     )
 
 
-def backtest(weekly: DataFrame, volumes: Volumes, start: date, weeks: int) -> dict[str, float]:
+def backtest(weekly: DataFrame, volumes: Volumes, start: int, weeks: int) -> dict[str, float]:
     """Errors per title and shop over the weeks from `start`: the model's, and a naive one's.
 
     The naive forecast repeats the weeks just before.
     """
-    week, sold, span = F.col("week_start"), F.col("sale_count"), weeks * WEEK
-    known = weekly.filter((week >= start - span) & (week < start + span)).select(
+    past = {week: volume for week, volume in volumes.items() if week < start}
+    volume = sum(_chain_volume(past, start, ahead) for ahead in range(weeks))
+    model = _shares(weekly, past, start).withColumn("held_out", F.col("share") * volume)
+
+    week, sold = F.col("week"), F.col("sale_count")
+    known = weekly.filter(week.between(start - weeks, start + weeks - 1)).select(
         "title",
         "place",
         F.when(week >= start, sold).alias("actual"),
         F.when(week < start, sold).alias("naive"),
     )
-    model = forecast(weekly, volumes, start, weeks).withColumnRenamed("expected_sales", "held_out")
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("actual", "naive", "held_out"))
     series = known.unionByName(model, allowMissingColumns=True).groupBy("title", "place").agg(*sums)
     errors = (
@@ -121,32 +112,50 @@ def backtest(weekly: DataFrame, volumes: Volumes, start: date, weeks: int) -> di
     return series.agg(*errors).first().asDict()
 
 
-def _calendar(weekly: DataFrame) -> tuple[Volumes, date]:
+def _shares(weekly: DataFrame, past: Volumes, start: int) -> DataFrame:
+    """Each (title, place) with its expected `share` of the chain's sales.
+
+    The shares add up to less than 1: the rest goes to shops selling a title for the first time.
+    """
+    chain = sum(sold * 0.5 ** ((start - week) / HALF_LIFE) for week, sold in past.items()) or 1.0
+    weight = F.pow(0.5, (start - F.col("week")) / HALF_LIFE)
+    earlier = weekly.filter(F.col("week") < start)
+    recent = F.sum(F.col("sale_count") * weight)
+    shops = stage(earlier.groupBy("place").agg(recent.alias("of_shop")), "shops")
+    series = attach(earlier.groupBy("title", "place").agg(recent.alias("recent")), shops, "place")
+
+    # A title has one row per shop here, so the number of shops bounds the window.
+    of_title = F.sum("recent").over(Window.partitionBy("title"))
+    sized = series.withColumn("usual", of_title * F.col("of_shop") / chain)
+    smoothed = F.col("usual") * (F.col("recent") + PRIOR_SALES) / (F.col("usual") + PRIOR_SALES)
+    return sized.select("title", "place", (smoothed / chain).alias("share"))
+
+
+def _calendar(weekly: DataFrame) -> tuple[Volumes, int]:
     """The chain's sales per week, and the first week that the sales do not cover in full."""
-    totals = weekly.groupBy("week_start").agg(F.sum("sale_count"), F.max("last_day"))
-    weeks = sorted(totals.collect())
-    if not weeks:
-        return {}, date(2001, 1, 1)
-    volumes = {week: volume for week, volume, _ in weeks}
-    last_day, seen, enough = weeks[-1][2], 0, 0.99 * sum(volumes.values())
-    for (week, volume, day), (following, _, _) in pairwise(weeks):
-        seen += volume
-        if seen >= enough and following - week > STRAY_GAP:
-            last_day = day
-            break
-    morrow = last_day + timedelta(days=1)
-    return volumes, morrow - timedelta(days=morrow.weekday())
-
-
-def _chain_volume(past: Volumes, start: date, ahead: int) -> float:
+    figures = F.sum("sale_count").alias("volume"), F.max("last_day").alias("last_day")
+    weeks = sorted(weekly.groupBy("week").agg(*figures).collect())
+    stretches: list[list[Row]] = []
+    for row in weeks:
+        if not stretches or row.week - stretches[-1][-1].week > STRAY_GAP:
+            stretches.append([])
+        stretches[-1].append(row)
+
+    sizes = [sum(row.volume for row in stretch) for stretch in stretches]
+    real = (rows for rows, size in zip(stretches, sizes) if size >= STRAY_SHARE * max(sizes))
+    last_day = max((rows[-1].last_day for rows in real), default=0)
+    return {row.week: row.volume for row in weeks}, (last_day + 1) // 7
+
+
+def _chain_volume(past: Volumes, start: int, ahead: int) -> float:
     """The recent weekly level, times how this week compared with such a level in earlier years."""
     first = min(past, default=start)
 
-    def level(before: date) -> float:
-        weeks = min(LEVEL_WEEKS, (before - first) // WEEK)
-        return sum(past.get(before - n * WEEK, 0) for n in range(1, weeks + 1)) / max(weeks, 1)
+    def level(before: int) -> float:
+        weeks = range(max(first, before - LEVEL_WEEKS), before)
+        return sum(past.get(week, 0) for week in weeks) / max(len(weeks), 1)
 
-    starts = [start - n * YEAR for n in (1, 2, 3) if start - first >= n * YEAR + LEVEL_WEEKS * WEEK]
+    starts = [start - n * YEAR for n in (1, 2, 3) if start - n * YEAR >= first + LEVEL_WEEKS]
     usual = sum(map(level, starts))
-    then = sum(past.get(earlier + ahead * WEEK, 0) for earlier in starts)
+    then = sum(past.get(earlier + ahead, 0) for earlier in starts)
     return level(start) * (then + PRIOR_SALES) / (usual + PRIOR_SALES)

@@ -127,6 +127,7 @@ def test_few_distinct_sounds_each_get_a_cluster(spark, store, distinct):
 def test_the_forecast_follows_steady_sellers_and_the_season(spark, store):
     monday, rates = date(2021, 1, 4), {("a", "web"): 20, ("a", None): 5, ("b", "web"): 10}
     sales = [("a", 1, "web", "1/1/2099"), ("a", 1, "web", "?"), ("unknown", 1, "web", "1/9/2021")]
+    sales += [("b", 1, "web", "1/1/0001"), ("b", 1, "web", "12/31/9999")] * 100
     for week in range(120):
         sunday = monday + timedelta(weeks=week, days=6)
         boost = 3 if week % 52 == 121 % 52 else 1
