@@ -29,13 +29,15 @@ def nearest_by_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame:
             lambda: stage(_pieces(candidates, surpluses=[0]), "candidate-pieces"),
         ],
     )
-    contexts = asked.select("context").distinct()
-    relevant = lookup_join(offered, contexts, ["context"], "left_semi", spread_by="candidate_id")
+    contexts = [pieces.select("context").distinct() for pieces in (asked, offered)]
+    shared = stage(contexts[0].join(contexts[1], "context"), "shared-contexts")
+    asked = lookup_join(asked, shared, ["context"], spread_by="query_id")
+    offered = lookup_join(offered, shared, ["context"], spread_by="candidate_id")
 
     piece, cut, surplus = F.col("piece"), F.col("cut"), F.col("surplus")
     shortened = F.when(cut == _UNCUT, piece).otherwise(F.overlay(piece, F.lit(""), cut + 1, 1))
     best = (
-        relevant.withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length(piece) - 1)))
+        offered.withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length(piece) - 1)))
         .groupBy("context", "cut", shortened.alias("rest"))
         .agg(F.min("candidate_id").alias("candidate_id"))
     )

@@ -185,17 +185,16 @@ def author_summary(books: DataFrame, sales: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
     """The sales more than `factor` times above or below the exact median price of their title.
 
-    Only the few titles whose lowest or highest price is that far off go back to the sales.
+    The median lies between a title's lowest and highest price. So it is needed only for the few
+    titles whose highest price is over `factor` times their lowest.
     """
-
-    def is_far(column: str) -> Column:
-        price, median = F.col(column).cast("double"), F.col("median")
-        return (price > factor * median) | (price * factor < median)
-
+    price, median = F.col("price").cast("double"), F.col("median")
     priced = sales.filter(F.isnotnull("title") & F.isnotnull("price"))
-    suspects = medians(priced, "title", "price").filter(is_far("lowest") | is_far("highest"))
-    judged = attach(priced, stage(suspects.select("title", "median"), "suspects"), "title")
-    return judged.filter(is_far("price")).withColumnRenamed("median", "median_price")
+    ranges = priced.groupBy("title").agg((F.max(price) > factor * F.min(price)).alias("wide"))
+    suspects = attach(priced, stage(ranges.filter("wide"), "wide-titles"), "title").filter("wide")
+    judged = attach(priced, stage(medians(suspects, "title", "price"), "medians"), "title")
+    far = (price > factor * median) | (price * factor < median)
+    return judged.filter(far).withColumnRenamed("median", "median_price")
 
 
 def titles_per_place(sales: DataFrame) -> DataFrame:

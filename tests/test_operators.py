@@ -107,7 +107,7 @@ def test_medians_are_exact(spark):
         if value is not None:
             groups[key].append(value)
     result = medians(frame(spark, "key string, value bigint", rows), "key", "value")
-    assert_rows(result, [(k, min(v), float(median(v)), max(v)) for k, v in groups.items()])
+    assert_rows(result, [(key, float(median(some))) for key, some in groups.items()])
 
 
 def test_components_of_a_long_chain_a_star_and_small_parts(spark):
