@@ -84,7 +84,7 @@ def _cut(files: DataFrame, is_large: Column) -> DataFrame:
         "part_end", F.when(is_large, F.col("part_start") + BYTES_PER_TASK)
     )
     # A line break ends a CSV record only after an even number of quotes, so those are counted
-    # first. That holds where fields with quotes are quoted, as RFC 4180 has it.
+    # first. A file that breaks this rule with a lone quote in an unquoted field fails the load.
     counted = (
         parts.filter(is_large & (F.col("file_kind") == "csv"))
         .select("file_id", "part_start", "part_end", "location")

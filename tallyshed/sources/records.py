@@ -77,7 +77,7 @@ def _fetch(files: DataFrame, feed: Feed, trusted: bool) -> DataFrame:
         return files.selectExpr("*", "string(NULL) AS problem")
     sources = [name for name in file_tasks.SOURCE_COLUMNS if name in files.columns]
     schema = f"{files.select(*FILE_COLUMNS).schema.toDDL()}, payload binary, problem string"
-    task = partial(file_tasks.fetch_as_text, trusted=trusted)
+    task = partial(file_tasks.fetch_as_text, trusted=trusted, delimiter=feed.delimiter)
     return files.select(*FILE_COLUMNS, *sources).mapInArrow(task, schema)
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 from tallyshed.sources import dealing, feeds
 from tallyshed.sources.deliveries import from_folder, unpack
@@ -102,6 +103,14 @@ def test_a_large_file_loads_the_same_in_parts(
     assert rows_of(in_parts.rejected) == rows_of(whole.rejected)
 
 
+def test_a_large_csv_that_cannot_be_cut_safely_fails_the_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "BYTES_PER_TASK", 41)
+    monkeypatch.setattr(dealing, "BYTES_PER_OPEN", 1)
+    text = 'name,method\n5" disk,remove\n' + '"a\nb",remove\n' * 9
+    with pytest.raises(PythonException, match="lone quote"):
+        load(from_folder(spark, write(tmp_path, {"log.csv": text})), feeds.CHANGES)
+
+
 def test_the_quarantine_holds_each_record_in_full(spark):
     files = delivery(
         spark,
