@@ -122,3 +122,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         workspace.shared_folder(spark)
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(spark, monkeypatch, tmp_path):
+    chosen = [None]
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.unset")
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert workspace.stage(spark.range(3), "local").count() == 3
+    assert [workspace.shared_folder(spark)] == [str(folder) for folder in tmp_path.iterdir()]
