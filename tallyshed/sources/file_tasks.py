@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 FILES_PER_BATCH = 64
 ENTRIES_PER_BATCH = 10_000
+WRITE_BUFFER_BYTES = 1 << 18
 # Remote stores answer slowly but in parallel.
 REMOTE_REQUESTS = 16
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,7 +33,7 @@ _LEAD_BYTES = 64
 _BLOCK_END = re.compile(rb"=====\r?\n")
 
 
-class _FileSystems(dict):
+class FileSystems(dict):
     """Arrow file systems by `scheme://authority`, each opened once per task."""
 
     def locate(self, location: str) -> tuple[fs.FileSystem, str]:
@@ -47,16 +49,21 @@ class _FileSystems(dict):
         filesystem, path = self.locate(location)
         return filesystem.open_input_file(path)
 
-    def write(self, location: str, payload: bytes) -> None:
+    @contextmanager
+    def create(self, location: str) -> Iterator[pa.NativeFile]:
         # Written aside and renamed, so a second attempt of the task never truncates a file in use.
         filesystem, path = self.locate(location)
         folder = posixpath.dirname(path)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         filesystem.create_dir(folder)
-        with filesystem.open_output_stream(draft) as file:
-            file.write(payload)
+        with filesystem.open_output_stream(draft, buffer_size=WRITE_BUFFER_BYTES) as file:
+            yield file
         filesystem.move(draft, path)
 
+    def write(self, location: str, payload: bytes) -> None:
+        with self.create(location) as file:
+            file.write(payload)
+
 
 def _read_part(file: pa.NativeFile, part: dict, delimiter: bytes) -> bytes:
     """The whole records that belong to a part of a file; a CSV part gets the header too."""
@@ -118,7 +125,7 @@ def expand_folders(batches: Batches, recursive: bool) -> Batches:
 
     A folder is a row without a byte count. Names that start with a dot are hidden.
     """
-    systems = _FileSystems()
+    systems = FileSystems()
     for batch in batches:
         yield batch.filter(batch["byte_count"].is_valid())
         for folder in batch.filter(batch["byte_count"].is_null())["location"].to_pylist():
@@ -137,7 +144,7 @@ def expand_folders(batches: Batches, recursive: bool) -> Batches:
 
 def write_files(batches: Batches) -> Batches:
     """Write each row's `payload` to its `location`, and pass on the other columns."""
-    systems = _FileSystems()
+    systems = FileSystems()
     for batch in batches:
         _for_each(systems.write, batch["location"].to_pylist(), batch["payload"].to_pylist())
         yield batch.drop_columns(["location", "payload"])
@@ -145,7 +152,7 @@ def write_files(batches: Batches) -> Batches:
 
 def count_quotes(batches: Batches) -> Batches:
     """Replace each part's `part_end` and `location` by the number of `quotes` in it."""
-    systems = _FileSystems()
+    systems = FileSystems()
 
     def count(part: dict) -> int:
         with systems.open(part["location"]) as file:
@@ -159,7 +166,7 @@ def count_quotes(batches: Batches) -> Batches:
 
 def fetch_as_text(batches: Batches, trusted: bool, delimiter: str) -> Batches:
     """Replace the `SOURCE_COLUMNS` by the bytes of each file's text, or else by its `problem`."""
-    systems, rewrite = _FileSystems(), json_rewriter(trusted)
+    systems, rewrite = FileSystems(), json_rewriter(trusted)
 
     def read(location: str, row: dict) -> bytes:
         with systems.open(location) as file:
