@@ -51,8 +51,9 @@ def pack(
     """Cut documents with a `source` into pieces, so that each token lies in exactly one.
 
     A piece has its `doc_id`, `source`, `start` and `length` among the `doc_tokens`, its
-    `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit integers. Every
-    row is packed, also a repeated one or one without an id; an empty text is just the end mark.
+    `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit integers with
+    their checksum `ids_crc32`. Every row is packed, also a repeated one or one without an id; an
+    empty text is just the end mark.
 
     Args:
         tokenizer_file: the JSON file of a tokenizer. Executors need no copy of it.
@@ -84,7 +85,7 @@ def pack(
         lengths[queue] += size
     stream = RoundRobin(lengths, lengths if weights is None else stated)
     cut = partial(_cut, stream=stream, shifts=shifts, window=window, stored_as=stored_as)
-    return queued.mapInArrow(cut, _PIECES)
+    return queued.mapInArrow(cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def sequences(pieces: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:

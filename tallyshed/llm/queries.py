@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshed.llm import exact_dedup, line_dedup, mixing, packing, recipe
+from tallyshed.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    mixing,
+    packing,
+    recipe,
+    toxicity,
+)
 from tallyshed.llm.columns import lower_ascii, text_or_empty
 from tallyshed.llm.tables import read_table
 
@@ -34,7 +43,27 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies in the training windows, with a checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack(docs, recipe.tokenizer_file(tokenizer_dir), recipe.END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its component and links, at a Jaccard similarity of 0.8 of 5-grams."""
+    return jaccard_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its number of one-language spans; a third are held out."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", recipe.held_out(1, of=3))
+    labelled = language_id.fit(docs.filter(~F.col("held_out"))).label(docs)
+    spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", spans)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; the labels of a quarter are held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = recipe.held_out(2, of=4)
+    scored = toxicity.fit(docs, labels.filter(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

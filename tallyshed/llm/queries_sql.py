@@ -26,3 +26,39 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
     doc_id = max(doc_id) OVER copies AS kept, text_sha256
 FROM hashed WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+_WORDS = rf"regexp_extract_all({_LOWERED.format(_TEXT)}, '[^\x20\x09-\x0D]+')"
+
+NEAR_COPIES = f"""
+WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM worded
+),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed QUALIFY place <= greatest(n - 4, 1)
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY 1, 2
+),
+links AS (
+    SELECT one, other
+    FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+),
+components AS (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id)
+SELECT doc_id, n_shingles, component_id, count(other) AS n_links
+FROM sizes JOIN components USING (doc_id) LEFT JOIN links ON one = doc_id GROUP BY 1, 2, 3
+"""

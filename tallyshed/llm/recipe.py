@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshed.llm.columns import text_or_empty
@@ -32,6 +32,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def held_out(fold: int, of: int) -> Column:
+    """Whether a row is kept from training, by the checksum of its id. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def mixture_tree() -> list[Level]:
     """Domains, then languages, then sources, which all weigh the same.
 
