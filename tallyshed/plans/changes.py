@@ -14,11 +14,16 @@ null. Other methods, malformed params and fractional quantities change nothing.
 
 The log is never joined to the products row by row. It is first reduced to one net change per name,
 and one name may hold any share of it. Only prices depend on order, so everything else is an
-ordinary aggregate. A price change is a step `p * factor + offset`, and steps compose. They are
-gathered by blocks of `seq`, then by blocks of blocks; since `seq` is unique, no group ever has more
-than 2**16 members.
+ordinary aggregate. A price change is a step `(p + lead) * factor + offset`, and steps compose. They
+are gathered by blocks of `seq`, then by blocks of blocks; since `seq` is unique, no group ever has
+more than 2**16 members.
+
+Histories of every length are composed, so prices differ from a one-by-one replay by rounding.
+Adding before scaling keeps a price that its first changes take to 0 at exactly 0. If one cancels
+later in its history, a rounding error of the price before is left, and later percentages scale it.
 """
 
+import math
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -37,10 +42,6 @@ AVAILABLE = "available"
 REMOVE = "remove"
 METHODS = (*PRICE_METHODS, *QUANTITY_METHODS, AVAILABLE, REMOVE)
 
-# Up to this many price steps are replayed one by one, which gives the very same floating-point
-# result as a sequential run. Longer histories are composed, and agree but for the last digits.
-REPLAYED_STEPS = 32
-
 
 def interpret(log: DataFrame) -> DataFrame:
     """Add each change's typed param, and its `fault`: `unknown_method`, `bad_param` or null.
@@ -64,18 +65,29 @@ def bad_params(log: DataFrame) -> DataFrame:
 
 def after_step(price: Column, step: Column) -> Column:
     """A price after one step."""
-    return _scaled(price, step["factor"]) + step["offset"]
+    scaled = _scaled(price + step["lead"], step["factor"])
+    return F.nanvl(scaled + step["offset"], scaled)
 
 
 def followed_by(first: Column, second: Column) -> Column:
-    """The one step that does what two do in turn."""
-    return _step(_scaled(first["factor"], second["factor"]), after_step(first["offset"], second))
+    """The one step that does what two do in turn.
+
+    What is added between their factors joins the lead if nothing has been scaled yet. It also does
+    if it would overflow, since two infinite terms no longer tell the sign of their sum.
+    """
+    between, factor = first["offset"] + second["lead"], _scaled(first["factor"], second["factor"])
+    carried = _scaled(between, second["factor"])
+    overflows = (F.greatest(F.abs(factor), F.abs(carried)) == math.inf) & (first["factor"] != 0)
+    return F.when(
+        (first["factor"] == 1) | overflows & (F.abs(first["factor"]) < math.inf),
+        _step(first["lead"] + between / first["factor"], factor, second["offset"]),
+    ).otherwise(_step(first["lead"], factor, F.nanvl(carried + second["offset"], carried)))
 
 
 def composed(steps: Column) -> Column:
     """The one step that does what an array of steps does."""
-    # The cast makes the fields nullable; `aggregate` would otherwise read a null offset as 0.
-    unchanged = _step(F.lit(1), F.lit(0)).cast("struct<factor:double,offset:double>")
+    # The cast makes the fields nullable; `aggregate` would otherwise read a null field as 0.
+    unchanged = _step().cast("struct<lead:double,factor:double,offset:double>")
     return F.aggregate(steps, unchanged, followed_by)
 
 
@@ -87,14 +99,14 @@ def effects_of(log: DataFrame) -> DataFrame:
 def merge_by_block(effects: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
     """One effect per name and block of 2**bits positions; `seq` becomes the block's number."""
     blocks = effects.groupBy(NAME, F.shiftright("seq", bits).alias("seq"))
-    return blocks.agg(*_merged_tallies(), _merged_price_steps())
+    return blocks.agg(*_merged_tallies(), _merged_price_step())
 
 
 def merge_by_name(effects: DataFrame, span: Span, bits: int = BLOCK_BITS) -> DataFrame:
     """One effect per name that has any: its net change."""
     while not span.fits(bits):
         effects, span = merge_by_block(effects, bits), span.in_blocks(bits)
-    merged = effects.groupBy(NAME).agg(*_merged_tallies(), _merged_price_steps())
+    merged = effects.groupBy(NAME).agg(*_merged_tallies(), _merged_price_step())
     return merged.filter(_has_effect())
 
 
@@ -104,36 +116,36 @@ def tally(effects: DataFrame) -> DataFrame:
 
 
 def net_changes(log: DataFrame, bits: int = BLOCK_BITS) -> DataFrame:
-    """The net change of each name in a log. Only the price changes go through the blocks."""
-    priced = effects_of(log.filter(F.col("change_method").isin(*PRICE_METHODS)))
-    steps = merge_by_name(priced, Span.of(log, "seq"), bits).select(NAME, "price_steps")
-    return tally(effects_of(log)).join(steps, NAME, "left")
+    """The net change of each name in a log."""
+    return merge_by_name(effects_of(log), Span.of(log, "seq"), bits)
 
 
 def compact(log: DataFrame) -> DataFrame:
-    """Net changes in a form to store: a price p becomes `p * price_factor + price_offset`."""
-    steps = F.coalesce("price_steps", F.array())
-    net = net_changes(log).withColumn("step", composed(steps))
+    """Net changes in a form to store: a price p becomes `p * price_factor + price_offset`.
+
+    Those two terms can cancel, so `price_step` keeps the form in which it is best applied.
+    """
+    step = F.coalesce("price_step", _step())
+    offset = after_step(F.lit(0.0), step)
     columns = {
         "update_count": F.col("update_count"),
-        "price_factor": F.when(F.isnotnull("step.offset"), F.col("step.factor")),
-        "price_offset": F.col("step.offset"),
+        "price_factor": F.when(offset.isNotNull(), step["factor"]),
+        "price_offset": offset,
         "quantity_delta": _net_quantity(),
         "sets_available": F.isnotnull("available_seq"),
         "is_available": F.col("is_available"),
+        "price_step": step,
     }
     kept = (F.when(~F.col("removed"), value).alias(name) for name, value in columns.items())
-    return net.select(NAME, "removed", *kept)
+    return net_changes(log).select(NAME, "removed", *kept)
 
 
 def from_compact(compacted: DataFrame) -> DataFrame:
     """The net changes that a `compact` log stands for, ready for `apply_net`."""
-    step = _step(F.col("price_factor"), F.col("price_offset"))
     return compacted.withColumns(
         {
             "voids_quantity": F.isnull("quantity_delta"),
             "available_seq": F.when(F.col("sets_available"), 0),
-            "price_steps": F.array(step),
         }
     )
 
@@ -148,7 +160,7 @@ def with_outcome(
     """
     packed = net.select(NAME, F.struct("*", _net_quantity().alias("units")).alias("change"))
     joined = lookup_join(products, packed, [NAME], how, spread_by="product_id", splits=splits)
-    final = _final_values(with_price="price_steps" in net.columns)
+    final = _final_values(with_price="price_step" in net.columns)
     return joined.withColumns({**final, "before": F.struct(*products.columns)}).drop("change")
 
 
@@ -193,8 +205,8 @@ def _interpretation() -> Steps:
     fault = F.when(method.isNull() | ~method.isin(*METHODS), "unknown_method").when(
         (method != REMOVE) & (param != "") & unparsed, "bad_param"
     )
-    step = F.when(method == "price_percent", _step(1 + amount, F.lit(0.0))).when(
-        method == "price_abs", _step(F.lit(1.0), amount)
+    step = F.when(method == "price_percent", _step(factor=1 + amount)).when(
+        method == "price_abs", _step(lead=amount)
     )
     return typed, {"price_step": step, "fault": fault}
 
@@ -212,7 +224,7 @@ def _effect() -> tuple[Column | str, ...]:
         (moves_stock & F.isnull("quantity_delta")).alias("voids_quantity"),
         F.when(applies & (method == AVAILABLE), F.col("seq")).alias("available_seq"),
         "is_available",
-        F.when(applies & method.isin(*PRICE_METHODS), F.array("price_step")).alias("price_steps"),
+        F.when(applies, F.col("price_step")).alias("price_step"),
     )
 
 
@@ -231,13 +243,15 @@ def _final_values(with_price: bool) -> dict[str, Column]:
         "deleted": change["removed"].eqNullSafe(True),
     }
     if with_price:
-        steps = change["price_steps"]
-        final["price"] = if_changed(steps, "price", F.aggregate(steps, "price", after_step))
+        step = change["price_step"]
+        final["price"] = if_changed(step, "price", after_step(F.col("price"), step))
     return final
 
 
-def _step(factor: Column, offset: Column) -> Column:
-    return F.struct(factor.alias("factor"), offset.alias("offset"))
+def _step(lead: Column | float = 0.0, factor: Column | float = 1.0, offset: Column | float = 0.0):
+    return F.struct(
+        F.lit(lead).alias("lead"), F.lit(factor).alias("factor"), F.lit(offset).alias("offset")
+    )
 
 
 def _scaled(value: Column, factor: Column) -> Column:
@@ -266,10 +280,8 @@ def _merged_tallies() -> tuple[Column, ...]:
 
 
 @cache
-def _merged_price_steps() -> Column:
-    """The group's steps in order: at most `REPLAYED_STEPS` of them, or null if there are none."""
-    parts = F.collect_list(F.when(F.isnotnull("price_steps"), F.struct("seq", "price_steps")))
-    steps = F.flatten(F.sort_array(parts)["price_steps"])
-    count = F.sum(F.array_size("price_steps"))
-    merged = F.when(count <= REPLAYED_STEPS, steps).when(count > 0, F.array(composed(steps)))
-    return merged.alias("price_steps")
+def _merged_price_step() -> Column:
+    """The group's steps composed in order, or null if there are none."""
+    parts = F.collect_list(F.when(F.isnotnull("price_step"), F.struct("seq", "price_step")))
+    merged = composed(F.sort_array(parts)["price_step"])
+    return F.when(F.count("price_step") > 0, merged).alias("price_step")

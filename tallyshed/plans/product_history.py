@@ -16,33 +16,40 @@ from tallyshed.workspace import stage
 
 # Composing is not a built-in aggregate and costs the square of a block, so blocks are small.
 _COMPOSITION_BITS = 7
+_STEPS_PER_RUN = 32
 
 
 def price_history(products: DataFrame, log: DataFrame) -> DataFrame:
     """One row per product and price change, with the price before and after it.
 
     A name's changes are cut into short runs. Composing the earlier runs gives the price at which
-    a product enters each run, and from there every run is replayed on its own.
+    a product leaves one run and enters the next, and the prices in between are replayed from it.
     """
     steps = _until_removed(log, changes.PRICE_METHODS, step_no=total(F.lit(1)))
     entries = F.collect_list(F.struct("seq", "change_method", "price_step"))
     runs = stage(
         steps.filter(F.col("change_method") != REMOVE)
-        .groupBy(NAME, F.expr(f"step_no div {changes.REPLAYED_STEPS}").alias("run_no"))
+        .groupBy(NAME, F.expr(f"step_no div {_STEPS_PER_RUN}").alias("run_no"))
         .agg(F.sort_array(entries).alias("run")),
         "price-runs",
     )
     earlier = {"earlier": _composition(F.col("run_no"), changes.composed(F.col("run.price_step")))}
     span = Span.of(runs, "run_no")
-    entered = with_preceding(runs, [NAME], "run_no", earlier, span, _COMPOSITION_BITS)
+    entered = stage(with_preceding(runs, [NAME], "run_no", earlier, span, _COMPOSITION_BITS), "runs")
+    exits = entered.selectExpr(NAME, "run_no - 1 AS run_no", "earlier.step AS through")
+    framed = entered.join(exits, [NAME, "run_no"], "left")
 
-    prices = F.aggregate(
+    replayed = F.aggregate(
         "run.price_step",
         F.array(changes.after_step(F.col("price"), F.col("earlier.step"))),
         lambda past, step: F.array_append(past, changes.after_step(F.element_at(past, -1), step)),
     )
+    leaving = changes.after_step(F.col("price"), F.col("through"))
+    prices = F.when(F.isnull("through"), replayed).otherwise(
+        F.array_append(F.slice(replayed, 1, F.size("run")), leaving)
+    )
     return (
-        multiplying_join(products.select("product_id", NAME, "price"), entered, [NAME])
+        multiplying_join(products.select("product_id", NAME, "price"), framed, [NAME])
         .select("product_id", "run", prices.alias("prices"))
         .select("product_id", "prices", F.posexplode("run").alias("place", "change"))
         .select(

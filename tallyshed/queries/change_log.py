@@ -44,13 +44,12 @@ def products_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log as one net change per name, which can stand in for it on any snapshot."""
-    compacted = changes.compact(read_table(spark, data_dir, "product_changes"))
-    return publish_table(new_store(spark), "net_change", compacted)
+    return _compacted(spark, data_dir).drop("price_step")
 
 
 def products_apply_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after the stored compacted log alone, which are those after the whole log."""
-    net = changes.from_compact(change_log_compact(spark, data_dir))
+    net = changes.from_compact(_compacted(spark, data_dir))
     return changes.apply_net(read_table(spark, data_dir, "products"), net)
 
 
@@ -154,3 +153,8 @@ def _effect_of(spark: SparkSession, data_dir: str, method: str, column: str) ->
 
 def _products_and_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "products", "product_changes")
+
+
+def _compacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    compacted = changes.compact(read_table(spark, data_dir, "product_changes"))
+    return publish_table(new_store(spark), "net_change", compacted)

@@ -301,3 +301,14 @@ def _rows(chance: random.Random, size: int, *pools: list | None) -> list[tuple]:
         tuple(3 * number + 2 if pool is None else chance.choice(pool) for pool in pools)
         for number in range(size)
     ]
+
+
+def cancelled_prices() -> tuple[list[tuple], list[tuple]]:
+    """Products, and a log that takes each price to 0 before raising it by many percentages."""
+    cases = [(19.99, 31, "0.05"), (19.99, 32, "0.05"), (100.0, 400, "0.1"), (100.0, 8000, "0.1")]
+    stock, log = [], []
+    for number, (price, count, share) in enumerate(cases):
+        stock.append((number, f"p{number}", price, 5, None, None, True, 0, 0))
+        log += [(f"p{number}", "price_abs", str(-price))]
+        log += [(f"p{number}", "price_percent", share)] * count
+    return stock, [(40 * place, *change) for place, change in enumerate(log)]

@@ -7,12 +7,14 @@ import pytest
 
 from tallyshed.jobs import products as jobs
 from tallyshed.plans import changes, log_checks, product_history
-from tallyshed.queries import change_log_sql
+from tallyshed.queries import change_log, change_log_sql
 from tallyshed.queries.change_log import approx_most_changed_names
+from tallyshed.queries.products import inventory_value_rollup
+from tallyshed.queries.products_sql import INVENTORY_VALUE_ROLLUP
 from tallyshed.sources.tables import read_tables
 from tests import sequential
 from tests.compare import assert_matches_sql, assert_rows, in_order, rows_of
-from tests.samples import frame, random_log, random_products, write_tables
+from tests.samples import cancelled_prices, frame, random_log, random_products, write_tables
 
 
 def product(number, name, price, quantity=0, available=True):
@@ -72,12 +74,44 @@ def test_any_depth_of_blocks_equals_a_replay(spark, no_broadcasts, first_seq, ga
     assert_rows(result, sequential.replay(stock, log))
 
 
-def test_short_price_histories_are_exact_to_the_last_bit(spark):
+def test_short_price_histories_agree_with_a_replay_to_rounding(spark):
     chance = random.Random(5)
     stock, log = random_products(chance, 60), random_log(chance, 150, gap=5000)
     stock.append(product(999, "cancels", 0.3))
     log += [(-2, "cancels", "price_abs", "-0.1"), (-1, "cancels", "price_abs", "-0.2")]
-    assert rows_of(applied(spark, stock, log)) == in_order(sequential.replay(stock, log))
+    wanted = [row[2] for row in in_order(sequential.replay(stock, log))]
+    found = [row[2] for row in rows_of(applied(spark, stock, log))]
+    assert found == [price and pytest.approx(price, 1e-14, 1e-16) for price in wanted]
+
+
+def test_a_price_taken_to_zero_stays_zero_in_every_report(spark, tmp_path):
+    stock, log = cancelled_prices()
+    data_dir = write_tables(tmp_path, {"products": stock, "product_changes": log})
+    for query in (change_log.products_apply_changes, change_log.products_apply_compacted):
+        assert rows_of(query(spark, data_dir).select("price")) == [(0.0,)] * 4
+    history = change_log.product_price_history(spark, data_dir)
+    assert rows_of(history.groupBy("new_price").count()) == [(0.0, len(log))]
+    assert_matches_sql(inventory_value_rollup(spark, data_dir), INVENTORY_VALUE_ROLLUP, data_dir)
+
+
+def test_each_old_price_is_the_new_price_before_it_to_the_last_bit(spark):
+    chance = random.Random(3)
+    methods = chance.choices(changes.PRICE_METHODS, k=5000)
+    log = [(seq, "lamp", m, f"{chance.uniform(-0.1, 0.1):.3f}") for seq, m in enumerate(methods)]
+    stock = frame(spark, "products", [product(1, "lamp", 19.99)])
+    history = product_history.price_history(stock, as_log(spark, log))
+    _, old, new = zip(*rows_of(history.select("seq", "old_price", "new_price")))
+    assert old == (19.99, *new[:-1])
+
+
+@pytest.mark.parametrize("bits", [6, 16])
+def test_a_price_that_overflows_keeps_its_sign(spark, bits):
+    stock = [product(1, "lamp", 100.0), product(2, "lamp", 10.0)]
+    steps = [("price_percent", "0.1"), ("price_abs", "-50"), *[("price_percent", "0.1")] * 8000]
+    log = [(seq, "lamp", *step) for seq, step in enumerate(steps)]
+    net = changes.net_changes(as_log(spark, log), bits)
+    result = changes.apply_net(frame(spark, "products", stock), net)
+    assert_rows(result, sequential.replay(stock, log))
 
 
 @pytest.mark.parametrize(
