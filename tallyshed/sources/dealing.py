@@ -1,48 +1,38 @@
 """Dealing a delivery's files out to tasks, in load order and by size.
 
-Text files too large for one task are cut into parts of `BYTES_PER_TASK`. A task moves both ends of
-its part forward to the next record border, so every record is read by exactly one task.
+Every file is read whole by one task, so a delivery scales by the number of its files.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshed.operators.running import Span, total, with_preceding
-from tallyshed.sources import file_tasks
 from tallyshed.sources.feeds import Feed
-from tallyshed.workspace import stage, task_count
 
 BYTES_PER_TASK = 64 << 20
 FEWEST_BYTES_PER_TASK = 512 << 10
 # What opening a file costs, in bytes that could have been parsed instead.
 BYTES_PER_OPEN = 4 << 10
 
-SPLITTABLE_KINDS = ("lines", "blocks", "csv")
-
 
 def load_order(feed: Feed) -> list[Column | str]:
-    """The order of a feed's files and of their parts."""
-    return [_follows(feed), "file_id", "part_start"]
-
+    """The order of a feed's files."""
+    return [_follows(feed), "file_id"]
 
-def deal(files: DataFrame, feed: Feed, ordered: bool) -> tuple[DataFrame, bool]:
-    """The files spread evenly over tasks, and whether any was cut into parts.
 
-    If `ordered`, earlier tasks get earlier files.
-    """
+def deal(files: DataFrame, feed: Feed, ordered: bool) -> DataFrame:
+    """The files spread evenly over tasks. If `ordered`, earlier tasks get earlier files."""
     cost = F.col("byte_count") + BYTES_PER_OPEN
-    is_large = F.col("file_kind").isin(*SPLITTABLE_KINDS) & (F.col("byte_count") > BYTES_PER_TASK)
-    work, leading_work, low, high, any_large = files.agg(
+    work, leading_work, low, high = files.agg(
         F.sum(cost),
         F.sum(F.when(_follows(feed), 0).otherwise(cost)),
         F.min("file_id"),
         F.max("file_id"),
-        F.max(is_large),
     ).first()
     if work is None:
-        return files, False
+        return files
 
     cores = files.sparkSession.sparkContext.defaultParallelism
     share = min(BYTES_PER_TASK, max(FEWEST_BYTES_PER_TASK, math.ceil(work / cores)))
@@ -51,51 +41,13 @@ def deal(files: DataFrame, feed: Feed, ordered: bool) -> tuple[DataFrame, bool]:
         # Moving these rows moves the bytes, and the splits of a large table are even already.
         if ordered or tasks <= cores:
             files = files.repartitionByRange(tasks, _follows(feed), "file_id")
-        return files, False
+        return files
 
     grouped, span = files.withColumn("follows", _follows(feed)), Span(low, high)
     placed = with_preceding(grouped, ["follows"], "file_id", {"ahead": total(cost)}, span)
     ahead = F.col("ahead") + F.when(F.col("follows"), leading_work).otherwise(0)
-    if any_large:
-        placed, ahead = _cut(placed, is_large), ahead + F.col("part_start")
-    return placed.repartitionById(tasks, F.floor(ahead / share).cast("int")), any_large
-
-
-def renumber_across_parts(records: DataFrame) -> DataFrame:
-    """Make `record_no`, which each part counted from 1, count through the whole file."""
-    part, number = ["file_id", "part_start"], F.col("record_no")
-    sizes = records.groupBy(*part).agg(F.max(number).alias("size"))
-    starts = sizes.select(*part, _over_earlier_parts("size").alias("earlier")).filter("earlier > 0")
-    shift = F.zeroifnull(F.when(number > 0, F.col("earlier")))
-    # Staged, so that Spark knows how small they are and need not shuffle the records.
-    joined = records.join(stage(starts, "part-starts"), part, "left")
-    return joined.withColumn("record_no", number + shift).drop("earlier")
+    return placed.repartitionById(tasks, F.floor(ahead / share).cast("int"))
 
 
 def _follows(feed: Feed) -> Column:
     return F.col("file_kind") != (feed.first_kind or "")
-
-
-def _cut(files: DataFrame, is_large: Column) -> DataFrame:
-    """One row per part, with `part_start`, `part_end` and whether it starts `in_quotes`."""
-    last_start = F.when(is_large, F.col("byte_count") - 1).otherwise(0)
-    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), last_start, F.lit(BYTES_PER_TASK)))
-    parts = files.withColumn("part_start", starts).withColumn(
-        "part_end", F.when(is_large, F.col("part_start") + BYTES_PER_TASK)
-    )
-    # A line break ends a CSV record only after an even number of quotes, so those are counted
-    # first. A file that breaks this rule with a lone quote in an unquoted field fails the load.
-    counted = (
-        parts.filter(is_large & (F.col("file_kind") == "csv"))
-        .select("file_id", "part_start", "part_end", "location")
-        .repartition(task_count(files.sparkSession), "file_id", "part_start")
-        .mapInArrow(file_tasks.count_quotes, "file_id bigint, part_start bigint, quotes bigint")
-    )
-    in_quotes = (_over_earlier_parts("quotes") % 2 == 1).alias("in_quotes")
-    part = ["file_id", "part_start"]
-    return parts.join(counted.select(*part, in_quotes), part, "left")
-
-
-def _over_earlier_parts(column: str) -> Column:
-    parts = Window.partitionBy("file_id").orderBy("part_start")
-    return F.sum(column).over(parts.rowsBetween(Window.unboundedPreceding, -1))

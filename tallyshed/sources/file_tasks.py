@@ -4,10 +4,8 @@ Spark's own readers silently skip every file whose name starts with `_`, even wh
 path. Suppliers do use such names, so tasks reach the files through Arrow's file systems.
 """
 
-import codecs
-import io
+import hashlib
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -27,11 +25,6 @@ WRITE_BUFFER_BYTES = 1 << 18
 REMOTE_REQUESTS = 16
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# The columns that say where a file's bytes are. The last two come only with parts of files.
-SOURCE_COLUMNS = ("payload", "location", "part_end", "in_quotes")
-_LEAD_BYTES = 64
-_BLOCK_END = re.compile(rb"=====\r?\n")
-
 
 class FileSystems(dict):
     """Arrow file systems by `scheme://authority`, each opened once per task."""
@@ -49,6 +42,10 @@ class FileSystems(dict):
         filesystem, path = self.locate(location)
         return filesystem.open_input_file(path)
 
+    def read(self, location: str) -> bytes:
+        with self.open(location) as file:
+            return file.read()
+
     @contextmanager
     def create(self, location: str) -> Iterator[pa.NativeFile]:
         # Written aside and renamed, so a second attempt of the task never truncates a file in use.
@@ -65,54 +62,6 @@ class FileSystems(dict):
             file.write(payload)
 
 
-def _read_part(file: pa.NativeFile, part: dict, delimiter: bytes) -> bytes:
-    """The whole records that belong to a part of a file; a CSV part gets the header too."""
-    kind, start, end = part["file_kind"], part["part_start"], part["part_end"]
-    inside, in_quotes = file.read_at(end - start, start), bool(part["in_quotes"])
-    if kind == "csv":
-        lead = file.read_at(min(start, _LEAD_BYTES), max(0, start - _LEAD_BYTES))
-        in_context = lead + inside + _up_to_border(file, "lines", end, False)
-        if _has_stray_quote(in_context, in_quotes ^ _odd_quotes(lead), delimiter):
-            raise ValueError(
-                f"{part['location']} has a lone quote in an unquoted field, so it cannot be read"
-                " in parts; quote that field or deliver smaller files"
-            )
-    records = inside + _up_to_border(file, kind, end, in_quotes ^ _odd_quotes(inside))
-    if start == 0:
-        return records
-    header = _up_to_border(file, kind, 0, False) if kind == "csv" else b""
-    return header + records[len(_up_to_border(file, kind, start, in_quotes)) :]
-
-
-def _odd_quotes(data: bytes) -> bool:
-    return data.count(b'"') % 2 == 1
-
-
-def _has_stray_quote(data: bytes, in_quotes: bool, delimiter: bytes) -> bool:
-    """Whether a quote inside an unquoted field has no partner within that field."""
-    pieces = data.removeprefix(codecs.BOM_UTF8).replace(b'""', b"").split(b'"')[in_quotes:]
-    borders = (delimiter, b"\n")
-    return any(
-        before and not before.endswith(borders) and any(border in quoted for border in borders)
-        for before, quoted in zip(pieces[::2], pieces[1::2])
-    )
-
-
-def _up_to_border(file: pa.NativeFile, kind: str, start: int, in_quotes: bool) -> bytes:
-    """The bytes from an offset up to the first place after it where a record is sure to begin."""
-    if start >= file.size():
-        return b""
-    lines = []
-    for line in io.BufferedReader(file.get_stream(start, file.size() - start)):
-        lines.append(line)
-        in_quotes ^= _odd_quotes(line)
-        # The first line may be the tail of a longer one, so it cannot be taken for a block's end.
-        ends_block = len(lines) > 1 and _BLOCK_END.fullmatch(line)
-        if {"lines": True, "csv": not in_quotes, "blocks": ends_block}[kind]:
-            break
-    return b"".join(lines)
-
-
 def _for_each(action, locations: list[str], *arguments: list) -> list:
     if all(location.startswith("file:") for location in locations):
         return list(map(action, locations, *arguments))
@@ -150,39 +99,31 @@ def write_files(batches: Batches) -> Batches:
         yield batch.drop_columns(["location", "payload"])
 
 
-def count_quotes(batches: Batches) -> Batches:
-    """Replace each part's `part_end` and `location` by the number of `quotes` in it."""
+def add_digests(batches: Batches) -> Batches:
+    """Add the SHA-256 `digest` of the file at each row's `location`."""
     systems = FileSystems()
 
-    def count(part: dict) -> int:
-        with systems.open(part["location"]) as file:
-            start = part["part_start"]
-            return file.read_at(part["part_end"] - start, start).count(b'"')
+    def digest(location: str) -> str:
+        return hashlib.sha256(systems.read(location)).hexdigest()
 
     for batch in batches:
-        quotes = pa.array(map(count, batch.to_pylist()), pa.int64())
-        yield batch.drop_columns(["part_end", "location"]).append_column("quotes", quotes)
+        digests = _for_each(digest, batch["location"].to_pylist())
+        yield batch.append_column("digest", pa.array(digests, pa.string()))
 
 
-def fetch_as_text(batches: Batches, trusted: bool, delimiter: str) -> Batches:
-    """Replace the `SOURCE_COLUMNS` by the bytes of each file's text, or else by its `problem`."""
+def fetch_as_text(batches: Batches, trusted: bool) -> Batches:
+    """Replace each file's `payload` or `location` by the bytes of its text, or else its `problem`."""
     systems, rewrite = FileSystems(), json_rewriter(trusted)
-
-    def read(location: str, row: dict) -> bytes:
-        with systems.open(location) as file:
-            return _read_part(file, row, delimiter.encode()) if row.get("part_end") else file.read()
-
     for batch in batches:
-        sources = [name for name in batch.schema.names if name in SOURCE_COLUMNS]
+        source = "payload" if "payload" in batch.schema.names else "location"
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
             files = batch.slice(start, FILES_PER_BATCH)
-            if "payload" in sources:
-                payloads = files["payload"].to_pylist()
-            else:
-                payloads = _for_each(read, files["location"].to_pylist(), files.to_pylist())
+            payloads = files[source].to_pylist()
+            if source == "location":
+                payloads = _for_each(systems.read, payloads)
             texts, problems = zip(*map(rewrite, files["file_kind"].to_pylist(), payloads))
             yield (
-                files.drop_columns(sources)
+                files.drop_columns([source])
                 .append_column("payload", pa.array(texts, pa.binary()))
                 .append_column("problem", pa.array(problems, pa.string()))
             )

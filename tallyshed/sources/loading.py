@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyshed.operators.conform import conform
 from tallyshed.operators.numbering import number_as_laid_out
 from tallyshed.operators.projection import with_computed
-from tallyshed.sources.dealing import deal, load_order, renumber_across_parts
+from tallyshed.sources.dealing import deal, load_order
 from tallyshed.sources.feeds import Feed
 from tallyshed.sources.records import files_of, read_fields, record_text
 from tallyshed.workspace import stage
@@ -68,7 +68,7 @@ def load(
         strict: raise `BadDelivery` instead of setting anything aside.
         trusted: let pickles name classes and functions. That code then runs.
     """
-    dealt, in_parts = deal(files_of(delivery, feed), feed, ordered=bool(id_column))
+    dealt = deal(files_of(delivery, feed), feed, ordered=bool(id_column))
     checked = check(dealt, feed, trusted)
 
     sound = F.isnull("reason")
@@ -77,13 +77,8 @@ def load(
         staged = number_as_laid_out(ordered, id_column, first_id, among=sound)
     else:
         staged = stage(checked, "loaded")
-    if in_parts:
-        staged = renumber_across_parts(staged)
 
     rejected = staged.filter(~sound).select(*REJECT_COLUMNS)
-    if in_parts:
-        # Every part of an unreadable file reports it.
-        rejected = rejected.distinct()
     if strict and (first := rejected.orderBy(*POSITION).first()):
         raise BadDelivery(
             f"{first.file_name}, record {first.record_no}: {first.reason}: {first.record}"

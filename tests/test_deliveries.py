@@ -6,13 +6,12 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
 
 from tallyshed.sources import dealing, feeds
 from tallyshed.sources.deliveries import from_folder, unpack
 from tallyshed.sources.loading import BadDelivery, load
 from tallyshed.sources.tables import ARCHIVE
-from tests.compare import largest_share, rows_of
+from tests.compare import rows_of
 from tests.samples import delivery, frame, pack
 
 
@@ -83,12 +82,12 @@ def test_ids_stay_dense_and_in_order_across_many_tasks(spark, tmp_path, monkeypa
     ],
     ids=["lines", "blocks", "csv"],
 )
-def test_a_large_file_loads_the_same_in_parts(
+def test_a_file_larger_than_a_task_loads_the_same(
     spark, tmp_path, monkeypatch, feed, suffix, header, pieces
 ):
-    longer_than_a_part = '"' + "long\n" * 30 + '"\n' if suffix == "csv" else "long" * 40 + "\n"
+    long_record = '"' + "long\n" * 30 + '"\n' if suffix == "csv" else "long" * 40 + "\n"
     body = random.Random(1).choices(pieces, k=60)
-    text = header + "".join([*body[:30], longer_than_a_part, *body[30:]]).rstrip()
+    text = header + "".join([*body[:30], long_record, *body[30:]]).rstrip()
     small = header + pieces[0]
     contents = {f"{n}.{suffix}": content for n, content in enumerate([small, text, small])}
     files = from_folder(spark, write(tmp_path, contents))
@@ -96,19 +95,24 @@ def test_a_large_file_loads_the_same_in_parts(
 
     monkeypatch.setattr(dealing, "BYTES_PER_TASK", 41)
     monkeypatch.setattr(dealing, "BYTES_PER_OPEN", 1)
-    in_parts = load(files, feed, "id")
+    oversized = load(files, feed, "id")
 
-    assert largest_share(dealing.deal(files, feed, ordered=True)[0]) < 0.2
-    assert rows_of(in_parts.accepted) == rows_of(whole.accepted)
-    assert rows_of(in_parts.rejected) == rows_of(whole.rejected)
+    assert rows_of(oversized.accepted) == rows_of(whole.accepted)
+    assert rows_of(oversized.rejected) == rows_of(whole.rejected)
 
 
-def test_a_large_csv_that_cannot_be_cut_safely_fails_the_load(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dealing, "BYTES_PER_TASK", 41)
+@pytest.mark.parametrize("bytes_per_task", [41, dealing.BYTES_PER_TASK])
+def test_a_lone_quote_loads_and_a_bad_byte_loads_nothing_at_any_size(
+    spark, tmp_path, monkeypatch, bytes_per_task
+):
+    monkeypatch.setattr(dealing, "BYTES_PER_TASK", bytes_per_task)
     monkeypatch.setattr(dealing, "BYTES_PER_OPEN", 1)
     text = 'name,method\n5" disk,remove\n' + '"a\nb",remove\n' * 9
-    with pytest.raises(PythonException, match="lone quote"):
-        load(from_folder(spark, write(tmp_path, {"log.csv": text})), feeds.CHANGES)
+    (tmp_path / "2.csv").write_bytes(text.encode() + b"\xff,remove\n")
+    loaded = load(from_folder(spark, write(tmp_path, {"1.csv": text})), feeds.CHANGES)
+    names = rows_of(loaded.accepted.select("file_id", "product_name"))
+    assert names == [(1, '5" disk'), *[(1, "a\nb")] * 9]
+    assert rows_of(loaded.rejected.select("file_id", "reason")) == [(2, "unreadable")]
 
 
 def test_the_quarantine_holds_each_record_in_full(spark):
