@@ -12,7 +12,7 @@ from tallyshed.sinks.json_shapes import (
     as_tuple,
     json_array,
     json_lines,
-    json_pages,
+    json_long_array,
 )
 from tallyshed.sinks.store import Draft
 from tallyshed.workspace import side_by_side
@@ -62,14 +62,14 @@ FORMATS: dict[str, Format] = {
     "top_viewed": json_array,
     "well_rated": json_array,
     "rating_stats": json_lines,
-    "genre_frequency": json_pages,
+    "genre_frequency": json_long_array,
     "listing": _labelled(LISTING_LABELS),
     "genre_prices": _labelled(GENRE_LABELS),
     "price_extremes": _extremes,
     "first_songs": json_array,
     "first_matching_songs": json_array,
     "song_stats": _statistics,
-    "song_frequency": json_pages,
+    "song_frequency": json_long_array,
     "category_frequency": json_lines,
     "top_updated": lambda rows: json_array(rows, as_tuple("product_name", "update_counter")),
     "price_by_category": _tuples(),

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-ROWS_PER_ARRAY = 10_000
-
 
 def as_object(*columns: Column | str) -> Column:
     """The columns as one JSON object; a struct becomes a nested object."""
@@ -42,19 +40,16 @@ def json_array(top: DataFrame, shape: Column | None = None) -> DataFrame:
     return top.select(_element(top, shape)).coalesce(1).agg(_joined_elements())
 
 
-def json_pages(ranked: DataFrame, shape: Column | None = None) -> DataFrame:
-    """`json_array` for a ranking of any length: after `ROWS_PER_ARRAY` rows a new line starts."""
-    page = F.expr(f"(rank_no - 1) div {ROWS_PER_ARRAY}").alias("page")
-    first_page = ranked.sparkSession.range(1, numPartitions=1).toDF("page")
-    return (
-        ranked.select(page, _element(ranked, shape))
-        .unionByName(first_page, allowMissingColumns=True)
-        .repartitionByRange("page")
-        .groupBy("page")
-        .agg(_joined_elements())
-        .sortWithinPartitions("page")
-        .select("value")
-    )
+def json_long_array(ranked: DataFrame, shape: Column | None = None) -> DataFrame:
+    """`json_array` for a ranking of any length, with an element on each line.
+
+    Tasks write ranges of ranks, so their files joined in name order are the one array.
+    """
+    comma = F.when(F.col("element.rank_no") > 1, ",").otherwise("")
+    elements = ranked.select(_element(ranked, shape))
+    lines = elements.select("element.rank_no", F.concat(comma, "element.text").alias("value"))
+    brackets = ranked.sparkSession.sql(f"VALUES (0L, '['), ({2**63 - 1}L, ']')")
+    return lines.union(brackets).orderBy("rank_no").select("value")
 
 
 def parse_tuples(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -61,10 +61,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
-def report_lines(version: Version, name: str) -> list:
-    """The JSON value on each line of a report, with its files taken in name order."""
+def report_bytes(version: Version, name: str) -> bytes:
+    """The files of a report, joined in name order."""
     files = sorted(Path(version.report_folder(name).removeprefix("file:")).glob("part-*"))
-    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    return b"".join(file.read_bytes() for file in files)
+
+
+def report_lines(version: Version, name: str) -> list:
+    """The JSON value on each line of a report."""
+    return [json.loads(line) for line in report_bytes(version, name).splitlines()]
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyshed import workspace
-from tallyshed.sinks.json_shapes import as_tuple, json_lines, json_pages
-from tests.compare import report_lines, rows_of
+from tallyshed.sinks.json_shapes import as_tuple, json_lines, json_long_array
+from tests.compare import largest_share, report_bytes, report_lines, rows_of
 from tests.samples import frame
 
 PAIRS = "key string, amount bigint"
@@ -93,14 +93,13 @@ def test_json_keeps_nulls_types_and_text(spark):
     assert "я" in objects[0] and "я" in tuples[0]
 
 
-@pytest.mark.parametrize("size, lengths", [(0, [0]), (3, [3]), (25_000, [10_000, 10_000, 5_000])])
-def test_arrays_are_in_rank_order_and_of_bounded_length(spark, store, no_broadcasts, size, lengths):
-    ranked = spark.range(size).selectExpr("id + 1 AS rank_no", "id").repartition(5)
+@pytest.mark.parametrize("size", [0, 3, 25_000])
+def test_a_ranking_of_any_length_is_one_array(spark, store, no_broadcasts, size):
+    lines = json_long_array(spark.range(size).selectExpr("id + 1 AS rank_no", "id").repartition(5))
     with store.publishing() as draft:
-        draft.write(reports={"r": json_pages(ranked)})
-    arrays = report_lines(store.current(), "r")
-    assert list(map(len, arrays)) == lengths
-    assert [element["id"] for array in arrays for element in array] == list(range(size))
+        draft.write(reports={"r": lines})
+    assert json.loads(report_bytes(store.current(), "r")) == [{"id": n} for n in range(size)]
+    assert size < 1000 or largest_share(lines) < 0.3
 
 
 def test_stages_go_to_the_configured_folder_and_temporary_ones_are_removed(spark):
