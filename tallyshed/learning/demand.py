@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshed.operators.dimensions import attach
@@ -25,8 +25,6 @@ HALF_LIFE = 52
 PRIOR_SALES = 5.0
 # The chain's present level is its mean over this many weeks.
 LEVEL_WEEKS = 8
-# Sales dated after so many silent weeks are taken for typing errors, unless they have this share.
-STRAY_GAP, STRAY_SHARE = 26, 0.1
 # Standard deviations of stock above the expected demand, enough about nine times in ten.
 SAFETY_FACTOR = 1.28
 
@@ -38,14 +36,22 @@ Volumes = Mapping[int, int]
 
 
 def forecast_demand(
-    draft: Draft, books: DataFrame, sales: DataFrame, weeks: int = WEEKS_AHEAD
+    draft: Draft,
+    books: DataFrame,
+    sales: DataFrame,
+    weeks: int = WEEKS_AHEAD,
+    as_of: date | None = None,
 ) -> None:
     """Write `forecast`, and as facts its error on the last weeks when those are held out.
 
+    The forecast starts with the first week that the sales up to `as_of`, by default today, do not
+    cover in full. Sales dated later are left out, and counted in the fact `sales_after_as_of`.
     `stock_needed` covers the demand from the first forecast week to the end of the row's week.
     """
-    weekly = stage(weekly_sales(books, sales), "weekly-sales")
-    volumes, start = _calendar(weekly)
+    as_of = as_of or date.today()
+    counted = stage(weekly_sales(books, sales, as_of), "weekly-sales")
+    volumes, start, too_late = _calendar(counted)
+    weekly = counted.filter(F.isnotnull("week"))
     _, errors = side_by_side(
         draft.spark,
         [
@@ -53,13 +59,17 @@ def forecast_demand(
             lambda: backtest(weekly, volumes, start - weeks, weeks),
         ],
     )
-    draft.facts.update(errors)
+    draft.facts.update(errors, as_of=as_of.isoformat(), sales_after_as_of=too_late)
 
 
-def weekly_sales(books: DataFrame, sales: DataFrame) -> DataFrame:
-    """Dated sales of catalogue titles per title, shop and `week`, and the `last_day` among them."""
+def weekly_sales(books: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
+    """Dated sales of catalogue titles per title, shop and `week`, and the `last_day` among them.
+
+    The week is null for sales after `as_of`.
+    """
     day = F.datediff("sale_day", F.lit(WEEK_ZERO))
-    weeks = dated(sales).groupBy("title", "place", F.floor(day / 7).alias("week"))
+    week = F.when(F.col("sale_day") <= as_of, F.floor(day / 7))
+    weeks = dated(sales).groupBy("title", "place", week.alias("week"))
     counts = weeks.agg(F.count("*").alias("sale_count"), F.max(day).alias("last_day"))
     return in_catalogue(counts, books)
 
@@ -131,20 +141,14 @@ def _shares(weekly: DataFrame, past: Volumes, start: int) -> DataFrame:
     return sized.select("title", "place", (smoothed / chain).alias("share"))
 
 
-def _calendar(weekly: DataFrame) -> tuple[Volumes, int]:
-    """The chain's sales per week, and the first week that the sales do not cover in full."""
+def _calendar(weekly: DataFrame) -> tuple[Volumes, int, int]:
+    """The chain's sales per week, the first week not covered in full, and the sales in no week."""
     figures = F.sum("sale_count").alias("volume"), F.max("last_day").alias("last_day")
-    weeks = sorted(weekly.groupBy("week").agg(*figures).collect())
-    stretches: list[list[Row]] = []
-    for row in weeks:
-        if not stretches or row.week - stretches[-1][-1].week > STRAY_GAP:
-            stretches.append([])
-        stretches[-1].append(row)
-
-    sizes = [sum(row.volume for row in stretch) for stretch in stretches]
-    real = (rows for rows, size in zip(stretches, sizes) if size >= STRAY_SHARE * max(sizes))
-    last_day = max((rows[-1].last_day for rows in real), default=0)
-    return {row.week: row.volume for row in weeks}, (last_day + 1) // 7
+    weeks = weekly.groupBy("week").agg(*figures).collect()
+    volumes = {row.week: row.volume for row in weeks}
+    too_late = volumes.pop(None, 0)
+    last_day = max((row.last_day for row in weeks if row.week is not None), default=0)
+    return volumes, (last_day + 1) // 7, too_late
 
 
 def _chain_volume(past: Volumes, start: int, ahead: int) -> float:

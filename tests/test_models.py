@@ -145,6 +145,21 @@ def test_the_forecast_follows_steady_sellers_and_the_season(spark, store):
         assert sold == pytest.approx(rates[title, place] * (3 if week == 121 else 1), rel=0.1)
 
 
+@pytest.mark.parametrize(
+    "as_of, start, left_out", [(None, date(2023, 9, 25), 1), (date(2023, 9, 18), date(2023, 9, 18), 6)]
+)
+def test_sales_after_a_closure_count_and_later_dates_are_reported(
+    spark, store, as_of, start, left_out
+):
+    sundays = [date(2023, 9, 24) - timedelta(weeks=back) for back in [*range(9), *range(39, 143)]]
+    sales = [("a", 1, "web", f"{day:%m/%d/%Y}") for day in sundays * 5 + [date(9999, 12, 31)]]
+    tables = frame(spark, "title string", [("a",)]), frame(spark, "book_sales", sales)
+    version = publish(store, demand.forecast_demand, *tables, as_of=as_of)
+    weeks = rows_of(version.table("forecast").select("week_start"))
+    assert weeks == [(start + timedelta(weeks=ahead),) for ahead in range(4)]
+    assert version.facts["sales_after_as_of"] == left_out
+
+
 def test_the_forecast_beats_repeating_the_last_weeks(spark, store, folders):
     tables = read_tables(spark, folders["medium"], "books", "book_sales")
     facts = publish(store, demand.forecast_demand, *tables).facts
