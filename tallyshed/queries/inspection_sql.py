@@ -85,11 +85,6 @@ SELECT file_id, record_no, coalesce(product_name, 'Unknown') AS product_name,
 FROM ({SCAN_KV_BLOCKS})
 """
 
-PARSE_BOOL_ANY_CASE = f"""
-SELECT spelling, count(*) AS frequency, coalesce(lower(spelling) = 'true', false) AS flag
-FROM (SELECT {block_value("explicit")} AS spelling FROM {blocks("song_files")}) GROUP BY spelling
-"""
-
 PARSE_BOOL_EXACT = f"""
 SELECT is_available AS spelling, count(*) AS frequency,
        coalesce(is_available = 'True', false) AS flag

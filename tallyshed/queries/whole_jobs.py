@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyshed.jobs.runner import JOBS, job_store, run_job, run_jobs
+from tallyshed.operators.reports import resolve
 from tallyshed.queries.support import restore
 from tallyshed.sinks.store import Version
 from tallyshed.sources.feeds import DELIVERIES
@@ -41,14 +42,17 @@ def book_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def songs_job(spark: SparkSession, data_dir: str, **options: Column | str | int) -> DataFrame:
     """Load songs of three formats into one numbered table and deliver its four reports.
 
-    The options are those of `tallyshed.jobs.songs.run`: columns, predicate and limits.
+    The options are those of `tallyshed.jobs.songs.run`: columns, predicate and limits. A listed
+    song's figure is the value that it was sorted by, or null if that is no number.
     """
     table = _run(spark, data_dir, "songs_job", **options).table
     first, matching, null = table("first_songs"), table("first_matching_songs"), F.lit(None)
+    by = resolve(first, options.get("sort_by", "duration_ms"))
+    matching_by = resolve(matching, options.get("matching_sort_by", "release_year"))
     return _digest(
         "report string, item bigint, song_id bigint, label string, figure double",
-        shortest=first.select("rank_no", "song_id", "song", "duration_ms"),
-        after_2000=matching.select("rank_no", "song_id", "song", "release_year"),
+        shortest=first.select("rank_no", "song_id", "song", by),
+        after_2000=matching.select("rank_no", "song_id", "song", matching_by),
         tempo_stats=_itemised(table("song_stats")).select("item", null, "label", "figure"),
         genre_frequency=table("song_frequency").select("rank_no", null, "category", "frequency"),
     )
@@ -98,7 +102,7 @@ def _run(spark: SparkSession, data_dir: str, name: str, **options: object) -> Ve
 def _digest(schema: str, **reports: DataFrame) -> DataFrame:
     """Several reports in one table, each under its name; their columns go by position."""
     target = StructType.fromDDL(schema)
-    typed = [F.col(field.name).cast(field.dataType) for field in target]
+    typed = [F.col(field.name).try_cast(field.dataType) for field in target]
     named = (rows.select(F.lit(name), "*").toDF(*target.names) for name, rows in reports.items())
     return reduce(DataFrame.union, (rows.select(*typed) for rows in named))
 

@@ -37,6 +37,16 @@ def union_sources(data_dir):
     return [(kind, *row) for kind in kinds for row in plain.songs(data_dir, kind)[0]]
 
 
+def parse_bool_any_case(data_dir):
+    spellings = Counter()
+    for _, kind, _, records in plain.files(data_dir, "song_files"):
+        for record in records or []:
+            if kind != "lines" or len(record) == len(plain.SONG_KEYS):
+                value = record[7] if kind == "lines" else record.get("explicit")
+                spellings[str(value).lower() if isinstance(value, bool) else value] += 1
+    return [(text, count, (text or "").lower() == "true") for text, count in spellings.items()]
+
+
 def songs_rejects(data_dir):
     return plain.songs(data_dir)[1]
 
