@@ -44,6 +44,9 @@ def _run(arguments: argparse.Namespace) -> None:
         if name not in given:
             raise UsageError(f"{qualified} does not start with one of the jobs to run")
         given[name].append((option, text))
+    for name in given:
+        if arguments.append and "append" in inspect.signature(JOBS[name].run).parameters:
+            given[name].append(("append", "true"))
     options = {name: _options(JOBS[name].run, pairs) for name, pairs in given.items()}
     spark = _session(arguments)
     run_jobs(spark, arguments.input, arguments.output, arguments.jobs, options, arguments.force)
@@ -123,6 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS), help="default: all")
     run.add_argument("--set", help="a job's option, as in songs_job.limit=10", **pairs)
     run.add_argument("--force", action="store_true", help="also run jobs that have finished")
+    run.add_argument(
+        "--append",
+        action="store_true",
+        help="keep the stored songs and products: add new files and apply new logs to them",
+    )
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[result], help="query the tables that jobs published")

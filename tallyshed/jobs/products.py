@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshed.jobs.ledger import ledger_rows, unseen_files
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.operators.numbering import with_row_ids
 from tallyshed.plans import changes, log_checks
@@ -23,9 +24,10 @@ class BadChange(ValueError):
     """A strict run met a change with a malformed param or a fractional quantity."""
 
 
-def create_products(draft: Draft) -> None:
+def create_products(draft: Draft, part: str | None = None) -> None:
     """Declare the `product` table unless it exists. New products have had no update."""
-    draft.create("product", SCHEMAS["products"], defaults={"update_counter": 0}, key=["product_id"])
+    defaults = {"update_counter": 0}
+    draft.create("product", SCHEMAS["products"], defaults=defaults, key=["product_id"], part=part)
 
 
 def replace_products(draft: Draft, delivery: DataFrame) -> None:
@@ -106,26 +108,50 @@ def export_products(draft: Draft, products: DataFrame) -> None:
     draft.write(reports={"product_export": json_lines(products, as_tuple(*EXPORT_COLUMNS))})
 
 
-def run(draft: Draft, delivery: DataFrame, delimiter: str = ",", strict: bool = False) -> None:
+def run(
+    draft: Draft,
+    delivery: DataFrame,
+    delimiter: str = ",",
+    strict: bool = False,
+    append: bool = False,
+) -> None:
     """Load the products, apply the delivered log to them, and write the four reports.
 
-    The table is rebuilt from the delivery, so a rerun applies no change twice.
+    The tables are rebuilt from the delivery. With `append` they stay: products in files not seen
+    before are added, and logs not seen before are applied to all. No rerun applies a change twice.
     """
-    stock, _ = side_by_side(
+    if not append:
+        quarantines = ("product_quarantine", "log_quarantine", "change_quarantine")
+        draft.drop("product", "change", "product_file", *quarantines)
+        draft.facts.pop("issued", None)
+    last_id, last_seq = draft.facts.get("issued", (0, 0))
+    options = f"{delimiter=}"
+    fresh = unseen_files(draft, "product_file", delivery, options)
+    stock, log = side_by_side(
         draft.spark,
         [
-            lambda: load(delivery, PRODUCTS, "product_id"),
-            lambda: replace_log(draft, delivery, delimiter),
+            lambda: load(fresh, PRODUCTS, "product_id", first_id=last_id + 1),
+            lambda: load(fresh, replace(CHANGES, delimiter=delimiter), "seq", first_id=last_seq + 1),
         ],
     )
-    counter = F.lit(0).cast("bigint").alias("update_counter")
-    opening = stock.accepted.select("product_id", *PRODUCTS.columns, counter)
+    if strict:
+        require_good_params(log.accepted)
     create_products(draft)
-    side_by_side(
+    added = stock.accepted.select("product_id", *PRODUCTS.columns, F.lit(0).alias("update_counter"))
+    updated = changes.apply_changes(draft.table("product").unionByName(added), log.accepted)
+    records = {
+        "change": log.accepted,
+        "product_file": ledger_rows(fresh, stock.rejected.union(log.rejected), options),
+        "product_quarantine": stock.rejected,
+        "log_quarantine": log.rejected,
+        "change_quarantine": changes.bad_params(log.accepted),
+    }
+    _, *draft.facts["issued"] = side_by_side(
         draft.spark,
         [
-            lambda: apply_log(draft, opening, draft.table("change"), strict),
-            lambda: draft.write(replace={"product_quarantine": stock.rejected}),
+            lambda: draft.write(replace={"product": updated}, append=records),
+            lambda: last_id + stock.accepted.count(),
+            lambda: last_seq + log.accepted.count(),
         ],
     )
     products = draft.table("product")

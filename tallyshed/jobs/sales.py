@@ -1,8 +1,8 @@
 """Jobs on book sales."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyshed.jobs.ledger import ledger_rows, unseen_files
 from tallyshed.jobs.reporting import FORMATS, write_reports
 from tallyshed.plans import sales as plans
 from tallyshed.sinks.store import Draft
@@ -14,25 +14,16 @@ from tallyshed.workspace import side_by_side
 
 
 def append_sales(draft: Draft, delivery: DataFrame, trusted: bool = False) -> None:
-    """Append to `sale` the files that `sale_file` does not list yet.
-
-    The rows and the list are published together, so no restart loses or repeats a file. An
-    unreadable file is quarantined once but stays off the list, so a repaired copy still loads.
-    """
+    """Append to `sale` the files that the ledger `sale_file` does not list with this content."""
     draft.create("sale", SCHEMAS["book_sales"])
-    draft.create("sale_file", "file_key string, file_name string")
-    fresh = files_of(delivery, SALES).join(draft.table("sale_file"), "file_key", "left_anti")
+    options = f"{trusted=}"
+    fresh = unseen_files(draft, "sale_file", files_of(delivery, SALES), options)
     loaded = load(fresh, SALES, trusted=trusted)
-
-    draft.create("sale_quarantine", loaded.rejected.schema)
-    unreadable = loaded.rejected.filter(F.col("reason") == "unreadable")
-    reported = draft.table("sale_quarantine")
-    unreported = loaded.rejected.join(reported, ["file_key", "record_no"], "left_anti")
     draft.write(
         append={
             "sale": loaded.accepted,
-            "sale_file": fresh.join(unreadable, "file_key", "left_anti"),
-            "sale_quarantine": unreported,
+            "sale_file": ledger_rows(fresh, loaded.rejected, options),
+            "sale_quarantine": loaded.rejected,
         }
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyshed.jobs.ledger import ledger_rows, unseen_files
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.operators.dimensions import attach, build_dimension
 from tallyshed.operators.numbering import greatest_id, with_row_ids
@@ -21,15 +22,22 @@ def replace_songs(draft: Draft, delivery: DataFrame) -> None:
 
 
 def append_songs(draft: Draft, delivery: DataFrame) -> int:
-    """Append the delivered songs to `song`, and return the first id that they were offered.
+    """Append the songs of the files that `song_file` lacks, and return the first id on offer.
 
     The greatest id ever issued is kept as a fact, so ids of songs since removed are never reused.
     """
     issued = draft.facts.get("last_song_id")
     if issued is None:
         issued = greatest_id(draft.table("song"), "song_id") if "song" in draft.tables else 0
-    loaded = load(delivery, SONGS, "song_id", first_id=issued + 1)
-    draft.write(append={"song": loaded.accepted, "song_quarantine": loaded.rejected})
+    fresh = unseen_files(draft, "song_file", delivery)
+    loaded = load(fresh, SONGS, "song_id", first_id=issued + 1)
+    draft.write(
+        append={
+            "song": loaded.accepted,
+            "song_file": ledger_rows(fresh, loaded.rejected),
+            "song_quarantine": loaded.rejected,
+        }
+    )
     draft.facts["last_song_id"] = issued + loaded.accepted.count()
     return issued + 1
 
@@ -63,9 +71,16 @@ def run(
     predicate: Expression = plans.RECENT,
     matching_sort_by: Expression = "release_year",
     matching_limit: int = plans.EARLIEST,
+    append: bool = False,
 ) -> None:
-    """Replace the song table and write its four reports, on the columns the caller chooses."""
-    replace_songs(draft, delivery)
+    """Replace the song table and write its four reports, on the columns the caller chooses.
+
+    With `append` the stored songs stay, and those of files not seen before are added.
+    """
+    if not append:
+        draft.drop("song", "song_file", "song_quarantine")
+        draft.facts.pop("last_song_id", None)
+    append_songs(draft, delivery)
     songs = draft.table("song").select("song_id", *SONGS.columns)
     frequencies = plans.category_frequency(songs, category)
     write_reports(

@@ -60,3 +60,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    filesystem, location = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]

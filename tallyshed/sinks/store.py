@@ -15,11 +15,11 @@ import bisect
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,8 @@ Frames = Mapping[str, DataFrame]
 # Upserts are kept beside a table until there are this many; then the table is written anew.
 MOST_UPSERTS = 16
 
+_PART = "table_part"
+
 
 class Version:
     """The tables, reports and facts of one version. Version 0 is the empty store."""
@@ -43,18 +45,22 @@ class Version:
         self.reports: dict[str, str] = commit.get("reports", {})
         self.facts: dict[str, object] = commit.get("facts", {})
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table."""
+    def table(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table, or of only some `parts` if it was created with a `part`."""
         entry = self.tables[name]
-        rows = self._read(entry["schema"], entry["folders"])
+        rows = self._read(entry["schema"], entry["folders"], parts)
         if not entry["upserts"]:
             return rows
-        key, upserts = entry["key"], self._read(_upsert_schema(entry), entry["upserts"])
+        key, upserts = entry["key"], self._read(_upsert_schema(entry), entry["upserts"], parts)
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("upsert_no")))
         live = upserts.withColumn("_age", age).filter("_age = 1 AND NOT deleted")
         replaced = [rows[column].eqNullSafe(upserts[column]) for column in key]
         return rows.join(upserts, replaced, "left_anti").unionByName(live.select(*rows.columns))
 
+    def parts_touched(self, name: str) -> Column:
+        """An aggregate that lists the parts of a table in which other rows would lie."""
+        return F.collect_set(F.expr(self.tables[name]["part"]))
+
     def report_folder(self, name: str) -> str:
         """The folder with a report's files."""
         return f"{self.root}/{self.reports[name]}"
@@ -63,10 +69,18 @@ class Version:
         """The lines of a report, in the column `value`."""
         return self.spark.read.text(self.report_folder(name))
 
-    def _read(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _read(self, schema: str, folders: Sequence[str], parts: Collection[int] | None) -> DataFrame:
+        places = [f"{self.root}/{folder}" for folder in folders]
+        if parts is not None:
+            wanted = {f"{_PART}={part}" for part in parts}
+            places = [
+                f"{place}/{name}"
+                for place in places
+                for name in wanted.intersection(paths.names_in(self.spark, place))
+            ]
+        if not places:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+        return self.spark.read.schema(schema).parquet(*places, recursiveFileLookup=True)
 
 
 class Draft(Version):
@@ -83,12 +97,20 @@ class Draft(Version):
         *,
         defaults: Mapping[str, object] | None = None,
         key: Sequence[str] = (),
+        part: str | None = None,
     ) -> None:
         """Declare an empty table unless it exists.
 
         `defaults` fill the columns that appended rows lack, and `key` is what upserts go by.
+        `part` is SQL for an integer of bounded range that depends on the key alone, if there is
+        one. Each value gets its own subfolders, which can be read without the others.
         """
-        self.tables.setdefault(name, _entry(schema, defaults or {}, key))
+        self.tables.setdefault(name, _entry(schema, defaults or {}, key, part))
+
+    def drop(self, *names: str) -> None:
+        """Leave tables out of this version, if they exist."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def truncate(self, name: str) -> None:
         """Empty a table and keep its definition."""
@@ -129,7 +151,7 @@ class Draft(Version):
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         earlier = self.tables.get(name, {"defaults": {}, "key": []})
-        entry = _entry(rows.schema, earlier["defaults"], earlier["key"])
+        entry = _entry(rows.schema, earlier["defaults"], earlier["key"], earlier.get("part"))
         entry["folders"].append(self._parquet(name, rows))
         self.tables[name] = entry
 
@@ -156,7 +178,11 @@ class Draft(Version):
         folder = f"{self.folder}/tables/{name}"
         if paths.exists(self.spark, f"{self.root}/{folder}"):
             folder += f"-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        writer = rows.write
+        if part := self.tables.get(name, {}).get("part"):
+            gathered = rows.withColumn(_PART, F.expr(part)).hint("rebalance", _PART)
+            writer = gathered.write.partitionBy(_PART)
+        writer.parquet(f"{self.root}/{folder}")
         return folder
 
 
@@ -214,9 +240,12 @@ class Store:
         return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
 
 
-def _entry(schema: str | StructType, defaults: Mapping[str, object], key: Sequence[str]) -> dict:
+def _entry(
+    schema: str | StructType, defaults: Mapping[str, object], key: Sequence[str], part: str | None
+) -> dict:
     ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-    return {"schema": ddl, "defaults": {**defaults}, "key": [*key], "folders": [], "upserts": []}
+    definition = {"schema": ddl, "defaults": {**defaults}, "key": [*key], "part": part}
+    return definition | {"folders": [], "upserts": []}
 
 
 def _upsert_schema(entry: Mapping) -> str:

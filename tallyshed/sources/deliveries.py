@@ -4,6 +4,9 @@ Every delivery has `file_id` (its order), `file_key` (what the file is known by
 to the next), `file_name`, `file_kind`, `byte_count` and `revision` (a number that changes with the
 content). One that lies in a folder also has the file's `location`, and one that lies in an archive
 table its `payload`. No file is opened until its records are read, so filtering is cheap.
+
+In an archive or a manifest the revision changes with nothing but the content, and so serves as its
+`digest`. In a plain folder it is a timestamp, and `with_digests` has to read the files.
 """
 
 from functools import partial
@@ -43,6 +46,7 @@ def from_archive(archive: DataFrame) -> DataFrame:
             "file_key": F.col("file_id").cast("string"),
             "byte_count": F.octet_length("payload").cast("bigint"),
             "revision": F.xxhash64("payload"),
+            "digest": F.hex(F.xxhash64("payload")),
         }
     )
 
@@ -64,10 +68,18 @@ def from_folder(spark: SparkSession, folder: str) -> DataFrame:
         {
             "file_key": F.col("file_id").cast("string"),
             "location": F.concat(F.lit(f"{root}/"), "path"),
+            "digest": F.hex(F.zeroifnull("revision")),
         }
     ).drop("path")
 
 
+def with_digests(files: DataFrame) -> DataFrame:
+    """Read files that lie in a folder, and add the `digest` of each."""
+    spread = files.repartition(task_count(files.sparkSession), "location")
+    schema = f"{files.schema.toDDL()}, digest string"
+    return stage(spread.mapInArrow(file_tasks.add_digests, schema), "digests")
+
+
 def unpack(archive: DataFrame, folder: str) -> None:
     """Restore an archived delivery to a new folder, byte for byte, with a manifest.
 

@@ -4,6 +4,7 @@ The files, and the failures that stop a job, are made up for the tests.
 """
 
 import json
+import os
 import pickle
 from dataclasses import replace
 
@@ -11,14 +12,18 @@ import pytest
 
 from tallyshed import cli
 from tallyshed.jobs import books, cars, products, runner, sales, songs
+from tallyshed.queries import songs as song_queries
+from tallyshed.queries import support, whole_jobs
 from tallyshed.queries.products import products_tuple_export
 from tallyshed.queries.songs import songs_json_export
 from tallyshed.queries.support import publish, publish_table
+from tallyshed.sources.deliveries import from_folder
 from tallyshed.sources.feeds import SONGS
+from tallyshed.sources.loading import POSITION
 from tallyshed.sources.tables import read_table
 from tests import expected, sequential
-from tests.compare import assert_rows, report_lines, rows_of
-from tests.samples import archive_rows, delivery, frame, odd_files, pack
+from tests.compare import assert_rows, report_bytes, report_lines, rows_of
+from tests.samples import archive_rows, delivery, frame, odd_files, pack, write_tables
 
 
 def lay_out(folder):
@@ -80,7 +85,8 @@ def test_song_reports(published):
     [stats], [first] = report_lines(version, "song_stats"), report_lines(version, "first_songs")
     assert stats == {"Сумма": 658.5, "Минимум": 0.0, "Максимум": 120.0, "Среднее": 658.5 / 11}
     assert list(first[0]) == ["song_id", *SONGS.columns]
-    assert report_lines(version, "song_frequency")[0][0] == {"category": "", "frequency": 8}
+    frequencies = json.loads(report_bytes(version, "song_frequency"))
+    assert frequencies[0] == {"category": "", "frequency": 8}
 
 
 def test_product_reports(published):
@@ -175,10 +181,10 @@ def test_a_cut_off_sale_file_loads_once_it_is_whole(spark, store):
 
 
 def test_song_ids_are_never_issued_twice(spark, store):
-    files = delivery(spark, ("msgpack", pack([{"song": "a"}, {"year": "?"}, {"song": "b"}])))
-    stored = publish(store, songs.append_songs, files).table("song")
+    file = ("msgpack", pack([{"song": "a"}, {"year": "?"}, {"song": "b"}]))
+    stored = publish(store, songs.append_songs, delivery(spark, file)).table("song")
     publish_table(store, "song", stored.filter("song_id = 1"))
-    stored = publish(store, songs.append_songs, files).table("song")
+    stored = publish(store, songs.append_songs, delivery(spark, file, file)).table("song")
     assert rows_of(stored.select("song_id", "song")) == [(1, "a"), (3, "a"), (4, "b")]
 
 
@@ -233,3 +239,84 @@ def test_an_export_replaces_the_one_before(spark, store, folders):
     publish(store, products.export_products, stock)
     publish(store, products.export_products, stock.filter("product_id = 2"))
     assert [row[0] for row in report_lines(store.current(), "product_export")] == [2]
+
+
+def test_a_sale_file_sent_again_loads_only_if_its_content_is_new(spark, store, tmp_path):
+    file, counts = tmp_path / "in" / "sales.pkl", []
+    file.parent.mkdir()
+    for moment, size in enumerate((2, 5, 5, 2), 1):
+        file.write_bytes(pickle.dumps([{"price": size}] * size))
+        os.utime(file, (moment, moment))
+        version = publish(store, sales.append_sales, from_folder(spark, str(file.parent)))
+        counts.append(version.table("sale").count())
+    assert counts == [2, 7, 7, 7]
+
+
+def test_two_deliveries_in_turn_equal_one_with_both_and_a_repeat_changes_nothing(spark, tmp_path):
+    header = "name,method,param\n"
+    monday = {
+        "product_files/stock.text": "name::lamp\nprice::100\n=====\nname::rope\nprice::5",
+        "product_files/log_1.csv": header + "lamp,price_abs,10\nlamp,price_abs,?",
+        "song_files/1.text": "song::a",
+    }
+    tuesday = {
+        "product_files/log_2.csv": header + "lamp,price_percent,0.5\nrope,remove,",
+        "song_files/2.text": "song::b",
+    }
+
+    def run(files, inbox, output, *options):
+        for name, text in files.items():
+            (tmp_path / inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / inbox / name).write_text(text)
+        folders, jobs = [str(tmp_path / inbox), str(tmp_path / output)], ["products_job", "songs_job"]
+        assert cli.main(["run", *folders, "--jobs", *jobs, *options]) == 0
+        stock, music = (runner.job_store(spark, folders[1], job).current().table for job in jobs)
+        tables = stock("product"), stock("change_quarantine"), music("song")
+        return [rows_of(table.drop("file_id")) for table in tables]
+
+    at_once = run(monday | tuesday, "both", "at once")
+    assert at_once[0][0][1:3] == ("lamp", 165.0) and list(map(len, at_once)) == [1, 1, 2]
+    run(monday, "monday", "in turn")
+    assert run(tuesday, "tuesday", "in turn", "--append") == at_once
+    assert run(monday | tuesday, "again", "in turn", "--append") == at_once
+
+
+def test_the_figure_of_a_listed_song_is_what_it_was_sorted_by(spark, folders):
+    digest = whole_jobs.songs_job(spark, folders["odd"], sort_by="-tempo", matching_sort_by="song")
+    first = digest.filter("item = 1 AND song_id IS NOT NULL").select("report", "figure")
+    assert rows_of(first) == [("after_2000", None), ("shortest", -120.0)]
+
+
+def test_a_failed_specification_file_stores_no_row_but_its_faults(spark, store, folders):
+    accepted, rejected = sequential.car_specs(folders["small"])
+    failed = {row[0] for row in rejected}
+    assert failed & {row[0] for row in accepted}
+    files = support.archived(spark, folders["small"], "car_files")
+    table = publish(store, cars.replace_specs_by_file, files).table
+    assert_rows(table("spec"), [row for row in accepted if row[0] not in failed])
+    assert_rows(table("spec_quarantine").select(*POSITION), [row[:2] for row in rejected])
+
+
+@pytest.mark.parametrize(
+    "job, table, load",
+    [
+        (cars.replace_specs, "spec_quarantine", sequential.car_specs),
+        (cars.replace_models, "model_quarantine", sequential.car_models),
+    ],
+)
+def test_bad_car_records_are_quarantined(spark, store, folders, job, table, load):
+    version = publish(store, job, support.archived(spark, folders["odd"], "car_files"))
+    rejected = [row[:3] for row in load(folders["odd"])[1]]
+    assert rejected
+    assert_rows(version.table(table).select(*POSITION, "reason"), rejected)
+
+
+def test_song_tags_and_genre_frequencies_are_written(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(support, "scratch_folder", lambda *_: store.root)
+    rows = [(n, "a", "s", 1, 1, 1.0, genre, 0.0, True, 0.0) for n, genre in enumerate(["a, b", "a"])]
+    data_dir = write_tables(tmp_path, {"songs": rows})
+    song_queries.song_genre_tags(spark, data_dir)
+    song_queries.songs_genre_frequency(spark, data_dir)
+    assert rows_of(store.current().table("song_tag")) == [(0, "a"), (0, "b"), (1, "a")]
+    written = report_lines(store.current(), "category_frequency")
+    assert {line["category"]: line["frequency"] for line in written} == {"a, b": 1, "a": 1}
