@@ -1,13 +1,13 @@
 """Exactly-once delivery of a stream's micro-batches to a store."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyshed.sinks.store import Draft, Store
-from tallyshed.workspace import temporary_stages
+from tallyshed.workspace import task_count, temporary_stages
 
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -16,19 +16,27 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the queries first started in the block so many partitions of state.
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """The stream in a session of its own, where a new query gets so many partitions of state.
 
-    Spark takes that number from the session's shuffle partitions, which are sized for whole tables.
+    Spark takes that number from the session's shuffle partitions, which are sized for whole tables
+    and must stay so for the session's other queries.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
+    spark = stream.sparkSession
+    own, view = spark.newSession(), f"stream_{uuid.uuid4().hex}"
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", count)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)
+
+
+def bucket_of(column: str, store: Store, buckets: int | None) -> str:
+    """The `part` of a table that batches look up by a column; by default one for each task."""
+    return f"pmod(xxhash64({column}), {buckets or task_count(store.spark)})"
 
 
 def publish_batches(

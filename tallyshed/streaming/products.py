@@ -11,10 +11,13 @@ from tallyshed.operators.skew import Splits, hot_keys
 from tallyshed.plans import changes
 from tallyshed.plans.changes import NAME
 from tallyshed.plans.products import top_updated
-from tallyshed.sinks.store import Draft, Store
-from tallyshed.streaming.batches import publish_batches
+from tallyshed.sinks.store import Draft, Store, Version
+from tallyshed.streaming.batches import bucket_of, publish_batches
 from tallyshed.workspace import side_by_side, stage
 
+# Blocks go to the parts of the journal in turn, which bounds the folders that a batch can make.
+JOURNAL_PARTS = 1024
+
 
 def apply_changes(
     log: DataFrame,
@@ -22,89 +25,104 @@ def apply_changes(
     store: Store,
     every: str | None = None,
     bits: int = BLOCK_BITS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep `product` equal to the given products after all changes so far, taken in `seq` order.
 
     A late price change alters the effect of all that follow it, so changes cannot simply be
     applied as they come. The store keeps a journal, and one merged effect per name and block of
     `seq`. A batch redoes only the blocks it falls in, merges the blocks of the names it touches,
-    and upserts only their products. A busy name's history is never read again in full.
+    and upserts only their products. Effects and products are kept in `buckets` by name, so it reads
+    only those blocks of the journal and those buckets.
     """
     if not store.current().number:
         with store.publishing(block_bits=bits) as draft:
             shape = changes.merge_by_block(changes.effects_of(log))
-            draft.create("journal", log.schema)
-            draft.create("block_effect", shape.schema, key=[NAME, "seq"])
-            _open_stock(draft, products)
-    opening, splits = _opening_stock(store)
+            by_name = bucket_of(NAME, store, buckets)
+            draft.create("journal", log.schema, part=f"pmod(seq >> {bits}, {JOURNAL_PARTS})")
+            draft.create("block_effect", shape.schema, key=[NAME, "seq"], part=by_name)
+            _open_stock(draft, products, by_name)
+    opening, splits = _opening(store)
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        bits = draft.facts["block_bits"]
-        blocks = Span.of(batch, "seq").in_blocks(bits)
-        seen = [blocks.low, blocks.high, *draft.facts.get("blocks_seen", [])]
+        bits, parts = draft.facts["block_bits"], map(draft.parts_touched, ("journal", "product"))
+        low, high, blocks, names = batch.agg(F.min("seq"), F.max("seq"), *parts).first()
+        span = Span(low or 0, high or 0).in_blocks(bits)
+        seen = [span.low, span.high, *draft.facts.get("blocks_seen", [])]
         draft.facts["blocks_seen"] = [min(seen), max(seen)]
 
-        # The range lets Parquet skip all of the journal that the batch does not reach back to.
-        reached = draft.table("journal").filter(F.col("seq") >= blocks.low << bits)
+        # The range lets Parquet skip other blocks that share a part with those of the batch.
+        within = F.col("seq").between(span.low << bits, (span.high + 1 << bits) - 1)
+        reached = draft.table("journal", blocks).filter(within)
         draft.write(
             append={"journal": batch, "change_quarantine": changes.bad_params(batch)},
             upsert={"block_effect": _redone_blocks(reached, batch, bits)},
         )
-        touched = draft.table("block_effect").join(batch.select(NAME).distinct(), NAME, "left_semi")
+        effects = draft.table("block_effect", names)
+        touched = effects.join(batch.select(NAME).distinct(), NAME, "left_semi")
         net = changes.merge_by_name(touched, Span(min(seen), max(seen)), bits)
-        draft.write(upsert={"product": changes.with_outcome(opening, net, "inner", splits)})
+        outcome = changes.with_outcome(opening.table("product", names), net, "inner", splits)
+        draft.write(upsert={"product": outcome})
 
     return publish_batches(log, store, absorb, every)
 
 
 def report_top_updated(
-    log: DataFrame, products: DataFrame, store: Store, every: str | None = None
+    log: DataFrame,
+    products: DataFrame,
+    store: Store,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep `top_updated` current.
 
     Counters only rise, so the new list is found among the old one and the products that the batch
-    touches. All products are ranked again only when one on the list is removed.
+    touches, for which only the `buckets` of their names are read. All products are ranked again
+    only when one on the list is removed.
     """
     if not store.current().number:
         with store.publishing() as draft:
-            draft.create("tally", changes.tally(changes.effects_of(log)).schema, key=[NAME])
+            shape, by_name = changes.tally(changes.effects_of(log)), bucket_of(NAME, store, buckets)
+            draft.create("tally", shape.schema, key=[NAME], part=by_name)
             side_by_side(
                 store.spark,
                 [
-                    lambda: _open_stock(draft, products),
+                    lambda: _open_stock(draft, products, by_name),
                     lambda: write_reports(draft, top_updated=top_updated(products)),
                 ],
             )
-    opening, splits = _opening_stock(store)
+    opening, splits = _opening(store)
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        fresh = changes.tally(changes.effects_of(batch))
-        so_far = draft.table("tally").join(batch.select(NAME).distinct(), NAME, "left_semi")
+        fresh = stage(changes.tally(changes.effects_of(batch)), "fresh")
+        [names] = fresh.agg(draft.parts_touched("tally")).first()
+        so_far = draft.table("tally", names).join(fresh, NAME, "left_semi")
         touched = stage(changes.tally(so_far.unionByName(fresh)), "touched")
         draft.write(upsert={"tally": touched})
 
         listed = draft.table("top_updated").drop("rank_no")
         if listed.join(touched.filter("removed"), NAME, "left_semi").isEmpty():
-            risen = changes.with_outcome(opening, touched, "inner", splits).filter("NOT deleted")
+            stock = opening.table("product", names)
+            risen = changes.with_outcome(stock, touched, "inner", splits).filter("NOT deleted")
             unchanged = listed.join(touched, NAME, "left_anti")
             contenders = risen.select(*listed.columns).unionByName(unchanged)
         else:
-            contenders = changes.apply_net(opening, draft.table("tally"), splits)
+            contenders = changes.apply_net(opening.table("product"), draft.table("tally"), splits)
         write_reports(draft, top_updated=top_updated(contenders))
 
     return publish_batches(log, store, absorb, every)
 
 
-def _open_stock(draft: Draft, products: DataFrame) -> None:
-    create_products(draft)
+def _open_stock(draft: Draft, products: DataFrame, part: str) -> None:
+    create_products(draft, part)
     draft.write(append={"product": products})
     draft.facts["hot_names"] = list(hot_keys(products, [NAME]).items())
 
 
-def _opening_stock(store: Store) -> tuple[DataFrame, Splits]:
-    """The products that the stream began with, which a restart must begin with too."""
+def _opening(store: Store) -> tuple[Version, Splits]:
+    """The version with the products that the stream began with, as a restart must too."""
     first = store.version(1)
-    return first.table("product"), dict(first.facts["hot_names"])
+    return first, dict(first.facts["hot_names"])
 
 
 def _redone_blocks(journal: DataFrame, batch: DataFrame, bits: int) -> DataFrame:

@@ -8,19 +8,24 @@ from tallyshed.functions.parse import us_date
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.plans import sales as plans
 from tallyshed.sinks.store import Draft, Store
-from tallyshed.streaming.batches import publish_batches, state_partitions, triggered
+from tallyshed.streaming.batches import bucket_of, publish_batches, triggered, with_state_partitions
 
 # Shops times days is little state, and every partition of it is saved with every batch.
 STATE_PARTITIONS = 8
 
 
 def report_genre_prices(
-    sales: DataFrame, books: DataFrame, store: Store, every: str | None = None
+    sales: DataFrame,
+    books: DataFrame,
+    store: Store,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep `genre_prices` current, against the catalogue as it is when the store is first used.
 
     Each batch is reduced to a row per title before it meets the catalogue, which a stream-static
-    join could not do, and its totals are added to the stored ones.
+    join could not do, and its totals are added to the stored ones. The catalogue is kept in
+    `buckets` by title, and a batch reads only those of its own titles.
     """
     if not store.current().number:
         editions = plans.editions(books, "genre")
@@ -28,23 +33,31 @@ def report_genre_prices(
         shape = plans.joined_totals(editions, no_sales)
         with store.publishing() as draft:
             draft.create("genre_prices", shape.schema)
-            draft.write(replace={"edition": editions})
+            draft.create("edition", editions.schema, part=bucket_of("title", store, buckets))
+            draft.write(append={"edition": editions})
 
     def absorb(draft: Draft, batch: DataFrame) -> None:
-        fresh = plans.joined_totals(draft.table("edition"), batch)
+        [touched] = batch.agg(draft.parts_touched("edition")).first()
+        fresh = plans.joined_totals(draft.table("edition", touched), batch)
         totals = plans.merge_totals(draft.table("genre_prices").unionByName(fresh))
         write_reports(draft, genre_prices=totals)
 
     return publish_batches(sales, store, absorb, every)
 
 
-def tally_daily_takings(sales: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def tally_daily_takings(
+    sales: DataFrame,
+    store: Store,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     """Keep `daily_takings` current, with one row per shop and day.
 
     There is no watermark: a sale corrects its day however late it comes. The state is one row per
     shop and day, so it does not grow with the number of sales.
     """
-    days = plans.takings(plans.dated(sales), "place", "sale_day")
+    dated = plans.dated(with_state_partitions(sales, state_partitions))
+    days = plans.takings(dated, "place", "sale_day")
     if not store.current().number:
         with store.publishing() as draft:
             draft.create("daily_takings", days.schema, key=["place", "sale_day"])
@@ -52,8 +65,7 @@ def tally_daily_takings(sales: DataFrame, store: Store, every: str | None = None
     def absorb(draft: Draft, changed_days: DataFrame) -> None:
         draft.write(upsert={"daily_takings": changed_days})
 
-    with state_partitions(store.spark, STATE_PARTITIONS):
-        return publish_batches(days, store, absorb, every, output_mode="update")
+    return publish_batches(days, store, absorb, every, output_mode="update")
 
 
 def quarantine_undated(sales: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -1,6 +1,8 @@
 """Streams after every batch, with late rows, and across crashes that are made up for the tests."""
 
 import random
+import re
+from collections import defaultdict
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -8,10 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyshed import paths
+from tallyshed.sinks.store import Version
 from tallyshed.streaming import products, sales, songs
 from tests import sequential
 from tests.compare import assert_rows, rows_of
-from tests.samples import SCHEMAS, archive_rows, arrow_table, frame, random_log, random_products
+from tests.samples import (
+    SCHEMAS,
+    archive_rows,
+    arrow_table,
+    cancelled_prices,
+    frame,
+    random_log,
+    random_products,
+)
 
 
 class Inbox:
@@ -52,6 +63,21 @@ def deliver_with_crash(request, monkeypatch):
     return deliver
 
 
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The parts whose files have been handed to Spark, by table."""
+    table, parts = Version.table, defaultdict(set)
+
+    def watched(version, name, *chosen):
+        rows = table(version, name, *chosen)
+        for part in re.findall(r"table_part=(\d+)", " ".join(rows.inputFiles())):
+            parts[name].add(int(part))
+        return rows
+
+    monkeypatch.setattr(Version, "table", watched)
+    return parts
+
+
 def test_products_are_right_after_each_batch_however_late_changes_come(spark, store, inbox):
     chance = random.Random(8)
     stock, log = random_products(chance, 40), sorted(random_log(chance, 600))
@@ -129,3 +155,46 @@ def test_undated_sales_are_quarantined_once(spark, tmp_path, inbox):
     box.deliver([("a", 1, "web", "1/5/2021"), ("b", 1, "web", "2/30/2021")], start)
     box.deliver([("c", 1, "web", None)], start)
     assert rows_of(spark.read.parquet(f"{tmp_path}/sales").select("title")) == [("b",), ("c",)]
+
+
+def test_a_price_taken_to_zero_by_a_late_change_is_zero(spark, store, inbox):
+    stock, log = cancelled_prices()
+    start = partial(products.apply_changes, products=frame(spark, "products", stock), store=store)
+    box = inbox("product_changes")
+    for method in ("price_percent", "price_abs"):
+        box.deliver([change for change in log if change[2] == method], start)
+    assert rows_of(store.current().table("product").select("price")) == [(0.0,)] * 4
+
+
+@pytest.mark.parametrize(
+    "job, state",
+    [
+        (partial(products.apply_changes, bits=5), ["journal", "block_effect", "product"]),
+        (products.report_top_updated, ["tally", "product"]),
+    ],
+)
+def test_one_late_change_reads_one_block_and_bucket(spark, store, inbox, parts_read, job, state):
+    stock = [(n, f"p{n}", 1.0, 1, None, None, True, 0, 0) for n in range(40)]
+    start = partial(job, products=frame(spark, "products", stock), store=store, buckets=4)
+    box = inbox("product_changes")
+    box.deliver([(2 * n, f"p{n % 40}", "price_abs", "1") for n in range(100)], start)
+    assert len(parts_read["product"]) == 4
+
+    parts_read.clear()
+    box.deliver([(33, "p7", "price_percent", "1")], start)
+    assert {name: len(parts) for name, parts in parts_read.items()} == dict.fromkeys(state, 1)
+
+
+def test_one_sale_reads_one_bucket_of_the_catalogue(spark, store, inbox, parts_read):
+    books = frame(spark, "title string, genre string", [(f"t{n}", "saga") for n in range(40)])
+    start = partial(sales.report_genre_prices, books=books, store=store, buckets=4)
+    inbox("book_sales").deliver([("t7", 10, None, None)], start)
+    assert len(parts_read["edition"]) == 1
+
+
+def test_state_partitions_are_set_apart_from_the_callers_session(spark, store, inbox, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    start = partial(sales.tally_daily_takings, store=store, state_partitions=3)
+    inbox("book_sales").deliver([("a", 1, None, "1/5/2021")], start)
+    folders = paths.names_in(spark, f"{store.root}/checkpoint/state/0")
+    assert sorted(filter(str.isdigit, folders)) == ["0", "1", "2"]
