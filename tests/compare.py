@@ -47,10 +47,12 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    frame: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """The frame has the names, types and rows that DuckDB gives for a statement."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(name)
