@@ -2,6 +2,12 @@
 
 import random
 import string
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from tallyshed.llm.tables import SCHEMAS
+from tests.samples import arrow_table
 
 DOCUMENTS = "doc_id bigint, text string"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -49,3 +55,16 @@ def odd_documents() -> list[tuple]:
 def with_clashes(frame):
     """The frame with a column of every clashing name, each holding its own name."""
     return frame.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING))
+
+
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write rows as the named tables of a corpus."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def odd_corpus(folder: Path) -> str:
+    """A `documents` table of the odd texts, each under an id of its own."""
+    rows = [(7 * at - 20, text, None, None, None) for at, (_, text) in enumerate(odd_documents())]
+    return write_corpus(folder, documents=rows)
