@@ -61,8 +61,8 @@ def lookup_join(
     splits = hot_keys(rows, on) if splits is None else splits
     keys = list(on)
     if splits:
-        rows = _scatter(rows, on, splits, "_salt", spread_by)
-        lookup = _replicate(lookup, on, splits, "_salt")
+        rows = scatter(rows, on, splits, "_salt", spread_by)
+        lookup = replicate(lookup, on, splits, "_salt")
         keys.append("_salt")
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [
@@ -82,8 +82,8 @@ def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
     """
     tasks = task_count(left.sparkSession)
     down, across = _tiles(left, right, on, PIECES_PER_TASK * tasks)
-    left = _replicate(_scatter(left, on, down, "_row"), on, across, "_column")
-    right = _replicate(_scatter(right, on, across, "_column"), on, down, "_row")
+    left = replicate(scatter(left, on, down, "_row"), on, across, "_column")
+    right = replicate(scatter(right, on, across, "_column"), on, down, "_row")
 
     # A key's tiles are dealt to the tasks in turn, which is more even than hashing them. The fixed
     # count also keeps adaptive execution from merging tasks whose input alone is small.
@@ -134,13 +134,15 @@ def _ways(on: Sequence[str], splits: Splits) -> Column:
     return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
 
 
-def _scatter(
+def scatter(
     rows: DataFrame, on: Sequence[str], splits: Splits, salt: str, spread_by: str | None = None
 ) -> DataFrame:
+    """Add a `salt` column that deals the rows of each hot key among its pieces."""
     # No random numbers: a task that is run again must send each row where it sent it before.
     identity = [spread_by] if spread_by else [*rows.columns, F.spark_partition_id()]
     return rows.withColumn(salt, F.pmod(F.hash(*identity), _ways(on, splits)))
 
 
-def _replicate(rows: DataFrame, on: Sequence[str], splits: Splits, salt: str) -> DataFrame:
+def replicate(rows: DataFrame, on: Sequence[str], splits: Splits, salt: str) -> DataFrame:
+    """Add a `salt` column, with a copy of the row for each piece of its key."""
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _ways(on, splits) - 1)))
