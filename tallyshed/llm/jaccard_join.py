@@ -6,25 +6,20 @@ links with nothing. Two rows link if their sets' overlap is at least `percent` o
 row is a document of its own, even if its id is null or it is repeated.
 
 No pair is ever written out. Documents that are interchangeable collapse into one weighted set (see
-`shingles`). Two linked sets have their rarest common shingle early in both, so each set is posted
-under its first few shingles and sent to their homes, where `skip_join` compares the sets and gives
-back counts and a spanning forest. A crowded home is cut into tiles of bounded size.
+`shingles`). Sets that may be linked meet in `tiles`, where `skip_join` compares them and gives back
+counts and a spanning forest, whose components are those of the links.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.llm import skip_join
 from tallyshed.llm.columns import packed, text_or_empty, unpacked
 from tallyshed.llm.shingles import profile
 from tallyshed.llm.sieve import sift
+from tallyshed.llm.tiles import SHINGLES_PER_SLICE, find_links
 from tallyshed.operators.components import connected_components
 from tallyshed.operators.skew import lookup_join
-from tallyshed.workspace import stage, task_count
-
-# A tile holds two slices of about this many shingles, a set counting for some more than it has.
-SHINGLES_PER_SLICE = 1 << 18
-_SHINGLES_PER_SET = 256
+from tallyshed.workspace import stage
 
 
 def link_documents(
@@ -68,8 +63,7 @@ def _linked(docs: DataFrame, width: int, percent: int, slice_size: int) -> DataF
     )
     kinds = stage(kinds, "kinds")
     sets = profiles.filter("is_specimen").select(F.col("place").alias("set_id"), "size", "shared")
-    routes = stage(_routes(sets, kinds, percent), "routes")
-    found = stage(_join_at_homes(sets, routes, percent, slice_size), "tile-links")
+    found = find_links(sets, kinds.select("set_id", "weight"), percent, slice_size)
     outcomes = stage(_outcomes(kinds, found), "outcomes")
     blank = profiles.filter("size = 0").selectExpr(
         "doc_id", "text_hash", "size", "0L AS n_links", "NULL AS component", "doc_id AS component_id"
@@ -77,57 +71,6 @@ def _linked(docs: DataFrame, width: int, percent: int, slice_size: int) -> DataF
     return _per_document(worded, outcomes, percent).unionByName(blank)
 
 
-def _routes(sets: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
-    """Each set with each `home` that it goes to, and the places of the shingles `posted` there.
-
-    A shingle's home is the first set that is posted under it. Shingles with much the same list
-    thus share a home, and a set travels once for all of them.
-    """
-    prefixes = sets.selectExpr(
-        "set_id",
-        "size",
-        "size(shared) AS n_shared",
-        f"slice(shared, 1, int(size(shared) - ({percent} * size + 99) div 100 + 1)) AS prefix",
-    )
-    postings = prefixes.join(kinds.select("set_id", "weight"), "set_id").select(
-        "set_id", "size", "n_shared", "weight", F.posexplode("prefix").alias("at", "shingle")
-    )
-    postings = stage(postings, "postings")
-    # Some set must have the shingle early enough to be the smaller one of a link.
-    is_early = (F.col("n_shared") - F.col("at")).cast("bigint") * (100 + percent) >= (
-        2 * percent * F.col("size")
-    )
-    homes = (
-        postings.groupBy("shingle")
-        .agg(F.min("set_id").alias("home"), ((F.count("*") > 1) & F.bool_or(is_early)).alias("live"))
-        .filter("live")
-    )
-    return (
-        lookup_join(postings, homes, ["shingle"], spread_by="set_id")
-        .groupBy("set_id", "home", "weight", "n_shared")
-        .agg(F.collect_list("at").alias("posted"))
-    )
-
-
-def _join_at_homes(sets: DataFrame, routes: DataFrame, percent: int, slice_size: int) -> DataFrame:
-    load = F.sum(F.least(F.col("n_shared") + _SHINGLES_PER_SET, F.lit(slice_size)))
-    crowds = routes.groupBy("home").agg(F.ceil(load / slice_size).alias("slices"))
-    tiled = (
-        lookup_join(routes, crowds, ["home"], spread_by="set_id")
-        .join(sets.hint("merge"), "set_id")
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    )
-    tile = ["home", "low", "high"]
-    return (
-        tiled.select(*tile, "slice", "set_id", "weight", "size", "shared", "posted")
-        .repartition(task_count(sets.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda table: skip_join.join_tile(table, percent), skip_join.RESULT)
-    )
-
-
 def _outcomes(kinds: DataFrame, found: DataFrame) -> DataFrame:
     """Each kind with its `links` to other kinds, and its component's name and first id."""
     forest = found.filter("set_id != root").select("set_id", "root").distinct()

@@ -123,15 +123,19 @@ class Tile:
 def join_tile(table: pa.Table, percent: int) -> pa.Table:
     """One row per linked set: the `root` of its component here, and the documents it `links` to.
 
-    A tile that pairs two slices leaves the links within either to that slice's own tile.
+    A tile that pairs two slices leaves the links within either to that slice's own tile, and no tile
+    counts those within a core.
     """
     table = table.sort_by([("size", "ascending"), ("set_id", "ascending")])
     ids, weights, slices = (table[name].to_numpy() for name in ("set_id", "weight", "slice"))
     is_across = table["low"][0] != table["high"][0]
+    cores, is_free = table["core"].fill_null(0).to_numpy(), table["core"].is_null().to_numpy()
     roots, links = np.arange(len(table)), np.zeros(len(table), np.int64)
     for member, partners in Tile(table, percent).links():
         if is_across:
             partners = partners[slices[partners] != slices[member]]
+        if not is_free[member]:
+            partners = partners[is_free[partners] | (cores[partners] != cores[member])]
         links[member] += weights[partners].sum()
         links[partners] += weights[member]
         joins = np.zeros(len(table), bool)

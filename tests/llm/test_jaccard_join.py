@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyshed.llm import tiles
 from tallyshed.llm.jaccard_join import drop_near_copies, link_documents
 from tallyshed.llm.skip_join import BlockIndex, Tile
 from tests.compare import assert_rows
@@ -59,7 +60,7 @@ def families():
     return odd_documents() + list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize("width, percent, slice_size", [(5, 80, 1 << 18), (2, 55, 4000)])
+@pytest.mark.parametrize("width, percent, slice_size", [(5, 80, 3000), (2, 55, 4000)])
 def test_components_and_link_counts(frame, no_broadcasts, width, percent, slice_size):
     rows = families()
     expected = [
@@ -76,6 +77,19 @@ def test_one_row_of_each_component_stays_with_its_other_columns(frame):
     assert_rows(kept, [(least_id(rows, group), *CLASHING) for group in groups])
 
 
+def test_a_large_family_of_light_edits_is_linked_without_any_tile(frame, monkeypatch):
+    plans, tiled = [], tiles.tiled
+    monkeypatch.setattr(tiles, "tiled", lambda *given: plans.append(tiled(*given)) or plans[-1])
+    chance, rows = random.Random(6), []
+    for doc_id in range(3000):
+        words = prose(1, 250).split()
+        for at in chance.sample(range(250), 2):
+            words[at] = str(chance.randrange(20))
+        rows.append((doc_id, " ".join(words)))
+    assert_rows(link_documents(frame(rows)), [(doc_id, 246, 0, 2999) for doc_id, _ in rows])
+    assert plans[0].isEmpty()
+
+
 def test_no_documents_and_only_blank_ones(frame):
     assert link_documents(frame([])).isEmpty()
     assert_rows(link_documents(frame([(1, None), (2, " ")])), [(1, 0, 1, 0), (2, 0, 2, 0)])
