@@ -100,20 +100,20 @@ def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
 def _tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], pieces: int
 ) -> tuple[Splits, Splits]:
-    """Share `pieces` tiles among the keys with the most matches."""
+    """Give each of the heaviest keys the share of `pieces` tiles that it has of all matches."""
     heights = left.groupBy(*on).agg(F.count("*").alias("height"))
     widths = right.groupBy(*on).agg(F.count("*").alias("width"))
+    keys, matches = heights.join(widths, list(on)), F.col("height").cast("double") * F.col("width")
+    share = matches / keys.agg(F.sum(matches)).scalar()
     heaviest = (
-        heights.join(widths, list(on))
-        .select(F.xxhash64(*on), "height", "width")
-        .orderBy(F.desc(F.col("height").cast("double") * F.col("width")))
+        keys.select(F.xxhash64(*on), "height", "width", share.alias("share"))
+        .orderBy(F.desc("share"))
         .limit(MOST_HOT_KEYS)
         .collect()
     )
-    matches = sum(height * width for _, height, width in heaviest)
     downs, acrosses = {}, {}
-    for key, height, width in heaviest:
-        tiles = max(1, pieces * height * width // matches)
+    for key, height, width, own in heaviest:
+        tiles = max(1, int(pieces * own))
         short, long = sorted((height, width))
         few = max(1, min(math.isqrt(tiles * short // long), short // FEWEST_ROWS_PER_PIECE))
         down, across = (few, tiles // few) if height < width else (tiles // few, few)
