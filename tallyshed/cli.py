@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshed.jobs.reporting import Style
 from tallyshed.jobs.runner import JOBS, JobsFailed, job_store, run_jobs
 from tallyshed.queries.catalogue import all_queries
 from tallyshed.session import open_session
@@ -48,8 +49,9 @@ def _run(arguments: argparse.Namespace) -> None:
         if arguments.append and "append" in inspect.signature(JOBS[name].run).parameters:
             given[name].append(("append", "true"))
     options = {name: _options(JOBS[name].run, pairs) for name, pairs in given.items()}
-    spark = _session(arguments)
-    run_jobs(spark, arguments.input, arguments.output, arguments.jobs, options, arguments.force)
+    folders = arguments.input, arguments.output
+    style = Style(arguments.delivered_names, arguments.arrays)
+    run_jobs(_session(arguments), *folders, arguments.jobs, options, arguments.force, style)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -126,11 +128,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS), help="default: all")
     run.add_argument("--set", help="a job's option, as in songs_job.limit=10", **pairs)
     run.add_argument("--force", action="store_true", help="also run jobs that have finished")
-    run.add_argument(
-        "--append",
-        action="store_true",
-        help="keep the stored songs and products: add new files and apply new logs to them",
-    )
+    switches = {
+        "--append": "keep the stored songs and products: add new files and apply new logs to them",
+        "--delivered-names": "name the fields of reported rows as the delivered files do",
+        "--arrays": "write every report as one JSON document",
+    }
+    for switch, meaning in switches.items():
+        run.add_argument(switch, action="store_true", help=meaning)
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[result], help="query the tables that jobs published")

@@ -125,13 +125,13 @@ def run(
         draft.drop("product", "change", "product_file", *quarantines)
         draft.facts.pop("issued", None)
     last_id, last_seq = draft.facts.get("issued", (0, 0))
-    options = f"{delimiter=}"
+    logs, options = replace(CHANGES, delimiter=delimiter), f"{delimiter=}"
     fresh = unseen_files(draft, "product_file", delivery, options)
     stock, log = side_by_side(
         draft.spark,
         [
             lambda: load(fresh, PRODUCTS, "product_id", first_id=last_id + 1),
-            lambda: load(fresh, replace(CHANGES, delimiter=delimiter), "seq", first_id=last_seq + 1),
+            lambda: load(fresh, logs, "seq", first_id=last_seq + 1),
         ],
     )
     if strict:

@@ -1,11 +1,13 @@
 """The JSON form of every standard report, and publishing reports in that form."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshed.operators.numbering import with_row_ids
 from tallyshed.sinks.json_shapes import (
     as_labelled,
     as_object,
@@ -15,6 +17,7 @@ from tallyshed.sinks.json_shapes import (
     json_long_array,
 )
 from tallyshed.sinks.store import Draft
+from tallyshed.sources.feeds import BOOKS, CAR_MODELS, CAR_SPECS, SONGS
 from tallyshed.workspace import side_by_side
 
 Format = Callable[[DataFrame], DataFrame]
@@ -33,6 +36,21 @@ MAKER_LABELS = {
     "maker_name": "Manufacturer",
     "avg_sales_in_thousands": "Average_Sales_in_thousands",
 }
+DELIVERED_NAMES = {"song_id": "id", "maker_id": "Manufacturer_id", "car_id": "Car_id"} | {
+    field.column: field.key
+    for feed in (BOOKS, SONGS, CAR_MODELS, CAR_SPECS)
+    for field in feed.fields
+}
+
+
+@dataclass(frozen=True)
+class Style:
+    """How a store's reports are written. It is kept in the store's fact `style`."""
+
+    delivered_names: bool = False
+    """Name the fields of listed rows as the suppliers' files do, and not as the tables do."""
+    arrays: bool = False
+    """Write one sorted JSON array in place of one value a line."""
 
 
 def _labelled(labels: Mapping[str, str]) -> Format:
@@ -82,6 +100,27 @@ FORMATS: dict[str, Format] = {
     "largest_engine": json_lines,
     "long_bodies": json_lines,
 }
+# The reports that list rows of a table, and those that have any number of lines.
+_OF_ROWS = {
+    *("top_viewed", "well_rated", "first_songs", "first_matching_songs"),
+    *("best_sellers", "top_priced", "largest_engine", "long_bodies"),
+}
+_IN_LINES = {
+    *("listing", "genre_prices", "category_frequency"),
+    *("price_by_category", "quantity_by_category", "dear_low_stock"),
+    *("best_sellers", "type_counts", "maker_sales", "largest_engine", "long_bodies"),
+}
+
+
+def formatted(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """The lines of a standard report, in the style of the store."""
+    style = Style(**draft.facts.get("style", {}))
+    if style.delivered_names and name in _OF_ROWS:
+        rows = rows.withColumnsRenamed(DELIVERED_NAMES)
+    lines = FORMATS[name](rows)
+    if style.arrays and name in _IN_LINES:
+        return json_long_array(with_row_ids(lines, "rank_no", ["value"]), F.col("value"))
+    return lines
 
 
 def write_reports(draft: Draft, **results: DataFrame) -> None:
@@ -89,6 +128,6 @@ def write_reports(draft: Draft, **results: DataFrame) -> None:
 
     def write(name: str, rows: DataFrame) -> None:
         draft.write(replace={name: rows})
-        draft.write(reports={name: FORMATS[name](draft.table(name))})
+        draft.write(reports={name: formatted(draft, name, draft.table(name))})
 
     side_by_side(draft.spark, (partial(write, *result) for result in results.items()))

@@ -6,13 +6,14 @@ The input folder has one subfolder per delivery, and the output folder gets one
 import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshed.jobs import books, cars, products, sales, songs
+from tallyshed.jobs.reporting import Style
 from tallyshed.sinks.store import Store
 from tallyshed.sources.deliveries import from_folder
 from tallyshed.workspace import side_by_side, temporary_stages
@@ -62,6 +63,7 @@ def run_job(
     name: str,
     options: Options | None = None,
     force: bool = False,
+    style: Style = Style(),
 ) -> bool:
     """Run a job unless it has finished on the same files with the same options; say if it ran.
 
@@ -71,10 +73,11 @@ def run_job(
     job, store, options = JOBS[name], job_store(spark, output_dir, name), options or {}
     with temporary_stages(spark):
         delivery = from_folder(spark, f"{input_dir}/{job.delivery}")
-        inputs = f"{_fingerprint(delivery)} {json.dumps(options, sort_keys=True, default=str)}"
+        settings = json.dumps([options, asdict(style)], sort_keys=True, default=str)
+        inputs = f"{_fingerprint(delivery)} {settings}"
         if not force and store.current().facts.get("finished_on") == inputs:
             return False
-        with store.publishing(finished_on=inputs) as draft:
+        with store.publishing(finished_on=inputs, style=asdict(style)) as draft:
             job.run(draft, delivery, **options)
     return True
 
@@ -86,13 +89,15 @@ def run_jobs(
     names: Iterable[str] = tuple(JOBS),
     options: Mapping[str, Options] | None = None,
     force: bool = False,
+    style: Style = Style(),
 ) -> dict[str, bool]:
     """`run_job` for several jobs side by side. Raises `JobsFailed` once all have ended."""
     names, errors = list(dict.fromkeys(names)), {}
 
     def attempt(name: str) -> bool:
         try:
-            ran = run_job(spark, input_dir, output_dir, name, (options or {}).get(name), force)
+            own = (options or {}).get(name)
+            ran = run_job(spark, input_dir, output_dir, name, own, force, style)
         except Exception as error:
             logger.exception("%s failed", name)
             errors[name] = error

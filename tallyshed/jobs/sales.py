@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyshed.jobs.ledger import ledger_rows, unseen_files
-from tallyshed.jobs.reporting import FORMATS, write_reports
+from tallyshed.jobs.reporting import formatted, write_reports
 from tallyshed.plans import sales as plans
 from tallyshed.sinks.store import Draft
 from tallyshed.sources.feeds import BOOKS, SALES
@@ -37,7 +37,7 @@ def run(draft: Draft, delivery: DataFrame, trusted: bool = False) -> None:
 
     def write_listing() -> None:
         # The listing is as large as the join, so it goes straight to JSON without a table.
-        listing = FORMATS["listing"](plans.prices_and_places(books, sales))
+        listing = formatted(draft, "listing", plans.prices_and_places(books, sales))
         draft.write(replace={"book_quarantine": catalogue.rejected}, reports={"listing": listing})
 
     def write_summaries() -> None:

@@ -35,7 +35,8 @@ def price_history(products: DataFrame, log: DataFrame) -> DataFrame:
     )
     earlier = {"earlier": _composition(F.col("run_no"), changes.composed(F.col("run.price_step")))}
     span = Span.of(runs, "run_no")
-    entered = stage(with_preceding(runs, [NAME], "run_no", earlier, span, _COMPOSITION_BITS), "runs")
+    entered = with_preceding(runs, [NAME], "run_no", earlier, span, _COMPOSITION_BITS)
+    entered = stage(entered, "entered-runs")
     exits = entered.selectExpr(NAME, "run_no - 1 AS run_no", "earlier.step AS through")
     framed = entered.join(exits, [NAME, "run_no"], "left")
 

@@ -69,7 +69,9 @@ class Version:
         """The lines of a report, in the column `value`."""
         return self.spark.read.text(self.report_folder(name))
 
-    def _read(self, schema: str, folders: Sequence[str], parts: Collection[int] | None) -> DataFrame:
+    def _read(
+        self, schema: str, folders: Sequence[str], parts: Collection[int] | None
+    ) -> DataFrame:
         places = [f"{self.root}/{folder}" for folder in folders]
         if parts is not None:
             wanted = {f"{_PART}={part}" for part in parts}

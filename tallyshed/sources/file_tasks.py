@@ -112,7 +112,7 @@ def add_digests(batches: Batches) -> Batches:
 
 
 def fetch_as_text(batches: Batches, trusted: bool) -> Batches:
-    """Replace each file's `payload` or `location` by the bytes of its text, or else its `problem`."""
+    """Replace each file's `payload` or `location` by the bytes of its text, or its `problem`."""
     systems, rewrite = FileSystems(), json_rewriter(trusted)
     for batch in batches:
         source = "payload" if "payload" in batch.schema.names else "location"

@@ -268,7 +268,8 @@ def test_two_deliveries_in_turn_equal_one_with_both_and_a_repeat_changes_nothing
         for name, text in files.items():
             (tmp_path / inbox / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / inbox / name).write_text(text)
-        folders, jobs = [str(tmp_path / inbox), str(tmp_path / output)], ["products_job", "songs_job"]
+        folders = [str(tmp_path / inbox), str(tmp_path / output)]
+        jobs = ["products_job", "songs_job"]
         assert cli.main(["run", *folders, "--jobs", *jobs, *options]) == 0
         stock, music = (runner.job_store(spark, folders[1], job).current().table for job in jobs)
         tables = stock("product"), stock("change_quarantine"), music("song")
@@ -313,10 +314,22 @@ def test_bad_car_records_are_quarantined(spark, store, folders, job, table, load
 
 def test_song_tags_and_genre_frequencies_are_written(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(support, "scratch_folder", lambda *_: store.root)
-    rows = [(n, "a", "s", 1, 1, 1.0, genre, 0.0, True, 0.0) for n, genre in enumerate(["a, b", "a"])]
+    rows = [(n, "a", "s", 1, 1, 1.0, tags, 0.0, True, 0.0) for n, tags in enumerate(["a, b", "a"])]
     data_dir = write_tables(tmp_path, {"songs": rows})
     song_queries.song_genre_tags(spark, data_dir)
     song_queries.songs_genre_frequency(spark, data_dir)
     assert rows_of(store.current().table("song_tag")) == [(0, "a"), (0, "b"), (1, "a")]
     written = report_lines(store.current(), "category_frequency")
     assert {line["category"]: line["frequency"] for line in written} == {"a, b": 1, "a": 1}
+
+
+def test_reports_can_be_whole_documents_with_the_delivered_names(spark, finished, tmp_path):
+    style = ["--arrays", "--delivered-names"]
+    assert cli.main(["run", finished[0], str(tmp_path), *style]) == 0
+    versions = [runner.job_store(spark, str(tmp_path), job).current() for job in runner.JOBS]
+    reports = {name: json.loads(report_bytes(v, name)) for v in versions for name in v.reports}
+    assert list(reports["top_viewed"][0]) == sequential.BOOK_KEYS
+    assert list(reports["first_songs"][0]) == ["id", *sequential.SONG_KEYS]
+    assert list(reports["best_sellers"][0])[:2] == ["Manufacturer_id", "Model"]
+    assert reports["dear_low_stock"] == [["lamp", 90015.0, 10]] * 2
+    assert len(reports["listing"]) == 2 * 92 + 2

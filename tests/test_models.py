@@ -146,7 +146,8 @@ def test_the_forecast_follows_steady_sellers_and_the_season(spark, store):
 
 
 @pytest.mark.parametrize(
-    "as_of, start, left_out", [(None, date(2023, 9, 25), 1), (date(2023, 9, 18), date(2023, 9, 18), 6)]
+    "as_of, start, left_out",
+    [(None, date(2023, 9, 25), 1), (date(2023, 9, 18), date(2023, 9, 18), 6)],
 )
 def test_sales_after_a_closure_count_and_later_dates_are_reported(
     spark, store, as_of, start, left_out
