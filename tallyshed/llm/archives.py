@@ -112,8 +112,10 @@ def _locations(files: DataFrame) -> DataFrame:
     return files.select("location").dropna().distinct()
 
 
-def _for_each_file(files: DataFrame, work: Callable[..., Iterable[dict]], columns: str) -> DataFrame:
-    """Deal the rows evenly to tasks, call `work` on the columns of each, and batch what it yields."""
+def _for_each_file(
+    files: DataFrame, work: Callable[..., Iterable[dict]], columns: str
+) -> DataFrame:
+    """Deal the rows to tasks, call `work` on the columns of each, and batch what it yields."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

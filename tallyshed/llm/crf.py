@@ -31,8 +31,8 @@ class Chain:
 
     def potentials(self, features: Features) -> np.ndarray:
         """How well each label fits each item by itself, the best being 1."""
-        sums = [np.bincount(features.items, w[features.numbers], features.count) for w in self.weights]
-        scores = np.stack(sums, axis=1)
+        fired = (weights[features.numbers] for weights in self.weights)
+        scores = np.stack([np.bincount(features.items, own, features.count) for own in fired], 1)
         return np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32)
 
     def marginals(
@@ -61,7 +61,8 @@ class Chain:
             here *= forward[earlier : earlier + end - start].dot(move)
             here /= here.dot(summing)
         for earlier, start, end in reversed(spans):
-            ahead, before = own[start:end] * backward[start:end], slice(earlier, earlier + end - start)
+            before = slice(earlier, earlier + end - start)
+            ahead = own[start:end] * backward[start:end]
             reach = ahead.dot(move.T)
             np.divide(reach, reach.dot(summing), out=backward[before])
             if pairs:
@@ -82,15 +83,16 @@ class Trainer:
     def step(self, features: Features, labels: np.ndarray, lengths: np.ndarray) -> None:
         """Learn from sequences of labelled items, laid end to end."""
         chain = self._chain
-        potentials = chain.potentials(features)
-        believed, expected = chain.marginals(potentials, np.arange(len(labels)), lengths, pairs=True)
+        potentials, items = chain.potentials(features), np.arange(len(labels))
+        believed, expected = chain.marginals(potentials, items, lengths, pairs=True)
         errors = np.eye(len(expected), dtype=np.float32)[labels] - believed
 
         fired, among = np.unique(features.numbers, return_inverse=True)
         gradient = np.stack([np.bincount(among, error[features.items]) for error in errors.T])
         gradient -= _DECAY * chain.weights[:, fired]
         self._weight_squares[:, fired] += gradient**2
-        chain.weights[:, fired] += _LEARNING_RATE * gradient / np.sqrt(self._weight_squares[:, fired])
+        rates = _LEARNING_RATE / np.sqrt(self._weight_squares[:, fired])
+        chain.weights[:, fired] += rates * gradient
 
         followers = ranges(bounds_of(lengths)[:-1] + 1, lengths - 1)
         gradient = -expected

@@ -24,7 +24,7 @@ PREFIX_CHARS = 256
 def mark_copies(
     docs: DataFrame, prefix_chars: int = PREFIX_CHARS, sieve_words: int = SIEVE_WORDS
 ) -> DataFrame:
-    """Every row, with `keep_id`, `group_size` and whether it is the one of its group that is `kept`.
+    """Every row, with `keep_id`, `group_size` and whether it is the one that is `kept`.
 
     Repeated rows each count towards `group_size`. The two parameters change how many texts are
     hashed whole, never the result.

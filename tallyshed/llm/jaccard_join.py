@@ -43,7 +43,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     rows = packed(docs, "doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
     rows = sift(rows, F.col("text_hash"), members.select("identity.text_hash"))
     claim = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.monotonically_increasing_id())
-    suspects = stage(rows.filter("suspect").select("row", identity, claim.alias("claim")), "suspects")
+    suspects = rows.filter("suspect").select("row", identity, claim.alias("claim"))
+    suspects = stage(suspects, "suspects")
     claims = suspects.select("identity", "claim").join(members, "identity", "left")
     alone = F.when(F.isnull("component"), F.col("claim"))
     winners = claims.groupBy("component", alone).agg(F.min("claim").alias("claim"))
@@ -65,9 +66,8 @@ def _linked(docs: DataFrame, width: int, percent: int, slice_size: int) -> DataF
     sets = profiles.filter("is_specimen").select(F.col("place").alias("set_id"), "size", "shared")
     found = find_links(sets, kinds.select("set_id", "weight"), percent, slice_size)
     outcomes = stage(_outcomes(kinds, found), "outcomes")
-    blank = profiles.filter("size = 0").selectExpr(
-        "doc_id", "text_hash", "size", "0L AS n_links", "NULL AS component", "doc_id AS component_id"
-    )
+    alone = ("0L AS n_links", "NULL AS component", "doc_id AS component_id")
+    blank = profiles.filter("size = 0").selectExpr("doc_id", "text_hash", "size", *alone)
     return _per_document(worded, outcomes, percent).unionByName(blank)
 
 

@@ -131,8 +131,8 @@ def allot(leaves: DataFrame, levels: Sequence[Level], budget: int, most_epochs:
             .withColumn("weight", level.weight(F.col("node")))
             .withColumn("path", F.slice("node", 1, depth - 1))
         )
-        nodes = nodes.withColumn("budget", F.lit(budget)) if depth == 1 else nodes.join(above, "path")
-        above = _share_among_siblings(nodes).toDF("path", "budget")
+        own = nodes.join(above, "path") if depth > 1 else nodes.withColumn("budget", F.lit(budget))
+        above = _share_among_siblings(own).toDF("path", "budget")
     return above
 
 
@@ -179,6 +179,7 @@ def _cuts(sizes: DataFrame, budgets: DataFrame, place: Column) -> DataFrame:
     # Places are uniform, so this cuts even the largest leaf into a block for every task.
     bits = 63 - task_count(sizes.sparkSession).bit_length()
     before = {"before": total(F.col("n_tokens"))}
-    taken = with_preceding(placed, ["path"], "place", before, _DRAWS, bits)
-    last = taken.filter("before < remainder").groupBy("path").agg(F.max("place").alias("last_place"))
+    counted = with_preceding(placed, ["path"], "place", before, _DRAWS, bits)
+    taken = counted.filter("before < remainder")
+    last = taken.groupBy("path").agg(F.max("place").alias("last_place"))
     return stage(plans.join(last, "path", "left").drop("remainder"), "cuts")

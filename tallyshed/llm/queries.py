@@ -39,7 +39,9 @@ def mixture_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.schedule().select("doc_id", domain, "lang", "source", "epoch", "n_tokens")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training windows, with a checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack(docs, recipe.tokenizer_file(tokenizer_dir), recipe.END_ID)

@@ -23,7 +23,7 @@ _SHINGLES_PER_SET = 256
 
 
 def find_links(sets: DataFrame, weights: DataFrame, percent: int, slice_size: int) -> DataFrame:
-    """Rows of (set_id, root, links): a set that it is connected to, and the weight that it links to.
+    """Rows of (set_id, root, links): a set connected to it, and the weight that it links to.
 
     A set may have several rows, whose `links` add up.
 
@@ -36,7 +36,9 @@ def find_links(sets: DataFrame, weights: DataFrame, percent: int, slice_size: in
     busy = hot_keys(routes, ["home"])
     cores = _cores(sets, routes, busy, percent)
     totals = cores.groupBy("core").agg(F.min("set_id").alias("root"), F.sum("weight").alias("all"))
-    within = lookup_join(cores, totals, ["core"]).selectExpr("set_id", "root", "all - weight AS links")
+    within = lookup_join(cores, totals, ["core"], spread_by="set_id").selectExpr(
+        "set_id", "root", "all - weight AS links"
+    )
 
     tile = ["home", "low", "high"]
     compared = (
@@ -90,9 +92,9 @@ def _routes(sets: DataFrame, weights: DataFrame, percent: int) -> DataFrame:
     # Some set must have the shingle early enough to be the smaller one of a link.
     is_early = (F.col("n_shared") - F.col("at")) * (100 + percent) >= 2 * percent * F.col("size")
     can_link = (F.count("*") > 1) & F.bool_or(is_early)
-    homes = postings.groupBy("shingle").agg(F.when(can_link, F.min("set_id")).alias("home")).dropna()
+    homes = postings.groupBy("shingle").agg(F.when(can_link, F.min("set_id")).alias("home"))
     return (
-        lookup_join(postings, homes.hint("merge"), ["shingle"], spread_by="set_id")
+        lookup_join(postings, homes.dropna().hint("merge"), ["shingle"], spread_by="set_id")
         .groupBy("set_id", "home", "weight", "n_shared")
         .agg(F.collect_list("at").alias("posted"))
     )
@@ -117,9 +119,10 @@ def _cores(sets: DataFrame, routes: DataFrame, busy: Splits, percent: int) -> Da
         .agg(F.sort_array(F.collect_list("shingle")).alias("consensus"))
     )
     overlap = F.size(F.array_intersect("shared", "consensus")).cast("bigint")
+    both_sizes = F.col("size") + F.size("consensus")
     return stage(
         lookup_join(members, consensus, ["home"], spread_by="set_id", splits=busy)
-        .filter((300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("consensus")))
+        .filter((300 + percent) * overlap >= (100 + percent) * both_sizes)
         # Named by the consensus itself, so that a family with several homes has one core.
         .select("set_id", "weight", F.xxhash64("consensus").alias("core")),
         "cores",

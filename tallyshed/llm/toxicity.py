@@ -145,7 +145,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for chunk in chunks(batch["text"]):
             vocabulary, words = split_words(batch["text"][chunk])
             plain = plain_spellings(vocabulary).dictionary_encode()
-            uses = np.sort(words.owners.astype(np.int64) << 32 | plain.indices.to_numpy()[words.values])
+            codes = plain.indices.to_numpy()[words.values]
+            uses = np.sort(words.owners.astype(np.int64) << 32 | codes)
             uses = uses[run_starts(uses)]
             rows = batch[chunk].select(["fold", "label"]).take(uses >> 32)
             yield rows.append_column("word", plain.dictionary.take(uses & 0xFFFFFFFF))
@@ -182,7 +183,7 @@ def _lexicons(sample: DataFrame, size: int) -> list[Lexicon]:
 
 
 def _by_fold(name: str) -> Column:
-    sums = (F.sum(F.when(F.col("fold") == fold, F.col(name)).otherwise(0)) for fold in range(_FOLDS))
+    sums = (F.sum(F.when(F.col("fold") == n, F.col(name)).otherwise(0)) for n in range(_FOLDS))
     return F.array(*sums).alias(name)
 
 

@@ -102,6 +102,7 @@ def _near(flags: np.ndarray, words: Ragged) -> np.ndarray:
     """Whether each word has a flagged word of its own text within `NEAR_WORDS`."""
     places, near = np.flatnonzero(flags), np.zeros(len(flags), bool)
     following = np.searchsorted(words.bounds, places, "right")
+    first, last = words.bounds[following - 1], words.bounds[following] - 1
     for step in range(-NEAR_WORDS, NEAR_WORDS + 1):
-        near[np.clip(places + step, words.bounds[following - 1], words.bounds[following] - 1)] = True
+        near[np.clip(places + step, first, last)] = True
     return near

@@ -86,7 +86,8 @@ def test_tied_copies_leave_one_whole_and_reruns_agree(listed, tmp_path, revisit_
 
 def test_damage_is_reported_and_reading_goes_on():
     def read(content):
-        return [each.problem or each.header["url"] for each in arc.read_records(io.BytesIO(content))]
+        records = arc.read_records(io.BytesIO(content))
+        return [each.problem or each.header["url"] for each in records]
 
     sound = version_block(1) + record("a:", b"one")
     stray = b"stray\nlines\n" + record("b:", b"two", date="19961304000000")
@@ -95,7 +96,8 @@ def test_damage_is_reported_and_reading_goes_on():
         *("filedesc://old.arc", "a:", "not a header line", "does not end at its declared length"),
         *("filedesc://old.arc", "d:", "shorter than its declared length"),
     ]
-    assert read(gzip.compress(sound) + gzip.compress(sound)[:25])[1:] == ["a:", "damaged compression"]
+    zipped = gzip.compress(sound)
+    assert read(zipped + zipped[:25])[1:] == ["a:", "damaged compression"]
     assert read(version_block(3) + record("a:", b"")) == ["unknown version", "a:"]
 
 

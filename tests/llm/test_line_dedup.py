@@ -27,7 +27,8 @@ def deduplicated(docs):
 
 def test_odd_and_random_documents(frame):
     chance = random.Random(1)
-    lines = [prose(seed, 1 + seed % 4) for seed in range(3000)] + ["", "123456789", "1234567890"] * 9
+    lines = [prose(seed, 1 + seed % 4) for seed in range(3000)]
+    lines += ["", "123456789", "1234567890"] * 9
     rows = odd_documents() + [
         (doc_id, "\n".join(chance.choices(lines, k=chance.choice([1, 5, 64, 65, 300]))))
         for doc_id in range(100, 140)

@@ -15,9 +15,8 @@ SOURCED = "doc_id bigint, text string, lang string, source string"
 
 
 def budgets(frame, leaves, levels, budget, most_epochs=1):
-    table = frame(
-        [(list(path), size) for path, size in leaves.items()], "path array<string>, available bigint"
-    )
+    rows = [(list(path), size) for path, size in leaves.items()]
+    table = frame(rows, "path array<string>, available bigint")
     return {tuple(path): own for path, own in allot(table, levels, budget, most_epochs).collect()}
 
 
@@ -38,7 +37,9 @@ def test_weights_by_path_null_names_and_zero_weights(frame):
 def test_a_random_tree_against_repeated_redistribution(frame):
     chance = random.Random(2)
     weights = {name: chance.uniform(0.1, 3) for name in "abcde"}
-    leaves = {tuple(chance.choices("abcde", k=3)): int(9 ** chance.uniform(0, 5)) for _ in range(70)}
+    leaves = {
+        tuple(chance.choices("abcde", k=3)): int(9 ** chance.uniform(0, 5)) for _ in range(70)
+    }
 
     def hand_down(node, budget):
         if len(node) == 3:

@@ -39,7 +39,8 @@ def test_the_stages_take_odd_rows_clashing_columns_and_no_rows(spark, frame, tmp
     frame([(None, None, 1), (4, None, 0), (5, 1, None)], SCHEMAS["labels"]).write.parquet(
         f"{tmp_path}/labels.parquet"
     )
-    docs = given = with_clashes(frame([(*row, None, None, None) for row in rows], SCHEMAS["documents"]))
+    padded = [(*row, None, None, None) for row in rows]
+    docs = given = with_clashes(frame(padded, SCHEMAS["documents"]))
     for name, function in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = stage(function(spark, docs, str(tmp_path)), name)

@@ -49,7 +49,8 @@ def test_hosts_without_a_rule_are_judged_by_their_links(frame):
     }
     rows = [(f"http://{host}/", html) for host, html in anchors.items()]
     pages = frame(rows + [(None, '<a href="http://bad/">')], "url string, html string")
-    rules = [("allow", "good", "/"), ("block", "BAD", None), ("block", None, "/"), (None, "farm", "")]
+    rules = [("allow", "good", "/"), ("block", "BAD", None)]
+    rules += [("block", None, "/"), (None, "farm", "")]
     judged = judge_urls(pages, frame(rules, RULES), host_links(pages), steps=4)
     blocked = judged.filter("verdict = 'block'").select("host", "rule")
     assert_rows(blocked, [("bad", "bad"), ("farm", None), ("feeder", None)])
@@ -72,7 +73,8 @@ def test_scores_are_personalised_pagerank_in_both_directions(frame, no_broadcast
         return rank
 
     named = [(str(host), str(target)) for host, target in links * 2] + [(None, "1"), ("1", None)]
-    weights = [(str(host), *map(float, row)) for host, row in enumerate(seeds)] + [(None, 1.0, None)]
+    weights = [(str(host), *map(float, row)) for host, row in enumerate(seeds)]
+    weights.append((None, 1.0, None))
     starts = frame(weights, "host string, trusted double, blocked double")
     rows = propagate(frame(named, LINKS), starts, damping=0.3, steps=10).collect()
     found = np.array([row[1:] for row in sorted(rows, key=lambda row: int(row.host))]) / size
