@@ -33,17 +33,19 @@ def lookup_key(facts: DataFrame, dimension: DataFrame, key: str, name: str) -> D
     return attach(facts, dimension.groupBy(name).agg(F.min(key).alias(key)), name)
 
 
-def attach(facts: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+def attach(
+    facts: DataFrame, dimension: DataFrame, on: str, spread_by: str | None = None
+) -> DataFrame:
     """Add the columns of a dimension with one row per `on`, neither adding nor dropping a fact.
 
     The dimension is measured, and broadcast only within the session's limit. Beyond it, the join
-    shuffles and hot keys are salted.
+    shuffles and hot keys are salted; see `lookup_join` for `spread_by`.
     """
     text = F.concat_ws("", *(F.col(column).cast("string") for column in dimension.columns))
     size = dimension.agg(F.sum(F.octet_length(text) + _BYTES_PER_ENTRY)).first()[0] or 0
     if size <= broadcast_limit(facts.sparkSession):
         return lookup_join(facts, F.broadcast(dimension), [on], "left", null_safe=True, splits={})
-    return lookup_join(facts, dimension, [on], "left", null_safe=True)
+    return lookup_join(facts, dimension, [on], "left", null_safe=True, spread_by=spread_by)
 
 
 def split_table(
