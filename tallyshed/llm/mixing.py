@@ -107,8 +107,9 @@ def mix(
         F.array(*(level.name() for level in levels)).alias("path"),
         size.alias("n_tokens"),
         F.xxhash64("doc_id", text_or_empty()).alias("identity"),
-    )
-    sizes = stage(rows.drop("row"), "sizes")
+    ).withColumn("spread", F.hash("identity", F.spark_partition_id()))
+    sizes = rows.groupBy("path", "identity").agg(F.sum("n_tokens").alias("n_tokens"))
+    sizes = stage(sizes, "sizes")
     leaves = stage(sizes.groupBy("path").agg(F.sum("n_tokens").alias("available")), "leaves")
     if budget is None:
         budget = round(share * (leaves.agg(F.sum("available")).first()[0] or 0))
@@ -117,7 +118,7 @@ def mix(
     place = draw(seed, "whole_epochs", "identity")
     uses = F.col("whole_epochs") + F.when(place <= F.col("last_place"), 1).otherwise(0)
     epochs = F.when(uses > 0, F.sequence(F.lit(0), uses - 1))
-    planned = attach(rows, _cuts(sizes, budgets, place), "path")
+    planned = attach(rows, _cuts(sizes, budgets, place), "path", spread_by="spread")
     return Mixture(budgets, planned.withColumn("epoch", F.explode(epochs)))
 
 

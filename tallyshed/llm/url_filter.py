@@ -59,6 +59,7 @@ def judge_urls(
     """
     url = F.col("url")
     rows = packed(pages, host_of(url).alias("host"), path_of(url).alias("path"))
+    rows = rows.withColumn("spread", F.hash("path", F.spark_partition_id()))
     by_host = stage(_rules_by_host(rows.select("host").distinct(), rules), "host-rules")
     fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
 
@@ -75,7 +76,7 @@ def judge_urls(
     hosts = stage(by_host.join(scores, "host", "full"), "hosts")
     by_scores = host_verdict() if by_scores is None else by_scores
     judged = (
-        attach(rows, hosts, "host")
+        attach(rows, hosts, "host", spread_by="spread")
         .fillna(0.0, ["trust", "distrust"])
         .withColumn("best", fitting)
         .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", by_scores)})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyshed.llm.columns import draw
 from tallyshed.llm.mixing import Level, allot, mix
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, largest_share, rows_of
 from tests.llm.corpus import CLASHING, odd_documents, prose, with_clashes
 
 SOURCED = "doc_id bigint, text string, lang string, source string"
@@ -90,6 +90,12 @@ def test_odd_rows_and_clashing_columns_come_back_unchanged(frame):
     assert dict(twice.schedule().dtypes)["epoch"] == "int"
 
 
+def test_a_huge_leaf_with_a_map_column_is_spread_over_tasks(spark, no_broadcasts):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'a b' AS text", "map(1, 2) AS extra")
+    chosen = mix(docs, [Level("text")], share=0.5).documents()
+    assert chosen.count() == 15_000 and largest_share(chosen) < 0.35
+
+
 def test_no_documents_no_budget_and_bad_weights(frame):
     assert mix(frame([], SOURCED), [Level("source")]).documents().isEmpty()
     assert mix(frame([(1, "a")]), [Level("text")], budget=0).documents().isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from tallyshed.llm.link_trust import propagate
 from tallyshed.llm.recipe import url_rules
 from tallyshed.llm.url_filter import host_links, judge_urls
-from tests.compare import assert_rows
+from tests.compare import assert_rows, largest_share
 from tests.llm.corpus import with_clashes
 
 LINKS = "host string, target string"
@@ -89,3 +89,9 @@ def test_a_tie_blocks_and_empty_tables_are_judged(frame):
     assert judge_urls(page, tied, no_links, steps=0).first().verdict == "block"
     assert judge_urls(page, frame([], RULES), no_links, steps=0).first().verdict == "allow"
     assert judge_urls(page.limit(0), tied, no_links, steps=1).isEmpty()
+
+
+def test_a_huge_host_with_a_map_column_is_spread_over_tasks(spark, frame, no_broadcasts):
+    pages = spark.range(30_000).selectExpr("'http://a.org/' || id AS url", "map(1, 2) AS extra")
+    judged = judge_urls(pages, url_rules(spark), frame([], LINKS), steps=0)
+    assert largest_share(judged.filter("rule = 'org/'")) < 0.35
