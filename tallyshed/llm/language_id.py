@@ -123,8 +123,8 @@ def fit(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of documents; those without a language are ignored.
 
-    The model is fitted on a bounded sample: at most `sample_documents`, shared evenly among the
-    languages, and of each a stretch of `sample_words` words from a seeded place in its text.
+    The model is fitted on a bounded sample: at most `sample_documents` distinct texts, shared
+    evenly among the languages, and of each a stretch of `sample_words` words from a seeded place.
     """
     sample = _sample(docs, sample_documents, sample_words, seed)
     excerpts = sample.orderBy("lang", "text").toArrow()
@@ -167,6 +167,7 @@ def _sample(docs: DataFrame, size: int, length: int, seed: int) -> DataFrame:
         .filter(F.col("turn") <= size)
         .withColumn("words", words(F.col("text")))
         .select("turn", "lang", F.array_join(stretch, " ").alias("text"))
+        .distinct()
         .orderBy("turn", "lang")
         .limit(size)
     )

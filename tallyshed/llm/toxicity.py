@@ -83,6 +83,7 @@ def fit(
 
     Labels that are null, or whose id is null or names no document, are ignored. An id is toxic if
     any of its labels says so, and if it has several texts the last in code point order is used.
+    Copies of a text count once, as toxic if at least half of them are.
 
     Args:
         lexicon_terms: the most terms that the lexicon keeps, the surest first.
@@ -96,8 +97,11 @@ def fit(
         return ToxicityModel({}, None, prior)
 
     *of_folds, lexicon = _lexicons(sample, lexicon_terms)
-    examples = sample.select("doc_id", "label", "fold", _features(of_folds, F.col("fold")))
-    examples = stage(examples, "toxicity-examples").coalesce(1 + size // _TRAINING_ROWS_PER_TASK)
+    features = _features(of_folds, F.col("fold"))
+    examples = sample.select(F.xxhash64("text").alias("order"), "label", "fold", features)
+    # In a fixed order, so that the same labels give the same trees.
+    examples = examples.repartition(1 + size // _TRAINING_ROWS_PER_TASK, "order")
+    examples = stage(examples.sortWithinPartitions("order"), "toxicity-examples")
     # With so few labels that a part would lack a kind, both steps use all of them.
     parts = (~calibrates, calibrates) if len(counts) == 4 else (F.lit(True),) * 2
     learning, calibrating = map(examples.filter, parts)
@@ -115,9 +119,10 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFra
     sample = (
         docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", F.col("label").cast("int").alias("label"))
+        .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        # By text, so that a copy cannot vouch for its original.
+        .groupBy("text")
+        .agg(F.round(F.avg(F.col("label").cast("int"))).cast("int").alias("label"))
         .withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
     )
     return stage(sample, "toxicity-sample")

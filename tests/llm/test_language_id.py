@@ -72,3 +72,9 @@ def test_odd_rows_clashing_columns_and_no_rows(frame, model):
 def test_nothing_or_one_language_to_learn(frame, rows, result):
     labelled = fit(frame(rows, LABELLED)).label(frame([(1, "some words")]))
     assert_rows(labelled.select("lang_pred", "score"), [result])
+
+
+def test_a_small_sample_has_room_for_a_rare_language_beside_many_copies(frame):
+    common = [(at, prose(at % 30, 20, "abcdef"), "aa") for at in range(3000)]
+    rare = [(at, prose(at, 20, "mnopqr"), "bb") for at in range(3)]
+    assert fit(frame(common + rare, LABELLED), sample_documents=400).languages == ["aa", "bb"]

@@ -25,6 +25,7 @@ def model(frame):
     docs = [(at, prose(at, 20 + at % 60) if at % 5 else insulting(at)) for at in range(100, 700)]
     docs += [(at, insulting(at, 12_000)) for at in range(700, 760, 5)]
     docs += [(at, prose(at, 12_000)) for at in range(701, 760) if at % 5]
+    docs += [(at, insulting(5)) for at in range(20_000, 22_000, 5)]
     labels = [(at, int(at % 5 == 0)) for at, _ in docs]
     labels += labels[:9] + [(None, 1), (101, None), (100, 0), (1, 0), (9999, 1)]
     return fit(with_clashes(frame(docs + odd_documents())), frame(labels, LABELS), trees=5)
@@ -58,6 +59,10 @@ def test_unseen_texts_are_told_apart(frame, model):
     assert_rows(predicted, [(at, 1 - at % 2) for at, _ in rows])
 
 
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(frame, model):
+    assert model.score(frame([(1, prose(5, 40))])).first().predicted == 0
+
+
 def test_odd_rows_are_scored_and_clean_ones_kept_unchanged(frame, model):
     docs = with_clashes(frame(odd_documents() + [(None, insulting(1))] * 2))
     assert all(0 <= row.score <= 1 for row in model.score(docs).collect())
