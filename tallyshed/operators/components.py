@@ -3,7 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
 pass every node joins the neighbour with the least hash, and the graph shrinks by a constant share.
 The number of passes therefore grows with the logarithm of a component's size, even if it is one
-long chain, and all passes together cost a few times the first.
+long chain, and all passes together cost a few times the first. In the first passes the least
+node wins instead of the least hash, which finishes the usual shallow components at once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyshed.operators.skew import Splits, hot_keys, lookup_join
 from tallyshed.workspace import side_by_side, stage
 
+ORDERED_PASSES = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of a two-column edge table a `component`, which is one of its nodes."""
@@ -37,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(ends: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.lit(0) if seed < ORDERED_PASSES else F.xxhash64(F.lit(seed), node)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     winner = F.least(F.min(lot("other")), lot("node"))
     return ends.groupBy("node").agg(winner["node"].alias("leader"))
