@@ -55,15 +55,14 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 def _linked(docs: DataFrame, width: int, percent: int, slice_size: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent from 1 to 100")
-    profiles = profile(docs, width, percent)
+    profiles, sets = profile(docs, width, percent)
     worded = profiles.filter("size > 0")
     kinds = worded.groupBy("kind").agg(
         F.count("*").alias("weight"),
         F.min("doc_id").alias("first_id"),
-        F.min(F.when(F.col("is_specimen"), F.col("place"))).alias("set_id"),
+        F.min("set_id").alias("set_id"),
     )
     kinds = stage(kinds, "kinds")
-    sets = profiles.filter("is_specimen").select(F.col("place").alias("set_id"), "size", "shared")
     found = find_links(sets, kinds.select("set_id", "weight"), percent, slice_size)
     outcomes = stage(_outcomes(kinds, found), "outcomes")
     alone = ("0L AS n_links", "NULL AS component", "doc_id AS component_id")

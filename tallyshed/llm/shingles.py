@@ -14,7 +14,6 @@ it is, which costs time but changes no result: sets are compared by their 64-bit
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,27 +41,46 @@ BYTES_PER_BUCKET = 16 << 20
 
 _PROFILES = (
     "doc_id bigint, text_hash bigint, size bigint, n_shared bigint, own_set binary, kind binary,"
-    " is_specimen boolean, shared array<bigint>"
+    " shared array<bigint>"
 )
 
 
-def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One staged row per document, with a unique `place`.
+def profile(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One row per document, and the sets that may be linked with different ones.
 
-    `size` counts its distinct shingles and `own_set` is their digest. Documents of one `kind` have
-    the same size and the same `n_shared` shared shingles, and so the same links to all others. If
-    a kind can reach `percent` with another, some of its rows are specimens and list the `shared`
-    shingles, rarest first. If it cannot, it is just one set, all of which counts as shared.
+    A document has a `size` in distinct shingles, their digest `own_set`, and a `place` that tells
+    it from its copies. Documents of one `kind` have the same size and the same `n_shared` shared
+    shingles, and so the same links to all others. If a kind can reach `percent` with another, some
+    of its documents name a `set_id`. If it cannot, it is one set, all of which counts as shared.
+
+    A set has its `set_id`, its `size` and the list of its `shared` shingles, rarest first.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    sizes = stage(texts.select("text_hash", F.octet_length("text").alias("size")), "text-sizes")
-    size, tasks = sizes.agg(F.sum("size")).first()[0] or 0, task_count(docs.sparkSession)
-    lots, buckets = (max(tasks, math.ceil(size / per)) for per in (BYTES_PER_LOT, BYTES_PER_BUCKET))
+    place = F.monotonically_increasing_id()
+    index = texts.withColumns({"bytes": F.octet_length("text"), "place": place}).drop("text")
+    index = stage(index, "text-index")
+    # Copies meet in one lot and count once. Those too many for a lot send just one of them.
+    is_hot = F.xxhash64("text_hash").isin(list(hot_keys(index, ["text_hash"])))
+    delegates = texts.filter(is_hot).withColumn("doc_id", F.lit(None)).distinct()
+    size = index.agg(F.sum("bytes")).first()[0] or 0
+    profiles = _profiles(texts.filter(~is_hot).union(delegates), size, width, percent)
+    numbered = profiles.withColumn("place", place)
+    set_id = F.when(F.isnotnull("shared"), F.col("place"))
+    staged = stage(numbered.withColumn("set_id", set_id), "profiles")
+
+    of_hot = F.broadcast(staged.filter(is_hot).drop("doc_id", "place", "shared"))
+    copies = index.drop("bytes").join(of_hot, "text_hash")
+    return (
+        staged.filter(~is_hot).drop("shared").unionByName(copies),
+        staged.filter(F.isnotnull("set_id")).select("set_id", "size", "shared"),
+    )
 
-    # Copies meet in one lot and count once, unless they are too many for it.
-    is_hot = F.xxhash64("text_hash").isin(list(hot_keys(sizes, ["text_hash"])))
-    lot = F.pmod(F.hash("text_hash", F.when(is_hot, F.col("doc_id"))), F.lit(lots))
+
+def _profiles(texts: DataFrame, size: int, width: int, percent: int) -> DataFrame:
+    tasks = task_count(texts.sparkSession)
+    lots, buckets = (max(tasks, math.ceil(size / per)) for per in (BYTES_PER_LOT, BYTES_PER_BUCKET))
+    lot = F.pmod("text_hash", F.lit(lots)).cast("int")
     by_lot = texts.withColumn("lot", lot).repartitionById(lots, "lot").groupBy("lot")
     answers = (
         by_lot.applyInArrow(
@@ -73,10 +91,9 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(_answer, "asker int, bucket int, levels binary")
     )
-    answered = by_lot.cogroup(stage(answers, "levels").repartitionById(lots, "asker").groupBy("asker"))
-    reduce_sets = partial(_reduce, width=width, percent=percent)
-    profiles = answered.applyInArrow(lambda lot, answers: reduce_sets(lot, answers), _PROFILES)
-    return stage(profiles.withColumn("place", F.monotonically_increasing_id()), "profiles")
+    # Both passes are in one plan, so that they read the same shuffle of the texts.
+    answered = by_lot.cogroup(answers.repartitionById(lots, "asker").groupBy("asker"))
+    return answered.applyInArrow(lambda lot, told: _reduce(lot, told, width, percent), _PROFILES)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -132,7 +149,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     counts = from_binary(questions["counts"], "u1").values[order]
     totals = np.add.reduceat(counts, starts, dtype=np.float32)
     levels = np.empty(len(order), "u1")
-    levels[order] = np.repeat((6 * np.log2(totals)).astype("u1"), np.diff(starts, append=len(order)))
+    levels[order] = np.repeat(np.uint8(6 * np.log2(totals)), np.diff(starts, append=len(order)))
     answers = Ragged(levels, residues.bounds).to_binary()
     return questions.select(["asker", "bucket"]).append_column("levels", answers)
 
@@ -153,7 +170,6 @@ def _reduce(lot: pa.Table, answers: pa.Table, width: int, percent: int) -> pa.Ta
         own_sets.append(xxhash.xxh3_128_digest(whole))
         kinds.append(xxhash.xxh3_128_digest(shared, seed=len(whole)))
         n_shared.append(len(shared))
-    listed = pa.array(lists, pa.list_(pa.int64()))
     return pa.table(
         {
             "doc_id": lot["doc_id"],
@@ -162,7 +178,6 @@ def _reduce(lot: pa.Table, answers: pa.Table, width: int, percent: int) -> pa.Ta
             "n_shared": pa.array(n_shared, pa.int64()).take(set_of_row),
             "own_set": pa.array(own_sets, pa.binary()).take(set_of_row),
             "kind": pa.array(kinds, pa.binary()).take(set_of_row),
-            "is_specimen": listed.is_valid(),
-            "shared": listed,
+            "shared": pa.array(lists, pa.list_(pa.int64())),
         }
     )

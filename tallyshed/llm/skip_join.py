@@ -74,7 +74,7 @@ class Tile:
         self._postings, self._index = Ragged(postings, posted.bounds), BlockIndex(postings, percent)
 
     def links(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with the earlier ones that it links to, if their first common shingle is here."""
+        """Each set with the earlier ones it links to, if their first common shingle is here."""
         waiting = np.ones(len(self._sets), bool)
         for anchor in range(len(self._sets) - 1, 0, -1):
             if not waiting[anchor]:
@@ -104,7 +104,7 @@ class Tile:
                     yield member, candidates[linked & is_ours]
 
     def _compare(self, family: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        """A family's candidates, a table of who holds its shingles, and each member's rows in it."""
+        """A family's candidates, a table of who holds its shingles, and each member's rows."""
         candidates = self._index.probe(self._postings.take(family).values)
         candidates = candidates[candidates < family[0]]
         ours, theirs = self._sets.take(family), self._sets.take(candidates)
@@ -117,14 +117,15 @@ class Tile:
         return candidates, holds, Ragged(rows + 1, ours.bounds)
 
     def _linked(self, member: int, candidates: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        return overlaps >= least_overlap(self._sizes[member], self._sizes[candidates], self._percent)
+        sizes = self._sizes[member], self._sizes[candidates]
+        return overlaps >= least_overlap(*sizes, self._percent)
 
 
 def join_tile(table: pa.Table, percent: int) -> pa.Table:
     """One row per linked set: the `root` of its component here, and the documents it `links` to.
 
-    A tile that pairs two slices leaves the links within either to that slice's own tile, and no tile
-    counts those within a core.
+    A tile that pairs two slices leaves the links within either to that slice's own tile, and no
+    tile counts those within a core.
     """
     table = table.sort_by([("size", "ascending"), ("set_id", "ascending")])
     ids, weights, slices = (table[name].to_numpy() for name in ("set_id", "weight", "slice"))
@@ -141,4 +142,6 @@ def join_tile(table: pa.Table, percent: int) -> pa.Table:
         joins = np.zeros(len(table), bool)
         joins[roots[partners]] = True
         roots[joins[roots]] = roots[member]
-    return pa.table({"set_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
+    least = ids.copy()
+    np.minimum.at(least, roots, ids)
+    return pa.table({"set_id": ids, "root": least[roots], "links": links}).filter(links > 0)
