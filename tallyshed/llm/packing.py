@@ -10,6 +10,7 @@ A task needs to know only where its range starts in order to cut it into pieces.
 """
 
 import math
+import os
 from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
@@ -28,7 +29,9 @@ from tallyshed.workspace import stage
 
 WINDOW = 2048
 
-_QUEUED = "doc_id bigint, source string, queue int, part int, before bigint, size bigint, ids binary"
+_QUEUED = (
+    "doc_id bigint, source string, queue int, part int, before bigint, size bigint, ids binary"
+)
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, ids binary"
@@ -125,6 +128,8 @@ def _in_queues(rows: DataFrame, sources: list[str], seed: int) -> DataFrame:
 
 
 def _encode(batches: Batches, tokenizer: Broadcast, end_id: int, stored_as: str) -> Batches:
+    # A task has one core, on which the tokenizer's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
