@@ -75,15 +75,16 @@ class Tile:
 
     def links(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each set with the earlier ones it links to, if their first common shingle is here."""
-        waiting = np.ones(len(self._sets), bool)
+        waiting, lengths = np.ones(len(self._sets), bool), self._sets.lengths
         for anchor in range(len(self._sets) - 1, 0, -1):
             if not waiting[anchor]:
                 continue
             family = np.array([anchor])
             candidates, holds, rows = self._compare(family)
             overlaps = holds[rows[0]].sum(axis=0)
-            near = np.flatnonzero(waiting[candidates] & self._linked(anchor, candidates, overlaps))
-            followers = candidates[near[np.argsort(-overlaps[near])[:FOLLOWERS_PER_ANCHOR]]]
+            differences = lengths[anchor] + lengths[candidates] - 2 * overlaps
+            near = np.flatnonzero(waiting[candidates] & (2 * differences <= lengths[candidates]))
+            followers = candidates[near[np.argsort(differences[near])[:FOLLOWERS_PER_ANCHOR]]]
             # The first set has no earlier ones, so alone it is not worth a second probe.
             if followers.any():
                 family = np.append(family, followers)
@@ -95,7 +96,8 @@ class Tile:
             for number, member in enumerate(family):
                 change = np.bincount(rows[number], minlength=len(holds)) - in_anchor
                 own = overlaps + holds[change > 0].sum(axis=0) - holds[change < 0].sum(axis=0)
-                linked = self._linked(member, candidates, own) & (candidates < member)
+                needed = least_overlap(self._sizes[member], self._sizes[candidates], self._percent)
+                linked = (own >= needed) & (candidates < member)
                 if linked.any():
                     is_posted = self._is_posted[member]
                     prefix = rows[number][: np.flatnonzero(is_posted)[-1] + 1]
@@ -116,10 +118,6 @@ class Tile:
         self._row_of[shingles] = 0
         return candidates, holds, Ragged(rows + 1, ours.bounds)
 
-    def _linked(self, member: int, candidates: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[member], self._sizes[candidates]
-        return overlaps >= least_overlap(*sizes, self._percent)
-
 
 def join_tile(table: pa.Table, percent: int) -> pa.Table:
     """One row per linked set: the `root` of its component here, and the documents it `links` to.
