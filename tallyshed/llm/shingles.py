@@ -81,18 +81,18 @@ def _profiles(texts: DataFrame, size: int, width: int, percent: int) -> DataFram
     tasks = task_count(texts.sparkSession)
     lots, buckets = (max(tasks, math.ceil(size / per)) for per in (BYTES_PER_LOT, BYTES_PER_BUCKET))
     lot = F.pmod("text_hash", F.lit(lots)).cast("int")
-    by_lot = texts.withColumn("lot", lot).repartitionById(lots, "lot").groupBy("lot")
+    by_lot = texts.withColumn("lot", lot).repartitionById(tasks, "lot").groupBy("lot")
     answers = (
         by_lot.applyInArrow(
             lambda lot: _ask(lot, width, buckets),
             "asker int, bucket int, residues binary, counts binary",
         )
-        .repartitionById(buckets, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, "asker int, bucket int, levels binary")
     )
     # Both passes are in one plan, so that they read the same shuffle of the texts.
-    answered = by_lot.cogroup(answers.repartitionById(lots, "asker").groupBy("asker"))
+    answered = by_lot.cogroup(answers.repartitionById(tasks, "asker").groupBy("asker"))
     return answered.applyInArrow(lambda lot, told: _reduce(lot, told, width, percent), _PROFILES)
 
 
