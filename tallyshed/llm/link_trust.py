@@ -54,11 +54,11 @@ def propagate(
     return visits.withColumns({name: F.col(name) / (means[name] or 1.0) for name in sides})
 
 
-def host_verdict(ratio: float = 1.0, floor: float = 0.1) -> Column:
+def host_verdict(ratio: float = 1.0, floor: float = 1.0) -> Column:
     """`block` where distrust reaches `floor` and exceeds `ratio` times trust, or else `allow`.
 
-    The floor keeps a faint trace of distrust from blocking a host that trust has not reached. A
-    host without scores is allowed.
+    The floor, by default the mean, keeps a faint trace of distrust from blocking a host that trust
+    has not reached. A host without scores is allowed.
     """
     distrusted = (F.col("distrust") >= floor) & (F.col("distrust") > ratio * F.col("trust"))
     return F.when(distrusted, "block").otherwise("allow")

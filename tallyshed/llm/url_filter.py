@@ -45,9 +45,9 @@ def judge_urls(
 
     A rule fits its host and all subdomains if the URL's path starts with its own. The longest
     rule wins; of equally long ones a block, then the one with the longer host. Its verdict is
-    final. Each host is also a trusted seed by the share of its pages that rules allow, and a
-    blocked seed by the share that they block. A page that no rule fits is judged by the `trust`
-    and `distrust` that reach its host, which are 0 for the empty host.
+    final. Rules also make the seeds: a host is trusted by the share of its pages that they allow
+    less the share that they block, or blocked if that is negative. A page that no rule fits is
+    judged by the `trust` and `distrust` that reach its host, which are 0 for the empty host.
 
     Args:
         pages: rows with a `url`.
@@ -62,15 +62,12 @@ def judge_urls(
     rows = rows.withColumn("spread", F.hash("path", F.spark_partition_id()))
     by_host = stage(_rules_by_host(rows.select("host").distinct(), rules), "host-rules")
     fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-
-    def share(verdict: str) -> Column:
-        return F.avg(F.col("verdict").eqNullSafe(verdict).cast("int"))
-
+    vote = F.when(F.col("verdict") == "allow", 1).when(F.col("verdict") == "block", -1).otherwise(0)
     seeds = (
         attach(rows.select("host", "path"), by_host, "host")
         .withColumn("verdict", fitting["verdict"])
         .groupBy("host")
-        .agg(share("allow").alias("trusted"), share("block").alias("blocked"))
+        .agg(F.avg(vote).alias("trusted"), F.avg(-vote).alias("blocked"))
     )
     scores = propagate(links.filter("host != '' AND target != ''"), seeds, **walk)
     hosts = stage(by_host.join(scores, "host", "full"), "hosts")

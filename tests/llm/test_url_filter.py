@@ -56,6 +56,14 @@ def test_hosts_without_a_rule_are_judged_by_their_links(frame):
     assert_rows(blocked, [("bad", "bad"), ("farm", None), ("feeder", None)])
 
 
+def test_one_blocked_section_does_not_make_an_allowed_host_a_blocked_seed(spark, frame):
+    urls = [f"http://a.com/{path}" for path in ("fr/1", "fr/2", "de/1", "en/1")]
+    urls += [f"http://b.com/{path}" for path in ("de/1", "en/1")]
+    pages = frame([(url,) for url in urls], "url string")
+    judged = judge_urls(pages, url_rules(spark), frame([], LINKS), steps=0).filter("rule IS NULL")
+    assert_rows(judged.select("host", "verdict"), [("a.com", "allow"), ("b.com", "block")])
+
+
 def test_scores_are_personalised_pagerank_in_both_directions(frame, no_broadcasts):
     chance, size = random.Random(5), 300
     links = [(chance.randrange(size - 50), chance.randrange(size)) for _ in range(700)]
