@@ -6,15 +6,15 @@ blocked seeds against them, to the hosts that point there (Krishnan and Raj, "We
 with anti-trust rank", 2006). Both are personalised PageRank, and they share their Spark jobs.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.operators.skew import hot_keys, lookup_join
-from tallyshed.workspace import stage
+from tallyshed.operators.skew import hot_keys, lookup_join, replicate, scatter
+from tallyshed.workspace import stage, task_count
 
 _NODE = ["forward", "host"]
+_PIECE = [*_NODE, "salt"]
+_STEPS_PER_STAGE = 5
 
 
 def propagate(
@@ -33,23 +33,14 @@ def propagate(
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    moves = _moves(links)
-    hubs = hot_keys(moves, _NODE)
     starts = seeds.selectExpr(
         "host", "stack(2, true, double(trusted), false, double(blocked)) AS (forward, mass)"
     )
-    waves = [stage(_summed(starts.filter("host IS NOT NULL AND mass > 0")), "wave")]
-    for _ in range(steps):
-        arrivals = lookup_join(moves, waves[-1], _NODE, spread_by="target", splits=hubs).select(
-            "forward",
-            F.col("target").alias("host"),
-            (damping * F.col("mass") / F.col("degree")).alias("mass"),
-        )
-        waves.append(stage(_summed(arrivals), "wave"))
+    walked = _walk(_moves(links), starts.filter("host IS NOT NULL AND mass > 0"), damping, steps)
 
     sides = {"trust": F.col("forward"), "distrust": ~F.col("forward")}
     sums = [F.sum(F.when(own, F.col("mass")).otherwise(0)).alias(n) for n, own in sides.items()]
-    visits = stage(reduce(lambda a, b: a.union(b), waves).groupBy("host").agg(*sums), "visits")
+    visits = stage(walked.groupBy("host").agg(*sums), "visits")
     means = visits.agg(*(F.avg(name).alias(name) for name in sides)).first()
     return visits.withColumns({name: F.col(name) / (means[name] or 1.0) for name in sides})
 
@@ -74,5 +65,24 @@ def _moves(links: DataFrame) -> DataFrame:
     return stage(lookup_join(both, degrees, _NODE, spread_by="target"), "moves")
 
 
-def _summed(masses: DataFrame) -> DataFrame:
-    return masses.groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
+def _walk(moves: DataFrame, starts: DataFrame, damping: float, steps: int) -> DataFrame:
+    """Power iteration. The links are shuffled and sorted once; a step shuffles only scores."""
+
+    def summed(masses: DataFrame) -> DataFrame:
+        return masses.groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
+
+    hubs = hot_keys(moves, _NODE)
+    dealt = scatter(moves, _NODE, hubs, "salt", "target")
+    dealt = dealt.repartition(task_count(moves.sparkSession), *_PIECE).sortWithinPartitions(*_PIECE)
+    masses = starts = stage(summed(starts), "masses")
+    dealt.persist()
+    try:
+        for left in reversed(range(steps)):
+            arrivals = dealt.join(replicate(masses, _NODE, hubs, "salt").hint("merge"), _PIECE)
+            passed_on = damping * F.col("mass") / F.col("degree")
+            masses = summed(starts.union(arrivals.select("forward", "target", passed_on)))
+            if left % _STEPS_PER_STAGE == 0:
+                masses = stage(masses, "masses")
+    finally:
+        dealt.unpersist()
+    return masses
