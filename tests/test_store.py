@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyshed import workspace
 from tallyshed.sinks.json_shapes import as_tuple, json_lines, json_long_array
-from tests.compare import largest_share, report_bytes, report_lines, rows_of
+from tests.compare import largest_share, report_bytes, rows_of
 from tests.samples import frame
 
 PAIRS = "key string, amount bigint"
