@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_PER_CHUNK = 8 << 20
+BYTES_PER_CHUNK = 2 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -87,7 +87,9 @@ def chunks(texts: pa.Array, size: int = BYTES_PER_CHUNK) -> Iterator[slice]:
     """Cut a batch into slices that hold at most `size` bytes besides their last text."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*run_starts(starts // size).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    # A worker outlives its task, and would sit idle on all that Arrow has ever reserved in it.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:

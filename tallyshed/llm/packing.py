@@ -28,6 +28,8 @@ from tallyshed.llm.tokens import Encoder
 from tallyshed.workspace import stage
 
 WINDOW = 2048
+# Each chunk is matched against all remembered words, so chunks are larger than elsewhere.
+_BYTES_PER_ENCODING = 8 << 20
 
 _QUEUED = (
     "doc_id bigint, source string, queue int, part int, before bigint, size bigint, ids binary"
@@ -135,7 +137,7 @@ def _encode(batches: Batches, tokenizer: Broadcast, end_id: int, stored_as: str)
         tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
     before = 0
     for batch in batches:
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], _BYTES_PER_ENCODING):
             plain = tokenizer.value["encoder"].encode(batch["text"][chunk])
             marked = np.insert(plain.values.astype(stored_as), plain.bounds[1:], end_id)
             ids = Ragged(marked, plain.bounds + np.arange(len(plain) + 1))

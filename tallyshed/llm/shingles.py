@@ -36,8 +36,8 @@ from tallyshed.operators.skew import hot_keys
 from tallyshed.workspace import stage, task_count
 
 # Bytes of text whose shingles make up one lot, and one bucket.
-BYTES_PER_LOT = 8 << 20
-BYTES_PER_BUCKET = 16 << 20
+BYTES_PER_LOT = 3 << 20
+BYTES_PER_BUCKET = 6 << 20
 
 _PROFILES = (
     "doc_id bigint, text_hash bigint, size bigint, n_shared bigint, own_set binary, kind binary,"
