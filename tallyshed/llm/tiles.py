@@ -10,6 +10,8 @@ distance of the family's consensus form its *core*, and since Jaccard distance o
 inequality, they are all linked with each other.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from tallyshed.llm import skip_join
 from tallyshed.operators.skew import Splits, hot_keys, lookup_join
 from tallyshed.workspace import stage, task_count
 
-# A slice holds about this many shingles, a set counting for some more than it has.
+# A slice holds up to about this many shingles, a set counting for some more than it has.
 SHINGLES_PER_SLICE = 1 << 19
 _SHINGLES_PER_SET = 256
+_THINNEST_SLICE = 1 / 32
 
 
 def find_links(sets: DataFrame, weights: DataFrame, percent: int, slice_size: int) -> DataFrame:
@@ -40,14 +43,17 @@ def find_links(sets: DataFrame, weights: DataFrame, percent: int, slice_size: in
         "set_id", "root", "all - weight AS links"
     )
 
-    tile = ["home", "low", "high"]
+    # The tiles of a home are dealt to the tasks in turn, which is more even than hashing them.
+    tasks, tile = task_count(sets.sparkSession), ["task", "home", "low", "high"]
+    task = F.expr(f"int(pmod(hash(home) + high * (high + 1) div 2 + low, {tasks}))")
     compared = (
         tiled(routes.join(cores.drop("weight"), "set_id", "left"), busy)
         .join(sets.hint("merge"), "set_id")
         .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .withColumn("task", task)
         .select(*tile, "slice", "core", "set_id", "weight", "size", "shared", "posted")
-        .repartition(task_count(sets.sparkSession), *tile)
+        .repartitionById(tasks, "task")
         .groupBy(*tile)
         .applyInArrow(lambda table: skip_join.join_tile(table, percent), skip_join.RESULT)
     )
@@ -58,23 +64,28 @@ def tiled(routes: DataFrame, busy: Splits) -> DataFrame:
     """Each route's `slice` of its home, and the range of the slices that this one has to meet.
 
     The largest core of a home gets the first slices to itself, and those do not meet each other.
+    Slices are made thinner if a tile would otherwise be more than one task's share of all work.
     """
     is_core = F.isnotnull("core")
     loads = routes.groupBy("home", "core").agg(F.sum("load").alias("load"))
     main = F.max(F.when(is_core, F.struct("load", "core")))
     crowds = loads.groupBy("home").agg(
         main["core"].alias("main_core"),
-        F.ceil(F.zeroifnull(main["load"])).alias("inner"),
-        F.ceil(F.sum("load") - F.zeroifnull(main["load"])).alias("outer"),
+        F.zeroifnull(main["load"]).alias("inner"),
+        (F.sum("load") - F.zeroifnull(main["load"])).alias("outer"),
     )
     inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("core") == F.col("main_core")
+    crowds = stage(crowds.filter(outer > 0), "crowds")
+    work = crowds.agg(F.sum(outer * (inner + outer / 2))).first()[0] or 0
+    thickness = min(1, max(_THINNEST_SLICE, math.sqrt(work / task_count(routes.sparkSession))))
+    sliced = crowds.withColumns({n: F.ceil(F.col(n) / thickness) for n in ("inner", "outer")})
     lot = F.xxhash64("set_id")
     placed = {
         "slice": F.when(is_inner, F.pmod(lot, inner)).otherwise(inner + F.pmod(lot, outer)),
         "first_other": F.when(is_inner, inner).otherwise(0),
         "last_other": inner + outer - 1,
     }
-    met = lookup_join(routes, crowds.filter(outer > 0), ["home"], spread_by="set_id", splits=busy)
+    met = lookup_join(routes, sliced, ["home"], spread_by="set_id", splits=busy)
     return met.withColumns(placed)
 
 
