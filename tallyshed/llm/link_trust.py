@@ -13,7 +13,6 @@ from tallyshed.operators.skew import hot_keys, lookup_join, replicate, scatter
 from tallyshed.workspace import stage, task_count
 
 _NODE = ["forward", "host"]
-_PIECE = [*_NODE, "salt"]
 _STEPS_PER_STAGE = 5
 
 
@@ -72,13 +71,15 @@ def _walk(moves: DataFrame, starts: DataFrame, damping: float, steps: int) -> Da
         return masses.groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
 
     hubs = hot_keys(moves, _NODE)
+    # Without hubs the join goes by the host alone, and so needs no shuffle beyond that of the sums.
+    piece = [*_NODE, "salt"] if hubs else _NODE
     dealt = scatter(moves, _NODE, hubs, "salt", "target")
-    dealt = dealt.repartition(task_count(moves.sparkSession), *_PIECE).sortWithinPartitions(*_PIECE)
+    dealt = dealt.repartition(task_count(moves.sparkSession), *piece).sortWithinPartitions(*piece)
     masses = starts = stage(summed(starts), "masses")
     dealt.persist()
     try:
         for left in reversed(range(steps)):
-            arrivals = dealt.join(replicate(masses, _NODE, hubs, "salt").hint("merge"), _PIECE)
+            arrivals = dealt.join(replicate(masses, _NODE, hubs, "salt").hint("merge"), piece)
             passed_on = damping * F.col("mass") / F.col("degree")
             masses = summed(starts.union(arrivals.select("forward", "target", passed_on)))
             if left % _STEPS_PER_STAGE == 0:
