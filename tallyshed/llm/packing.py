@@ -77,9 +77,8 @@ def pack(
     )
     sources = _largest_sources(rows, most_queues) if weights is None else list(weights)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    stored_as = "<u2" if max(Encoder(definition).largest_id(), end_id) < 1 << 16 else "<u4"
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    encode = partial(_encode, tokenizer=tokenizer, end_id=end_id, stored_as=stored_as)
+    encode = partial(_encode, tokenizer=tokenizer, end_id=end_id)
     queued = stage(_in_queues(rows, sources, seed).mapInArrow(encode, _QUEUED), "token-queues")
 
     # The parts are ranges, so these rows number less than the parts and the queues together.
@@ -89,7 +88,7 @@ def pack(
         shifts[queue, part] = lengths[queue] - first
         lengths[queue] += size
     stream = RoundRobin(lengths, lengths if weights is None else stated)
-    cut = partial(_cut, stream=stream, shifts=shifts, window=window, stored_as=stored_as)
+    cut = partial(_cut, stream=stream, shifts=shifts, window=window)
     return queued.mapInArrow(cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -129,16 +128,17 @@ def _in_queues(rows: DataFrame, sources: list[str], seed: int) -> DataFrame:
     return ordered.select("doc_id", "source", "queue", F.spark_partition_id().alias("part"), "text")
 
 
-def _encode(batches: Batches, tokenizer: Broadcast, end_id: int, stored_as: str) -> Batches:
+def _encode(batches: Batches, tokenizer: Broadcast, end_id: int) -> Batches:
     # A task has one core, on which the tokenizer's own threads would only wait for each other.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
-    before = 0
+    encoder, before = tokenizer.value["encoder"], 0
+    stored_as = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
     for batch in batches:
         for chunk in chunks(batch["text"], _BYTES_PER_ENCODING):
-            plain = tokenizer.value["encoder"].encode(batch["text"][chunk])
+            plain = encoder.encode(batch["text"][chunk])
             marked = np.insert(plain.values.astype(stored_as), plain.bounds[1:], end_id)
             ids = Ragged(marked, plain.bounds + np.arange(len(plain) + 1))
             yield (
@@ -151,9 +151,7 @@ def _encode(batches: Batches, tokenizer: Broadcast, end_id: int, stored_as: str)
             before += len(marked)
 
 
-def _cut(
-    batches: Batches, stream: RoundRobin, shifts: Mapping, window: int, stored_as: str
-) -> Batches:
+def _cut(batches: Batches, stream: RoundRobin, shifts: Mapping, window: int) -> Batches:
     for batch in batches:
         queue, part, before, size = (
             batch[name].to_numpy() for name in ("queue", "part", "before", "size")
@@ -163,15 +161,14 @@ def _cut(
         for first, end in zip(cuts, cuts[1:]):
             run, shift = batch[first:end], shifts[queue[first], part[first]]
             for chunk in chunks(run["ids"]):
-                yield _pieces(run[chunk], shift, stream, window, stored_as)
+                yield _pieces(run[chunk], shift, stream, window)
 
 
-def _pieces(
-    run: pa.RecordBatch, shift: int, stream: RoundRobin, window: int, stored_as: str
-) -> pa.RecordBatch:
+def _pieces(run: pa.RecordBatch, shift: int, stream: RoundRobin, window: int) -> pa.RecordBatch:
     """Cut a run wherever a document ends or its queue goes on in another window."""
-    queue, ids = run["queue"][0].as_py(), from_binary(run["ids"], stored_as)
-    documents = ids.bounds + run["before"][0].as_py() + shift
+    head = run[:1].to_pylist()[0]
+    queue, ids = head["queue"], from_binary(run["ids"], f"<u{len(head['ids']) // head['size']}")
+    documents = ids.bounds + head["before"] + shift
     begin, end = int(documents[0]), int(documents[-1])
     first, last = (stream.place_of(queue, token) // window for token in (begin, end - 1))
     numbers, shares, ahead = _windows_of(queue, range(first, last + 1), stream, window)

@@ -26,10 +26,7 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), self._encode_each(pa.array([]))
         whole, apart = map(pa.array, ([_SPACED_PROBE], _SPACED_PROBE.split()))
         self._by_word = self._encode_each(whole).flatten() == self._encode_each(apart).flatten()
-
-    def largest_id(self) -> int:
-        """The greatest id in the vocabulary."""
-        return max(self._tokenizer.get_vocab().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
