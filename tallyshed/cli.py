@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshed.jobs.reporting import Style
-from tallyshed.jobs.runner import JOBS, JobsFailed, job_store, run_jobs
+from tallyshed.jobs.runner import ADOPTIONS, JOBS, JobsFailed, adopt_tables, job_store, run_jobs
 from tallyshed.queries.catalogue import all_queries
 from tallyshed.session import open_session
 
@@ -54,6 +54,11 @@ def _run(arguments: argparse.Namespace) -> None:
     run_jobs(_session(arguments), *folders, arguments.jobs, options, arguments.force, style)
 
 
+def _adopt(arguments: argparse.Namespace) -> None:
+    for name in dict.fromkeys(arguments.jobs):
+        adopt_tables(_session(arguments), arguments.data, arguments.output, name)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries().get(arguments.name)
     if query is None:
@@ -129,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", help="a job's option, as in songs_job.limit=10", **pairs)
     run.add_argument("--force", action="store_true", help="also run jobs that have finished")
     switches = {
-        "--append": "keep the stored songs and products: add new files and apply new logs to them",
+        "--append": "keep the stored songs, products and cars: add new files and apply new logs",
         "--delivered-names": "name the fields of reported rows as the delivered files do",
         "--arrays": "write every report as one JSON document",
     }
@@ -137,6 +142,14 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(switch, action="store_true", help=meaning)
     run.set_defaults(command=_run)
 
+    adopt = commands.add_parser("adopt", parents=[spark], help="start stores from existing tables")
+    adopt.add_argument("data", help="folder of Parquet tables")
+    adopt.add_argument("output", help="folder that `run --append` then keeps up to date")
+    adopt.add_argument(
+        "--jobs", nargs="+", choices=ADOPTIONS, default=list(ADOPTIONS), help="default: all"
+    )
+    adopt.set_defaults(command=_adopt)
+
     sql = commands.add_parser("sql", parents=[result], help="query the tables that jobs published")
     sql.add_argument("output", help="the output folder of an earlier run")
     sql.add_argument("statement", help="Spark SQL")

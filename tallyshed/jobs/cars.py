@@ -3,19 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshed.jobs.ledger import ledger_rows, load_onward, next_id, unseen_files
 from tallyshed.jobs.reporting import write_reports
-from tallyshed.operators.dimensions import attach, build_dimension, new_members
+from tallyshed.operators.dimensions import attach, build_dimension, lookup_key, new_members
 from tallyshed.plans import cars as plans
 from tallyshed.plans.audits import file_verdicts
 from tallyshed.sinks.store import Draft
 from tallyshed.sources.feeds import CAR_MAKERS, CAR_MODELS, CAR_SPECS
 from tallyshed.sources.loading import POSITION, load
 from tallyshed.sources.records import files_of
+from tallyshed.sources.tables import SCHEMAS
 from tallyshed.workspace import side_by_side, stage
 
+TABLES = ("maker", "model", *plans.SPEC_TABLES)
 MODEL_COLUMNS = ("maker_id", "model_name", "sales_in_thousands", "year_resale_value")
 
 
+def adopt(draft: Draft, makers: DataFrame, models: DataFrame, specs: DataFrame) -> None:
+    """Start the five tables from stored makers, models and wide specifications, with their ids.
+
+    These models came from no file, so their `file_id` and `record_no` are null.
+    """
+    nowhere = (F.lit(None).cast("bigint").alias(name) for name in POSITION)
+    placed = models.select(*nowhere, *MODEL_COLUMNS)
+    draft.write(replace={"maker": makers, "model": placed} | plans.split_specs(specs))
+    next_id(draft, "dimension", "car_id")
+
+
 def replace_models(draft: Draft, delivery: DataFrame) -> None:
     """Write the delivered makers to `maker`, and the models to `model` with their maker's id."""
     loaded = load(delivery, CAR_MODELS)
@@ -56,14 +70,26 @@ def replace_specs_by_file(draft: Draft, delivery: DataFrame, strict: bool = Fals
     )
 
 
-def run(draft: Draft, delivery: DataFrame) -> None:
-    """Replace the five car tables and write the six reports."""
+def append_cars(draft: Draft, delivery: DataFrame) -> None:
+    """Append to the five tables the files that the ledger `car_file` lacks.
 
-    def replace_split_specs() -> None:
-        specs = load(delivery, CAR_SPECS, "car_id")
-        draft.write(replace=plans.split_specs(specs.accepted) | {"spec_quarantine": specs.rejected})
+    No stored row is rewritten, and of the stored tables only `maker` is read.
+    """
+    fresh = unseen_files(draft, "car_file", delivery)
+    bad_models, bad_specs = side_by_side(
+        draft.spark, [lambda: _append_models(draft, fresh), lambda: _append_specs(draft, fresh)]
+    )
+    draft.write(append={"car_file": ledger_rows(fresh, bad_models.union(bad_specs))})
 
-    side_by_side(draft.spark, [lambda: replace_models(draft, delivery), replace_split_specs])
+
+def run(draft: Draft, delivery: DataFrame, append: bool = False) -> None:
+    """Replace the five car tables and write the six reports.
+
+    With `append` the stored rows stay, and those of files not seen before are added.
+    """
+    if not append:
+        draft.drop(*TABLES, "car_file", "model_quarantine", "spec_quarantine")
+    append_cars(draft, delivery)
     models, detail = draft.table("model").select(*MODEL_COLUMNS), draft.table("detail")
     write_reports(
         draft,
@@ -74,3 +100,23 @@ def run(draft: Draft, delivery: DataFrame) -> None:
         largest_engine=plans.largest_engine(detail),
         long_bodies=plans.long_bodies(draft.table("dimension")),
     )
+
+
+def _append_models(draft: Draft, files: DataFrame) -> DataFrame:
+    """Add the unknown makers, then the models under their maker's least id; return the rejects."""
+    loaded = load(files, CAR_MODELS)
+    draft.create("maker", SCHEMAS["car_makers"])
+    added = new_members(draft.table("maker"), loaded.accepted, "maker_id", "maker_name")
+    draft.write(append={"maker": added})
+    linked = lookup_key(loaded.accepted, draft.table("maker"), "maker_id", "maker_name")
+    models = linked.select(*POSITION, *MODEL_COLUMNS)
+    draft.write(append={"model": models, "model_quarantine": loaded.rejected})
+    return loaded.rejected
+
+
+def _append_specs(draft: Draft, files: DataFrame) -> DataFrame:
+    """Add the cars to the three narrow tables; return the rejects."""
+    # Every car has a row in `dimension`, but not in `detail`.
+    loaded = load_onward(draft, "dimension", files, CAR_SPECS, "car_id")
+    draft.write(append=plans.split_specs(loaded.accepted) | {"spec_quarantine": loaded.rejected})
+    return loaded.rejected

@@ -1,4 +1,4 @@
-"""A table of the files that a store has taken in, so that each is loaded exactly once.
+"""The files that a store has taken in and the ids it has issued, so that neither comes twice.
 
 A file is known by its key and its content. New content under a known name is a new file, and the
 same content with a newer timestamp is not. The ledger is published together with the rows, so no
@@ -8,8 +8,11 @@ restart loses or repeats a file.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshed.operators.numbering import greatest_id
 from tallyshed.sinks.store import Draft
 from tallyshed.sources.deliveries import with_digests
+from tallyshed.sources.feeds import Feed
+from tallyshed.sources.loading import Load, load
 
 _COLUMNS = (
     "file_key string, file_name string, byte_count bigint, revision bigint, digest string,"
@@ -33,3 +36,25 @@ def ledger_rows(files: DataFrame, rejected: DataFrame, options: str = "") -> Dat
     """What to append to the ledger after loading the files that `unseen_files` gave."""
     unreadable = rejected.filter(F.col("reason") == "unreadable").select("file_key").distinct()
     return files.join(unreadable.withColumn("unreadable_with", F.lit(options)), "file_key", "left")
+
+
+def next_id(draft: Draft, table: str, id_column: str) -> int:
+    """The id after the greatest that a table has ever had, or 1 if there is no such table.
+
+    The table is scanned only once. From then on the id is the fact `next_<id_column>`, so it does
+    not fall when rows are removed.
+    """
+    if table not in draft.tables:
+        return 1
+    fact = f"next_{id_column}"
+    if fact not in draft.facts:
+        draft.facts[fact] = greatest_id(draft.table(table), id_column) + 1
+    return draft.facts[fact]
+
+
+def load_onward(draft: Draft, table: str, files: DataFrame, feed: Feed, id_column: str) -> Load:
+    """Load files under the next ids of a table, and record those ids as issued."""
+    first = next_id(draft, table, id_column)
+    loaded = load(files, feed, id_column, first_id=first)
+    draft.facts[f"next_{id_column}"] = first + loaded.accepted.count()
+    return loaded

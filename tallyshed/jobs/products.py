@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.jobs.ledger import ledger_rows, unseen_files
+from tallyshed.jobs.ledger import ledger_rows, load_onward, next_id, unseen_files
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.operators.numbering import with_row_ids
 from tallyshed.plans import changes, log_checks
@@ -30,11 +30,19 @@ def create_products(draft: Draft, part: str | None = None) -> None:
     draft.create("product", SCHEMAS["products"], defaults=defaults, key=["product_id"], part=part)
 
 
+def adopt(draft: Draft, products: DataFrame) -> None:
+    """Start `product` from products that have their ids and update counters already."""
+    create_products(draft)
+    draft.write(replace={"product": products})
+    next_id(draft, "product", "product_id")
+
+
 def replace_products(draft: Draft, delivery: DataFrame) -> None:
     """Make the delivered products the rows of `product`, numbered from 1 in load order."""
     loaded = load(delivery, PRODUCTS, "product_id")
     create_products(draft)
     draft.truncate("product")
+    draft.facts.pop("next_product_id", None)
     draft.write(
         append={"product": loaded.accepted}, replace={"product_quarantine": loaded.rejected}
     )
@@ -123,15 +131,13 @@ def run(
     if not append:
         quarantines = ("product_quarantine", "log_quarantine", "change_quarantine")
         draft.drop("product", "change", "product_file", *quarantines)
-        draft.facts.pop("issued", None)
-    last_id, last_seq = draft.facts.get("issued", (0, 0))
     logs, options = replace(CHANGES, delimiter=delimiter), f"{delimiter=}"
     fresh = unseen_files(draft, "product_file", delivery, options)
     stock, log = side_by_side(
         draft.spark,
         [
-            lambda: load(fresh, PRODUCTS, "product_id", first_id=last_id + 1),
-            lambda: load(fresh, logs, "seq", first_id=last_seq + 1),
+            lambda: load_onward(draft, "product", fresh, PRODUCTS, "product_id"),
+            lambda: load_onward(draft, "change", fresh, logs, "seq"),
         ],
     )
     if strict:
@@ -146,14 +152,7 @@ def run(
         "log_quarantine": log.rejected,
         "change_quarantine": changes.bad_params(log.accepted),
     }
-    _, *draft.facts["issued"] = side_by_side(
-        draft.spark,
-        [
-            lambda: draft.write(replace={"product": updated}, append=records),
-            lambda: last_id + stock.accepted.count(),
-            lambda: last_seq + log.accepted.count(),
-        ],
-    )
+    draft.write(replace={"product": updated}, append=records)
     products = draft.table("product")
     write_reports(
         draft,

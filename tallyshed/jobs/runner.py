@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyshed.jobs import books, cars, products, sales, songs
 from tallyshed.jobs.reporting import Style
-from tallyshed.sinks.store import Store
+from tallyshed.sinks.store import Store, Version
 from tallyshed.sources.deliveries import from_folder
+from tallyshed.sources.tables import read_tables
 from tallyshed.workspace import side_by_side, temporary_stages
 
 logger = logging.getLogger(__name__)
@@ -37,9 +38,15 @@ JOBS = {
     "book_sales_job": Job("book_files", sales.run, ("sale",)),
     "songs_job": Job("song_files", songs.run, ("song",)),
     "products_job": Job("product_files", products.run, ("product",)),
-    "cars_job": Job(
-        "car_files", cars.run, ("maker", "model", "detail", "dimension", "performance")
-    ),
+    "cars_job": Job("car_files", cars.run, cars.TABLES),
+}
+
+# For each job that can append: how its store starts from stored tables, and from which.
+ADOPTIONS = {
+    "book_sales_job": (sales.adopt, ["book_sales"]),
+    "songs_job": (songs.adopt, ["songs"]),
+    "products_job": (products.adopt, ["products"]),
+    "cars_job": (cars.adopt, ["car_makers", "car_models", "car_specs"]),
 }
 
 
@@ -56,6 +63,19 @@ def job_store(spark: SparkSession, output_dir: str, name: str) -> Store:
     return Store(spark, f"{output_dir}/{name}")
 
 
+def adopt_tables(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> Version:
+    """Start a job's store with copies of stored tables, so that later deliveries append to them.
+
+    A store that has a version already is refused, since its ledger would not fit the tables.
+    """
+    store, (adopt, tables) = job_store(spark, output_dir, name), ADOPTIONS[name]
+    if store.current().number:
+        raise ValueError(f"{store.root} holds tables already")
+    with store.publishing() as draft:
+        adopt(draft, *read_tables(spark, data_dir, *tables))
+    return store.current()
+
+
 def run_job(
     spark: SparkSession,
     input_dir: str,

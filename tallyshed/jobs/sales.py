@@ -13,6 +13,11 @@ from tallyshed.sources.tables import SCHEMAS
 from tallyshed.workspace import side_by_side
 
 
+def adopt(draft: Draft, sales: DataFrame) -> None:
+    """Start `sale` from sales that were stored elsewhere."""
+    draft.write(replace={"sale": sales})
+
+
 def append_sales(draft: Draft, delivery: DataFrame, trusted: bool = False) -> None:
     """Append to `sale` the files that the ledger `sale_file` does not list with this content."""
     draft.create("sale", SCHEMAS["book_sales"])

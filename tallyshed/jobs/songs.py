@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tallyshed.jobs.ledger import ledger_rows, unseen_files
+from tallyshed.jobs.ledger import ledger_rows, load_onward, next_id, unseen_files
 from tallyshed.jobs.reporting import write_reports
 from tallyshed.operators.dimensions import attach, build_dimension
-from tallyshed.operators.numbering import greatest_id, with_row_ids
+from tallyshed.operators.numbering import with_row_ids
 from tallyshed.operators.reports import Expression, statistics
 from tallyshed.plans import songs as plans
 from tallyshed.sinks.json_shapes import json_lines
@@ -14,10 +14,16 @@ from tallyshed.sources.feeds import SONGS
 from tallyshed.sources.loading import load
 
 
+def adopt(draft: Draft, songs: DataFrame) -> None:
+    """Start `song` from songs that have their ids already."""
+    draft.write(replace={"song": songs})
+    next_id(draft, "song", "song_id")
+
+
 def replace_songs(draft: Draft, delivery: DataFrame) -> None:
     """Make the delivered songs the `song` table, numbered from 1 in load order."""
     loaded = load(delivery, SONGS, "song_id")
-    draft.facts.pop("last_song_id", None)
+    draft.facts.pop("next_song_id", None)
     draft.write(replace={"song": loaded.accepted, "song_quarantine": loaded.rejected})
 
 
@@ -26,11 +32,9 @@ def append_songs(draft: Draft, delivery: DataFrame) -> int:
 
     The greatest id ever issued is kept as a fact, so ids of songs since removed are never reused.
     """
-    issued = draft.facts.get("last_song_id")
-    if issued is None:
-        issued = greatest_id(draft.table("song"), "song_id") if "song" in draft.tables else 0
+    first = next_id(draft, "song", "song_id")
     fresh = unseen_files(draft, "song_file", delivery)
-    loaded = load(fresh, SONGS, "song_id", first_id=issued + 1)
+    loaded = load_onward(draft, "song", fresh, SONGS, "song_id")
     draft.write(
         append={
             "song": loaded.accepted,
@@ -38,8 +42,7 @@ def append_songs(draft: Draft, delivery: DataFrame) -> int:
             "song_quarantine": loaded.rejected,
         }
     )
-    draft.facts["last_song_id"] = issued + loaded.accepted.count()
-    return issued + 1
+    return first
 
 
 def drop_reloads(draft: Draft, songs: DataFrame) -> None:
@@ -79,7 +82,6 @@ def run(
     """
     if not append:
         draft.drop("song", "song_file", "song_quarantine")
-        draft.facts.pop("last_song_id", None)
     append_songs(draft, delivery)
     songs = draft.table("song").select("song_id", *SONGS.columns)
     frequencies = plans.category_frequency(songs, category)

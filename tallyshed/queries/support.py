@@ -41,9 +41,13 @@ def archived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def restore(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Unpack archived deliveries to a new input folder, each in a subfolder of its name."""
+    return inbox(spark, **{name: read_table(spark, data_dir, name) for name in names})
+
+
+def inbox(spark: SparkSession, **archives: DataFrame) -> str:
+    """`restore` for archives that are given as DataFrames."""
     folder = scratch_folder(spark, "input")
-    archives = {name: read_table(spark, data_dir, name) for name in names}
-    side_by_side(spark, (partial(unpack, archives[name], f"{folder}/{name}") for name in names))
+    side_by_side(spark, (partial(unpack, archives[name], f"{folder}/{name}") for name in archives))
     return folder
 
 

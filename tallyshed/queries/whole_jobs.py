@@ -1,17 +1,19 @@
 """The five whole jobs, run on the archived deliveries, with a digest of what they published."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyshed.jobs.runner import JOBS, job_store, run_job, run_jobs
+from tallyshed.jobs.runner import JOBS, adopt_tables, job_store, run_job, run_jobs
+from tallyshed.operators.numbering import greatest_id
 from tallyshed.operators.reports import resolve
-from tallyshed.queries.support import restore
+from tallyshed.queries.support import inbox, restore
 from tallyshed.sinks.store import Version
 from tallyshed.sources.feeds import DELIVERIES
-from tallyshed.workspace import scratch_folder
+from tallyshed.sources.tables import read_tables
+from tallyshed.workspace import scratch_folder, side_by_side
 
 
 def books_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,63 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("job_name", "stored_table", "row_count")
 
 
+def run_next_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored songs and products up to date with a delivery, as `run --append` does.
+
+    The later change logs arrive only for a second run, and a third run finds nothing new. The
+    result is both tables as they are then, each row with whether it was appended.
+    """
+    names, output_dir = ["songs_job", "products_job"], scratch_folder(spark, "output")
+    song_files, product_files = read_tables(spark, data_dir, "song_files", "product_files")
+    is_log = F.col("file_kind") == "csv"
+    halfway = product_files.filter(is_log).agg(F.percentile_approx("file_id", 0.5)).first()[0]
+    early = product_files.filter(~is_log | (F.col("file_id") <= F.lit(halfway)))
+
+    adoptions = [partial(adopt_tables, spark, data_dir, output_dir, name) for name in names]
+    arrivals = [
+        partial(inbox, spark, song_files=song_files, product_files=files)
+        for files in (early, product_files)
+    ]
+    *openings, incomplete, complete = side_by_side(spark, adoptions + arrivals)
+    for input_dir in (incomplete, complete, complete):
+        run_jobs(spark, input_dir, output_dir, names, dict.fromkeys(names, {"append": True}))
+
+    def marked(name: str, opening: Version) -> DataFrame:
+        [table] = JOBS[name].tables
+        rows, key = job_store(spark, output_dir, name).current().table(table), f"{table}_id"
+        return rows.select(
+            F.lit(table).alias("stored_table"),
+            F.col(key).alias("row_id"),
+            (F.col(key) >= opening.facts[f"next_{key}"]).alias("is_new"),
+            *rows.drop(key).columns,
+        )
+
+    songs, products = map(marked, names, openings)
+    return songs.unionByName(products, allowMissingColumns=True)
+
+
+def cars_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a delivery to the five stored car tables, keeping every id and link, and list them.
+
+    The six reports are refreshed in the same version.
+    """
+    output_dir = scratch_folder(spark, "output")
+    opening = adopt_tables(spark, data_dir, output_dir, "cars_job")
+    run_job(spark, restore(spark, data_dir, "car_files"), output_dir, "cars_job", {"append": True})
+
+    table, null = job_store(spark, output_dir, "cars_job").current().table, F.lit(None)
+    new_maker = F.col("maker_id") > greatest_id(opening.table("maker"), "maker_id")
+    new_model, new_car = F.isnotnull("file_id"), F.col("car_id") >= opening.facts["next_car_id"]
+    return _digest(
+        "stored_table string, ref_id bigint, label string, figure double, is_new boolean",
+        maker=table("maker").select("maker_id", "maker_name", null, new_maker),
+        model=table("model").select("maker_id", "model_name", "sales_in_thousands", new_model),
+        detail=table("detail").select("car_id", "vehicle_type", "price_in_thousands", new_car),
+        dimension=table("dimension").select("car_id", null, "body_length", new_car),
+        performance=table("performance").select("car_id", null, "fuel_efficiency", new_car),
+    )
+
+
 def _run(spark: SparkSession, data_dir: str, name: str, **options: object) -> Version:
     output_dir = scratch_folder(spark, "output")
     run_job(spark, restore(spark, data_dir, JOBS[name].delivery), output_dir, name, options)

@@ -75,8 +75,7 @@ def append_rows(data_dir):
 
 def songs_append_delivery(data_dir):
     stored = plain.stored(data_dir, "songs")
-    first = max((song[0] for song in stored), default=0) + 1
-    fresh = _numbered([row[2:] for row in plain.songs(data_dir, "msgpack")[0]], first)
+    fresh = _numbered([row[2:] for row in plain.songs(data_dir, "msgpack")[0]], _next_id(stored))
     return [(*song, False) for song in stored] + [(*song, True) for song in fresh]
 
 
@@ -196,6 +195,43 @@ def run_all_jobs(data_dir):
     )
 
 
+def run_next_delivery(data_dir):
+    songs, stock = plain.stored(data_dir, "songs"), plain.stored(data_dir, "products")
+    new_song, new_product = _next_id(songs), _next_id(stock)
+    songs += _numbered([row[2:] for row in plain.songs(data_dir)[0]], new_song)
+    stock += _numbered([row[1:] for row in plain.products(data_dir)], new_product)
+    stock = plain.replay(stock, plain.changes(data_dir))
+    return _reports(
+        song=[(key, key >= new_song, *values, *[None] * 8) for key, *values in songs],
+        product=[(key, key >= new_product, *[None] * 9, *values) for key, *values in stock],
+    )
+
+
+def cars_append_delivery(data_dir):
+    stored = [plain.stored(data_dir, name) for name in ("car_makers", "car_models", "car_specs")]
+    names, delivered_models, delivered_cars, _ = _car_tables(data_dir)
+    known = {name for _, name in stored[0]}
+    new_makers = _numbered([(name,) for name in names if name not in known], _next_id(stored[0]))
+    least_ids = {name: key for key, name in sorted(stored[0] + new_makers, reverse=True)}
+    new_models = [(least_ids[name], *values) for name, *values in delivered_models]
+    new_cars = _numbered([car[1:] for car in delivered_cars], _next_id(stored[2]))
+
+    def listed(makers, models, cars, is_new):
+        return _reports(
+            maker=[(*maker, None, is_new) for maker in makers],
+            model=[(*model[:3], is_new) for model in models],
+            detail=[(*car[:3], is_new) for car in cars if None not in car[2:4]],
+            dimension=[(car[0], None, car[7], is_new) for car in cars],
+            performance=[(car[0], None, car[10], is_new) for car in cars],
+        )
+
+    return listed(*stored, False) + listed(new_makers, new_models, new_cars, True)
+
+
+def _next_id(rows):
+    return max((row[0] for row in rows), default=0) + 1
+
+
 def _car_tables(data_dir):
     models = [row[2:] for row in plain.car_models(data_dir)[0]]
     names = sorted({model[0] for model in models}, key=_nulls_first)
