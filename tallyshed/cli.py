@@ -10,9 +10,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshed.jobs.documents import write_documents
 from tallyshed.jobs.reporting import Style
 from tallyshed.jobs.runner import ADOPTIONS, JOBS, JobsFailed, adopt_tables, job_store, run_jobs
 from tallyshed.queries.catalogue import all_queries
+from tallyshed.queries.support import publish
 from tallyshed.session import open_session
 
 Pairs = Iterable[tuple[str, str]]
@@ -59,6 +61,12 @@ def _adopt(arguments: argparse.Namespace) -> None:
         adopt_tables(_session(arguments), arguments.data, arguments.output, name)
 
 
+def _documents(arguments: argparse.Namespace) -> None:
+    store = job_store(_session(arguments), arguments.output, "documents")
+    version = publish(store, write_documents, arguments.data)
+    print(*map(version.report_folder, sorted(version.reports)), sep="\n")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries().get(arguments.name)
     if query is None:
@@ -150,6 +158,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     adopt.set_defaults(command=_adopt)
 
+    documents = commands.add_parser(
+        "documents", parents=[spark], help="publish the reports on existing tables as JSON"
+    )
+    documents.add_argument("data", help="folder of Parquet tables")
+    documents.add_argument("output", help="folder that gets the store `documents`")
+    documents.set_defaults(command=_documents)
+
     sql = commands.add_parser("sql", parents=[result], help="query the tables that jobs published")
     sql.add_argument("output", help="the output folder of an earlier run")
     sql.add_argument("statement", help="Spark SQL")

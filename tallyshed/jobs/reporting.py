@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshed.operators.numbering import with_row_ids
 from tallyshed.sinks.json_shapes import (
     as_labelled,
     as_object,
@@ -15,6 +14,7 @@ from tallyshed.sinks.json_shapes import (
     json_array,
     json_lines,
     json_long_array,
+    json_unordered_array,
 )
 from tallyshed.sinks.store import Draft
 from tallyshed.sources.feeds import BOOKS, CAR_MODELS, CAR_SPECS, SONGS
@@ -48,9 +48,9 @@ class Style:
     """How a store's reports are written. It is kept in the store's fact `style`."""
 
     delivered_names: bool = False
-    """Name the fields of listed rows as the suppliers' files do, and not as the tables do."""
+    """Name the fields of listed rows as the suppliers' files do, and write flags as 0 or 1."""
     arrays: bool = False
-    """Write one sorted JSON array in place of one value a line."""
+    """Write one JSON array in place of one value a line."""
 
 
 def _labelled(labels: Mapping[str, str]) -> Format:
@@ -112,15 +112,18 @@ _IN_LINES = {
 }
 
 
-def formatted(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-    """The lines of a standard report, in the style of the store."""
-    style = Style(**draft.facts.get("style", {}))
+def styled(name: str, rows: DataFrame, style: Style) -> DataFrame:
+    """The lines of a standard report in a style."""
     if style.delivered_names and name in _OF_ROWS:
-        rows = rows.withColumnsRenamed(DELIVERED_NAMES)
+        flags = {flag: F.col(flag).cast("int") for flag, kind in rows.dtypes if kind == "boolean"}
+        rows = rows.withColumns(flags).withColumnsRenamed(DELIVERED_NAMES)
     lines = FORMATS[name](rows)
-    if style.arrays and name in _IN_LINES:
-        return json_long_array(with_row_ids(lines, "rank_no", ["value"]), F.col("value"))
-    return lines
+    return json_unordered_array(lines) if style.arrays and name in _IN_LINES else lines
+
+
+def formatted(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """The lines of a standard report, in the style of the store."""
+    return styled(name, rows, Style(**draft.facts.get("style", {})))
 
 
 def write_reports(draft: Draft, **results: DataFrame) -> None:

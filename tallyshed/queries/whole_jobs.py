@@ -1,4 +1,4 @@
-"""The five whole jobs, run on the archived deliveries, with a digest of what they published."""
+"""Whole jobs on the archived deliveries and stored tables, with a digest of what they publish."""
 
 from functools import partial, reduce
 
@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyshed.jobs.documents import write_documents
 from tallyshed.jobs.runner import JOBS, adopt_tables, job_store, run_job, run_jobs
 from tallyshed.operators.numbering import greatest_id
 from tallyshed.operators.reports import resolve
-from tallyshed.queries.support import inbox, restore
+from tallyshed.queries.support import inbox, new_store, publish, restore
 from tallyshed.sinks.store import Version
+from tallyshed.sources.documents import read_scalars
 from tallyshed.sources.feeds import DELIVERIES
 from tallyshed.sources.tables import read_tables
 from tallyshed.workspace import scratch_folder, side_by_side
@@ -152,6 +154,12 @@ def cars_append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nineteen reports on the stored tables as JSON documents, and list every value."""
+    version = publish(new_store(spark), write_documents, data_dir)
+    return read_scalars(spark, map(version.report_folder, version.reports))
+
+
 def _run(spark: SparkSession, data_dir: str, name: str, **options: object) -> Version:
     output_dir = scratch_folder(spark, "output")
     run_job(spark, restore(spark, data_dir, JOBS[name].delivery), output_dir, name, options)

@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyshed.workspace import stage
+
+# Spark numbers part files with five digits, so more than these would not sort by name.
+_MOST_PARTS = 100_000
+
 
 def as_object(*columns: Column | str) -> Column:
     """The columns as one JSON object; a struct becomes a nested object."""
@@ -52,6 +57,21 @@ def json_long_array(ranked: DataFrame, shape: Column | None = None) -> DataFrame
     return lines.union(brackets).orderBy("rank_no").select("value")
 
 
+def json_unordered_array(lines: DataFrame) -> DataFrame:
+    """Any number of JSON lines as one array, laid out as by `json_long_array`, without a shuffle.
+
+    Any one line opens the array, and all others follow with a comma from wherever they lie. The
+    lines are staged first, so that a retried task leaves out the same one.
+    """
+    staged = stage(lines.withColumn("line_id", F.monotonically_increasing_id()), "elements")
+    one_part, head = lines.sparkSession.range(1, numPartitions=1), staged.first()
+    if head is None:
+        return one_part.select(F.lit("[]").alias("value"))
+    opening = one_part.select(F.explode(F.lit(["[", head.value])).alias("value"))
+    others = staged.filter(F.col("line_id") != head.line_id).select(F.concat(F.lit(","), "value"))
+    return opening.union(others.coalesce(_MOST_PARTS - 2)).union(one_part.select(F.lit("]")))
+
+
 def parse_tuples(lines: DataFrame, schema: StructType) -> DataFrame:
     """Read lines written with `as_tuple` back into typed columns, followed by the line itself."""
     split = lines.select("value", F.from_json("value", "array<string>").alias("elements"))
