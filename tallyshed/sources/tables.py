@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE = "file_id bigint, file_name string, file_kind string, payload binary"
+SALES = "title string, price bigint, place string, sale_date string"
 
 SCHEMAS = {
     "book_files": ARCHIVE,
@@ -13,7 +14,8 @@ SCHEMAS = {
         "title string, author string, genre string, page_count bigint, published_year bigint,"
         " isbn string, rating double, view_count bigint"
     ),
-    "book_sales": "title string, price bigint, place string, sale_date string",
+    "book_sales": SALES,
+    "shop_sales": SALES,
     "songs": (
         "song_id bigint, artist string, song string, duration_ms bigint, release_year bigint,"
         " tempo double, genre string, instrumentalness double, is_explicit boolean, loudness double"

@@ -131,7 +131,7 @@ def random_products(chance: random.Random, size: int) -> list[tuple]:
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """All twelve tables with nulls, empty text, repeated rows, ties and one hot key each."""
+    """All thirteen tables with nulls, empty text, repeated rows, ties and one hot key each."""
     chance = random.Random(7)
     books = _rows(
         chance,
@@ -196,6 +196,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     return {
         "books": books + books[:10],
         "book_sales": sales + sales[:20],
+        "shop_sales": sales[:60] + sales[:5],
         "songs": songs + [(1000 + number, *song[1:]) for number, song in enumerate(songs[:9] * 2)],
         "products": random_products(chance, 45),
         "product_changes": random_log(chance, 700, gap=400),
