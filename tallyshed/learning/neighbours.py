@@ -3,25 +3,32 @@
 Independent shops have too many different tastes for the few segments of `recommendations`. Here two
 shops are alike if they sell the same titles, and the rarer a title the more it counts.
 
-The sellers of a title meet in circles of bounded size, so a best seller has many circles and the
-work grows with the sales, not with the square of the shops. Neighbours are therefore approximate,
-but what two shops may miss of each other is the widely sold titles, which say least about taste.
+Neighbours are exact. The keenest sellers of each title give a shop a floor: a likeness that all its
+nearest reach. Widely sold titles that together cannot lift a shop to that floor are deferred, which
+spares a best seller the square of its sellers. A shop meets all sellers of its other titles, and
+the deferred titles are added for those who can still reach the floor. Pairs are summed and ranked
+in tiles. Where many shops sell only the same few titles the work is quadratic, in that many more
+tiles.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshed.learning.recommendations import PER_SHOP
 from tallyshed.operators.dimensions import attach
 from tallyshed.operators.reports import top_k_per_group
 from tallyshed.plans.sales import in_catalogue, takings
-from tallyshed.workspace import stage
+from tallyshed.workspace import stage, task_count
 
 NEIGHBOURS = 30
 VOTES = 100
-CIRCLE_SIZE = 32
+MEETINGS_PER_TILE = 2_000_000
 # Sums are rounded, so that the order of adding does not break ties.
 _DIGITS = 12
+# Floors are lowered by more than rounding can move a sum, so that no tie is ruled out.
+_MARGIN = 10.0 ** (1 - _DIGITS)
 
 
 def recommend_by_neighbours(
@@ -33,8 +40,8 @@ def recommend_by_neighbours(
 ) -> DataFrame:
     """Up to `limit` catalogue titles per named shop that it has not sold, best `score` first.
 
-    Each of its nearest `neighbours` votes for its own `votes` best sellers. A shop that meets no
-    other is offered nothing.
+    Each of its nearest `neighbours` votes for its own `votes` best sellers. A shop that shares no
+    title with another is offered nothing.
     """
     shelves = _shelves(books, sales)
     best = top_k_per_group(shelves, "place", [F.desc("weight"), F.desc("sellers"), "title"], votes)
@@ -63,11 +70,63 @@ def _shelves(books: DataFrame, sales: DataFrame) -> DataFrame:
 
 def _nearest(shelves: DataFrame, neighbours: int) -> DataFrame:
     """Each shop's likest others. Shares keep a shop that sells everything from being like all."""
-    circle = F.pmod(F.xxhash64("place", "title"), F.ceil(F.col("sellers") / CIRCLE_SIZE))
-    seated = shelves.withColumn("circle", circle)
-    others = seated.select("title", "circle", F.col("place").alias("neighbour"), "share")
-    met = seated.drop("share").join(others, ["title", "circle"]).filter("place != neighbour")
-    likeness = F.round(F.sum(F.col("weight") * F.col("share") / F.col("sellers")), _DIGITS)
-    pairs = met.groupBy("place", "neighbour").agg(likeness.alias("likeness"))
+    tastes = _tastes(shelves, neighbours)
+    searched = tastes.filter("NOT deferred")
+    meetings = searched.agg(F.sum("sellers")).first()[0] or 0
+    side = math.ceil(math.sqrt(max(task_count(shelves.sparkSession), meetings / MEETINGS_PER_TILE)))
+
+    def tiled(rows: DataFrame, shop: str, *columns: str) -> DataFrame:
+        # A place fills a row of the grid and a neighbour a column, so a pair lies in one tile.
+        own, other = F.pmod(F.hash(shop), F.lit(side)), F.col("copy")
+        tile = own * side + other if shop == "place" else other * side + own
+        copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+        dealt = copies.select(tile.alias("tile"), shop, "title", *columns)
+        # Spark's size estimates miss the copies, so it must not choose to broadcast them.
+        return dealt.repartitionById(side * side, "tile").hint("merge")
+
+    pair = ["tile", "place", "neighbour"]
+    others = tiled(shelves.withColumnRenamed("place", "neighbour"), "neighbour", "share")
+    met = tiled(searched, "place", "pull", "needed").join(others, ["tile", "title"])
+    sums = met.filter("place != neighbour").groupBy(*pair, "needed").agg(_overlap().alias("found"))
+    completed = (
+        sums.filter("found >= needed")
+        .join(tiled(tastes.filter("deferred"), "place", "pull"), ["tile", "place"], "left")
+        .join(others, ["tile", "neighbour", "title"], "left")
+    )
+    likeness = F.round(F.max("found") + F.zeroifnull(_overlap()), _DIGITS)
+    pairs = completed.groupBy(*pair).agg(likeness.alias("likeness")).drop("tile")
     nearest = top_k_per_group(pairs, "place", [F.desc("likeness"), "neighbour"], neighbours)
     return stage(nearest.drop("rank_no"), "neighbours")
+
+
+def _tastes(shelves: DataFrame, neighbours: int) -> DataFrame:
+    """Each (place, title) with its `pull` on a neighbour's share, and whether it is `deferred`.
+
+    `needed` is the likeness that one of the nearest must have by the other titles alone.
+    """
+    pull = (F.col("weight") / F.col("sellers")).alias("pull")
+    own = shelves.select("place", "title", "sellers", pull)
+    # One more than the neighbours, since a shop may be among the keenest itself.
+    keenest = top_k_per_group(shelves, "title", [F.desc("share"), "place"], neighbours + 1)
+    by_title = keenest.groupBy("title").agg(
+        F.collect_list(F.struct(F.col("place").alias("neighbour"), "share")).alias("keenest"),
+        F.max("share").alias("top_share"),
+    )
+    led = attach(own, stage(by_title, "keenest"), "title", spread_by="place")
+
+    met = led.select("place", "pull", F.inline("keenest")).filter("place != neighbour")
+    sums = met.groupBy("place", "neighbour").agg((_overlap() - _MARGIN).alias("floor"))
+    ranked = top_k_per_group(sums, "place", [F.desc("floor")], neighbours)
+    floors = ranked.filter(F.col("rank_no") == neighbours).select("place", "floor")
+
+    shop, floor = Window.partitionBy("place"), F.zeroifnull("floor")
+    reach = F.col("pull") * F.col("top_share")
+    # Half of the floor is left to be earned in the search, so that few pairs need completing.
+    deferred = F.sum(reach).over(shop.orderBy(F.desc("sellers"), "title")) < floor / 2
+    needed = floor - F.sum(F.when(F.col("deferred"), reach).otherwise(0)).over(shop)
+    split = led.join(floors, "place", "left").withColumn("deferred", deferred)
+    return stage(split.select(*own.columns, "deferred", needed.alias("needed")), "tastes")
+
+
+def _overlap() -> Column:
+    return F.sum(F.col("pull") * F.col("share"))

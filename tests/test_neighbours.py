@@ -1,5 +1,6 @@
-"""Recommendations by neighbouring shops, by held-out accuracy and on odd rows."""
+"""Recommendations by neighbouring shops, against all pairs, by held-out accuracy, on odd rows."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import islice
@@ -40,6 +41,52 @@ def held_out_recall(spark, data_dir):
     return len(offered & hidden) / len(hidden), len(popular & hidden) / len(hidden)
 
 
+def crowded_sales(chance):
+    """Shops of a few tastes, all of whose titles have many sellers."""
+    tastes = [chance.sample(range(25), 10) for _ in range(6)]
+    return [(at, title) for at in range(240) for title in chance.choices(tastes[at % 6], k=12)]
+
+
+def best_seller_sales(chance):
+    """Two best sellers beside niches, shops that tie on one title, and a shop that sells all."""
+    niches = [(shop, 2 + shop % 12 * 8 + chance.randrange(8)) for shop in [*range(480)] * 4]
+    hits = [(shop, chance.randrange(2)) for shop in [*range(480)] * 3]
+    tied = [(shop, 2) for shop in range(480, 520)]
+    return niches + hits + tied + [(520, title) for title in range(98)] + [(521, 98)]
+
+
+def offers_by_all_pairs(sales, neighbours):
+    shelves = defaultdict(dict)
+    for (place, title), count in Counter(sales).items():
+        shelves[place][title] = math.log1p(count)
+    sellers, offers = Counter(title for _, title in set(sales)), Counter()
+
+    def likeness(own, other):
+        overlap = sum(own[title] * other[title] / sellers[title] for title in own.keys() & other)
+        return round(overlap / sum(other.values()), 12)
+
+    for place, own in shelves.items():
+        ranked = sorted((-likeness(own, shelves[name]), name) for name in shelves.keys() - {place})
+        for negated, name in ranked[:neighbours]:
+            for title in shelves[name].keys() - own.keys() if negated else ():
+                offers[place, title] -= negated * shelves[name][title]
+    return offers
+
+
+@pytest.mark.parametrize(
+    "make, neighbours", [(crowded_sales, 30), (best_seller_sales, 30), (best_seller_sales, 3)]
+)
+def test_offers_equal_those_by_all_pairs_of_shops(spark, no_broadcasts, make, neighbours):
+    sales = [(f"shop {shop}", f"title {title}") for shop, title in make(random.Random(5))]
+    books = frame(spark, "title string", sorted({(title,) for _, title in sales}))
+    rows = frame(spark, "shop_sales", [(title, 1, place, None) for place, title in sales])
+    offers = rows_of(recommend_by_neighbours(books, rows, limit=100, neighbours=neighbours))
+    found = {(place, title): score for place, _, title, score in offers}
+    wanted = offers_by_all_pairs(sales, neighbours)
+    assert not found.keys() ^ wanted.keys()
+    assert max(abs(found[offer] - score) for offer, score in wanted.items()) < 1e-9
+
+
 def test_neighbours_find_over_twice_as_many_held_out_titles_as_popularity(spark, folders):
     model, popularity = held_out_recall(spark, folders["medium"])
     assert model > 2 * popularity > 0
