@@ -3,7 +3,7 @@
 Each source is a queue of tokens: its documents in a seeded order, each with an end mark. Deficit
 round-robin merges the queues into one stream, which is cut into windows. Within a window the
 tokens of a queue stand together. Every window but the last is full, and holds each source's share
-to within two tokens for as long as no queue has run dry.
+for as long as no queue has run dry: to within two tokens, plus its share of one token per queue.
 
 The texts are shuffled once, into ranges of the queues, so a large source spreads over many tasks.
 A task needs to know only where its range starts in order to cut it into pieces.
@@ -11,14 +11,14 @@ A task needs to know only where its range starts in order to cut it into pieces.
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyshed.llm.batches import Ragged, chunks, from_binary, run_starts
@@ -28,6 +28,8 @@ from tallyshed.llm.tokens import Encoder
 from tallyshed.workspace import stage
 
 WINDOW = 2048
+# So many queues cost little, and the largest sources get them however small their shares are.
+_FEWEST_QUEUES = 32
 # Each chunk is matched against all remembered words, so chunks are larger than elsewhere.
 _BYTES_PER_ENCODING = 8 << 20
 
@@ -49,7 +51,7 @@ def pack(
     weights: Mapping[str, float] | None = None,
     *,
     other_weight: float = 0.0,
-    most_queues: int = 32,
+    most_queues: int | None = None,
     window: int = WINDOW,
     seed: int = 0,
 ) -> DataFrame:
@@ -62,10 +64,12 @@ def pack(
 
     Args:
         tokenizer_file: the JSON file of a tokenizer. Executors need no copy of it.
-        weights: the target proportions of the sources. By default the `most_queues` sources with
-            the most documents are weighed by their tokens, so that all last to the end.
+        weights: the target proportions of the sources. By default every source that is due at least
+            one token a window has a queue, weighed by its tokens so that all last to the end.
         other_weight: the weight of the one queue that all other sources, null too, share. Weights
             only order the tokens: a queue with weight 0 is packed all the same, mostly at the end.
+        most_queues: if given, and `weights` are not, only so many of the sources with the most text
+            have a queue.
     """
     stated = [other_weight, *(weights or {}).values()]
     if window < 1 or not all(0 <= weight < math.inf for weight in stated):
@@ -75,14 +79,17 @@ def pack(
         F.col("source").cast("string"),
         F.make_valid_utf8(text_or_empty()).alias("text"),
     )
-    sources = _largest_sources(rows, most_queues) if weights is None else list(weights)
+    sources = _largest_sources(rows, window, most_queues) if weights is None else list(weights)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     encode = partial(_encode, tokenizer=tokenizer, end_id=end_id)
-    queued = stage(_in_queues(rows, sources, seed).mapInArrow(encode, _QUEUED), "token-queues")
+    queued, runs = _enqueue(rows, sources, seed, encode)
+    if weights is None and most_queues is None:
+        # Text size only foretells tokens. Should it have hidden a source, the queues are redone.
+        if overlooked := _overlooked_sources(queued, runs, window):
+            sources += overlooked
+            queued, runs = _enqueue(rows, sources, seed, encode)
 
-    # The parts are ranges, so these rows number less than the parts and the queues together.
-    runs = queued.groupBy("queue", "part").agg(F.min("before"), F.sum("size")).collect()
     lengths, shifts = [0] * (len(sources) + 1), {}
     for queue, part, first, size in sorted(runs):
         shifts[queue, part] = lengths[queue] - first
@@ -109,9 +116,37 @@ def sequences(pieces: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataF
     return gathered.select("sequence_id", "n_tokens", offsets, F.concat(ids, pad).alias("ids"))
 
 
-def _largest_sources(rows: DataFrame, count: int) -> list[str]:
-    sizes = rows.filter(F.isnotnull("source")).groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").limit(count).collect()]
+def _largest_sources(rows: DataFrame, window: int, count: int | None) -> list[str]:
+    """The `count` sources with the most text, or else at least all with one part in `window`."""
+    size = F.sum(F.octet_length("text") + 1).alias("size")
+    sizes = stage(rows.groupBy("source").agg(size), "source-sizes")
+    if count is None:
+        due = sizes.filter(F.col("size") * window >= sizes.agg(F.sum("size")).scalar())
+        count = max(due.dropna().count(), _FEWEST_QUEUES)
+    return [row.source for row in _by_size(sizes).limit(count).collect()]
+
+
+def _overlooked_sources(queued: DataFrame, runs: list[Row], window: int) -> list[str]:
+    """The sources in the shared queue that are due at least one token a window."""
+    total = sum(size for *_, size in runs)
+    shared = sum(size for queue, *_, size in runs if queue == 0)
+    if shared * window < total:
+        return []
+    sizes = queued.filter("queue = 0").groupBy("source").agg(F.sum("size").alias("size"))
+    return [row.source for row in _by_size(sizes.filter(F.col("size") * window >= total)).collect()]
+
+
+def _by_size(sizes: DataFrame) -> DataFrame:
+    return sizes.filter(F.isnotnull("source")).orderBy(F.desc("size"), "source")
+
+
+def _enqueue(
+    rows: DataFrame, sources: list[str], seed: int, encode: Callable[[Batches], Batches]
+) -> tuple[DataFrame, list[Row]]:
+    """The encoded documents, and the first token and the size of each queue's run in each part."""
+    queued = stage(_in_queues(rows, sources, seed).mapInArrow(encode, _QUEUED), "token-queues")
+    # The parts are ranges, so these rows number less than the parts and the queues together.
+    return queued, queued.groupBy("queue", "part").agg(F.min("before"), F.sum("size")).collect()
 
 
 def _in_queues(rows: DataFrame, sources: list[str], seed: int) -> DataFrame:

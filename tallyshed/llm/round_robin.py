@@ -26,6 +26,8 @@ class RoundRobin:
         scaled = np.rint(np.array(weights, float) / (max(weights) or 1) * (1 << QUANTUM_BITS))
         self.quanta = np.maximum(scaled.astype(np.int64), 1)
         self._last_visits = -(-(self.lengths << QUANTUM_BITS) // self.quanta)
+        self._corners = np.unique(np.append(self._last_visits, 0))
+        self._reached = self._given(self._corners).sum(axis=1)
 
     def place_of(self, queue: int, token: int) -> int:
         """The place in the stream of one token of a queue, both counted from 0."""
@@ -48,8 +50,7 @@ class RoundRobin:
     def _visits_within(self, places: np.ndarray) -> np.ndarray:
         """How often all queues can be visited without the stream growing past each place."""
         # Until the next queue runs dry the stream grows in a straight line, but for the deficits.
-        corners = np.unique(np.append(self._last_visits, 0))
-        reached, slack = self._given(corners).sum(axis=1), len(self.lengths) + 1
+        corners, reached, slack = self._corners, self._reached, len(self.lengths) + 1
         low = np.interp(places - slack, reached, corners).astype(np.int64)
         high = np.interp(places + slack, reached, corners).astype(np.int64) + 1
         while (low < high).any():

@@ -107,6 +107,33 @@ def test_every_window_holds_the_targets_whatever_the_partitions(frame, no_broadc
     assert rows_of(pack(docs, recipe.tokenizer_file(), 1, weights, window=64)) == rows_of(pieces)
 
 
+def worst_miss(pieces, source, window):
+    """The most tokens by which a full window is off a source's share of all tokens."""
+    rows = rows_of(pieces.select("sequence_id", "source", "length"))
+    total, held = sum(length for *_, length in rows), Counter()
+    for number, name, length in rows:
+        held[number] += length * (name == source)
+    due = window * held.total() / total
+    return max(abs(held[number] - due) for number in range(total // window))
+
+
+def test_one_long_document_keeps_its_share_among_many_sources(frame):
+    rows = [(at, prose(at, 20 + at % 40 * 3), f"s{at % 40}") for at in range(120)]
+    docs = frame([*rows, (120, prose(120, 600), "long")], SOURCED)
+    pieces = pack(docs, recipe.tokenizer_file(), 1)
+    sizes = Counter(dict(rows_of(pieces.groupBy("source").sum("length"))))
+    for source in ("long", "s0", "s9", "s39"):
+        # Each queue may be owed up to a token, whose room the others fill in proportion.
+        assert worst_miss(pieces, source, 2048) <= 2 + len(sizes) * sizes[source] / sizes.total()
+
+
+def test_a_source_of_little_text_and_many_tokens_keeps_its_share(frame):
+    small = [(at, "the" + " " * 200 + prose(at, 30), f"s{at}") for at in range(100)]
+    blank = [(at, "", "blank") for at in range(100, 1100)]
+    pieces = pack(frame(small * 3 + blank, SOURCED), recipe.tokenizer_file(), 1, window=64)
+    assert worst_miss(pieces, "blank", 64) <= 2
+
+
 def test_no_documents_wide_ids_and_no_padding_at_a_power_of_two(frame):
     assert pack(frame([], SOURCED), recipe.tokenizer_file(), 1).isEmpty()
     pieces = pack(frame([(1, "", None), (2, None, None)], SOURCED), recipe.tokenizer_file(), 70_000)
