@@ -87,6 +87,41 @@ def test_offers_equal_those_by_all_pairs_of_shops(spark, no_broadcasts, make, ne
     assert max(abs(found[offer] - score) for offer, score in wanted.items()) < 1e-9
 
 
+def test_offers_stay_exact_when_a_large_shop_meets_the_others_in_lots(
+    spark, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("tallyshed.learning.neighbours.MEETINGS_PER_TILE", 2_000)
+    sold = best_seller_sales(random.Random(5)) + [(520, title) for title in range(250)]
+    sales = [(f"shop {shop}", f"title {title}") for shop, title in sold]
+    rows = frame(spark, "shop_sales", [(title, 1, place, None) for place, title in sales])
+    offers = rows_of(recommend_by_neighbours(rows.select("title"), rows, limit=250, votes=250))
+    found = {(place, title): score for place, _, title, score in offers}
+    assert found == pytest.approx(dict(offers_by_all_pairs(sales, 30)), abs=1e-9)
+
+
+def test_the_rows_dealt_to_tasks_grow_no_faster_than_the_sales(spark, monkeypatch):
+    monkeypatch.setattr("tallyshed.learning.neighbours.MEETINGS_PER_TILE", 500)
+    frames, dealt = type(spark.range(0)), []
+
+    def noting(deal):
+        return lambda rows, *how: dealt.append(rows) or deal(rows, *how)
+
+    for name in ("repartition", "repartitionById"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+
+    def rows_dealt(shops):
+        """For shops in a ring, each with one best seller and six titles of its surroundings."""
+        sold = [(at, (at + step) % shops) for at in range(shops) for step in range(6)]
+        sold += [(at, shops) for at in range(shops)]
+        sales = frame(spark, "shop_sales", [(str(title), 1, str(at), None) for at, title in sold])
+        dealt.clear()
+        offers = recommend_by_neighbours(sales.select("title"), sales, neighbours=3)
+        assert offers.count() == 3 * shops
+        return sum(rows.count() for rows in dealt)
+
+    assert 0 < rows_dealt(480) <= 4.1 * rows_dealt(120)
+
+
 def test_neighbours_find_over_twice_as_many_held_out_titles_as_popularity(spark, folders):
     model, popularity = held_out_recall(spark, folders["medium"])
     assert model > 2 * popularity > 0
