@@ -1,13 +1,16 @@
 """Finding and loading delivered files. The file names and bad records are made up for the tests."""
 
+import json
 import pickle
 import random
+import tracemalloc
 from dataclasses import replace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tallyshed.sources import dealing, feeds
+from tallyshed.sources import dealing, feeds, file_tasks
 from tallyshed.sources.deliveries import from_folder, unpack
 from tallyshed.sources.loading import BadDelivery, load
 from tallyshed.sources.tables import ARCHIVE
@@ -154,3 +157,47 @@ def test_pickled_frames_load_only_from_a_trusted_source(spark):
         (1, 1, "", 2**62 + 1, None, None),
         (1, 2, None, None, None, None),
     ]
+
+
+def located(folder, payloads):
+    return {
+        "location": [(folder / str(at)).as_uri() for at in range(len(payloads))],
+        "file_kind": ["pickle"] * len(payloads),
+        "byte_count": [len(payload) for payload in payloads],
+    }
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_decodes_large_files_a_few_at_a_time(tmp_path):
+    sales = [[{"title": "x" * 500_000, "price": at}] for at in range(64)]
+    payloads = [pickle.dumps(pd.DataFrame(rows)) for rows in sales]
+    for at, payload in enumerate(payloads):
+        (tmp_path / str(at)).write_bytes(payload)
+    files = pa.record_batch(located(tmp_path, payloads))
+
+    def decode():
+        batches = file_tasks.fetch_as_text(iter([files]), trusted=True)
+        texts = (text.as_py() for batch in batches for text in batch["payload"])
+        assert all(json.loads(text) == rows for text, rows in zip(texts, sales, strict=True))
+
+    assert peak_bytes(decode) < sum(map(len, payloads)) / 2
+
+
+def test_a_task_writes_large_files_a_few_at_a_time(tmp_path):
+    sizes = [3_000_000, 0, *[500_000] * 64, *[1] * 70, 3_000_000]
+    payloads = [bytes([at]) * size for at, size in enumerate(sizes)]
+    files, written = pa.record_batch(located(tmp_path, payloads) | {"payload": payloads}), []
+
+    peak = peak_bytes(lambda: written.extend(file_tasks.write_files(iter([files[:0], files]))))
+
+    assert pa.Table.from_batches(written)["byte_count"].to_pylist() == sizes
+    assert all((tmp_path / str(at)).read_bytes() == data for at, data in enumerate(payloads))
+    assert peak < sum(sizes) / 2
